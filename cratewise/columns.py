@@ -8,8 +8,9 @@ AMOUNTS = ("rtl_sales", "rtl_transfers", "whs_sales")
 SOURCE_FIELDS = (*PERIOD_FIELDS, *LABELS, *AMOUNTS)
 
 # Two typed lines that agree in these columns are one sale delivered twice. The description is left out
-# because the source relabels items without the sale changing.
-SALE_IDENTITY = ("period_date", "supplier", "item_code", "item_type", *AMOUNTS)
+# because the source relabels items without the sale changing. The most selective column comes first,
+# since Spark sorts fastest on a prefix of the first key.
+SALE_IDENTITY = ("item_code", "period_date", "supplier", "item_type", *AMOUNTS)
 
 HASH_KEYS = ("period_hk", "supplier_hk", "product_hk", "sales_link_hk", "metrics_hashdiff")
 AUDIT = ("load_dttm", "record_source")

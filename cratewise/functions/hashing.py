@@ -10,12 +10,22 @@ from cratewise.functions.text import strip
 KEY_LENGTH = 32
 KEY_SEPARATOR = "|"
 
+# Into how many pieces a salt cuts the rows of a hot key.
+SALTS = 1024
+
 
 def hash_key(*parts: Column | str) -> Column:
     """Key of values that are already stripped and not null: the leading hex digits of SHA-256, ignoring case."""
-    return F.substring(F.sha2(F.upper(F.concat_ws(KEY_SEPARATOR, *parts)), 256), 1, KEY_LENGTH)
+    key = F.substring(F.sha2(F.upper(F.concat_ws(KEY_SEPARATOR, *parts)), 256), 1, KEY_LENGTH)
+    # A key is never null. Unless Spark knows that, it hashes every row once more to test for null before a join.
+    return F.coalesce(key, F.lit(""))
 
 
 def stable_hash(*values: Column) -> Column:
     """The same key from uncleaned values, for looking rows up: padding is ignored and null counts as empty text."""
     return hash_key(*(F.coalesce(strip(value.cast("string")), F.lit("")) for value in values))
+
+
+def salt(*columns: Column | str, pieces: int = SALTS) -> Column:
+    """An evenly spread number below ``pieces``. Unlike a random one, it is the same when a task is retried."""
+    return F.pmod(F.xxhash64(*columns), F.lit(pieces))

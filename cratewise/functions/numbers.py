@@ -7,23 +7,23 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cratewise.functions.text import WHITESPACE
+from cratewise.functions.text import SPACE_PATTERN, WHITESPACE
 
 # Differences smaller than this are floating-point noise, not data.
 NOISE = 1e-9
 
-_NUMBER_CHARACTERS = r"0-9.eE+\-"
+_PLAIN_NUMBER = r"^-?\d{1,18}\.?\d*\z"
+_ANY_NUMBER = rf"^{SPACE_PATTERN}*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?{SPACE_PATTERN}*+\z"
 
 
 def parse_number(text: Column) -> Column:
     """Plain or scientific decimal text, possibly padded, as a finite double; anything else is null.
 
-    A bare cast would also accept ``NaN``, ``Infinity``, ``3d`` and hexadecimal. Limiting the alphabet first
-    leaves exactly the decimal grammar, and only values with other characters pay for the slower pattern.
+    A bare cast would also accept ``NaN``, ``Infinity``, ``3d`` and hexadecimal, and would pay for an exception on
+    all other junk. Nearly every value is plain, so the full grammar is only tried on the rest.
     """
-    unpadded = F.regexp_extract(text, rf"^[{WHITESPACE}]*+([{_NUMBER_CHARACTERS}]++)[{WHITESPACE}]*+\z", 1)
-    number = F.when(text.rlike(f"[^{_NUMBER_CHARACTERS}]"), unpadded).otherwise(text).try_cast("double")
-    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
+    spelled = F.when(text.rlike(_PLAIN_NUMBER), text).when(text.rlike(_ANY_NUMBER), F.btrim(text, F.lit(WHITESPACE)))
+    return F.nullif(F.nullif(spelled.cast("double"), F.lit(math.inf)), F.lit(-math.inf))
 
 
 def decimal_text(number: Column) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,7 +20,8 @@ def within_unit_range(coefficient: Column) -> Column:
 
 def correlation(left: Column, right: Column) -> Column:
     """Aggregate: Pearson's coefficient over the rows that have both values, 0 if either side is constant."""
-    x, y = F.when(right.isNotNull(), left), F.when(left.isNotNull(), right)
+    complete = ~F.isnan(F.coalesce(left + right, F.lit(math.nan)))
+    x, y = F.when(complete, left), F.when(complete, right)
     coefficient = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
     return within_unit_range(F.when(varies(x) & varies(y), coefficient))
 

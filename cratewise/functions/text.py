@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 # Unicode white space, which ends at U+3000, and the separators U+001C to U+001F.
 WHITESPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
+SPACE_PATTERN = r"[\p{IsWhite_Space}\x1c-\x1f]"
 
 
 def strip(text: Column) -> Column:

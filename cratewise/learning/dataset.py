@@ -2,70 +2,33 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from cratewise.columns import SERIES
-from cratewise.errors import NotEnoughDataError
-from cratewise.functions.periods import date_literal
+from cratewise.learning.encoding import Encoding
+from cratewise.learning.forest import Forest
 from cratewise.learning.screening import kept_columns
-from cratewise.operators.ordering import with_position
+from cratewise.learning.splitting import held_out_rows, train_rows, with_split
 from cratewise.runtime import concurrently
 from cratewise.settings import DEFAULTS, Settings
 
-SERIES_ORDER = (*SERIES, "period_date")
-
-# Share of the rows that trains the model when no month is held out.
-TRAIN_SHARE_BY_ROWS = 0.8
-
-
-def _split(is_train: Column) -> Column:
-    return F.when(is_train, "train").otherwise("test").alias("split")
-
-
-def with_split(frame: DataFrame, test_months: int, row_order: Sequence[str] = SERIES_ORDER) -> DataFrame:
-    """Add ``split``: the last observed months are ``test`` and the earlier ones ``train``.
-
-    A history too short to spare that many months is halved. With ``test_months`` 0, the last fifth of the rows in
-    ``row_order`` is held out instead.
-    """
-    if test_months == 0:
-        in_front = F.col("position") < F.floor(F.col("group_rows") * TRAIN_SHARE_BY_ROWS)
-        return with_position(frame, row_order).select(*frame.columns, _split(in_front))
-
-    latest = frame.select("period_date").distinct().orderBy(F.desc("period_date")).limit(test_months + 1)
-    months = sorted(month for (month,) in latest.collect())
-    if len(months) < 2:
-        raise NotEnoughDataError(f"a split in time needs at least two observed months, but there are {len(months)}")
-    first_test_month = months[1] if len(months) > test_months else months[len(months) // 2]
-    return frame.select("*", _split(F.col("period_date") < date_literal(first_test_month)))
-
-
-def train_rows(frame: DataFrame) -> DataFrame:
-    """The rows that a model may learn from."""
-    return frame.where(F.col("split") == "train")
-
-
-def held_out_rows(frame: DataFrame) -> DataFrame:
-    """The rows that a model is tested on."""
-    return frame.where(F.col("split") == "test")
-
 
 @dataclass(frozen=True)
 class Dataset:
-    """Feature rows with their ``split``, and the columns that may serve as model inputs."""
+    """Feature rows with their ``split``, the columns that may serve as model inputs, and those of them with gaps."""
 
     rows: DataFrame
     inputs: list[str]
+    gapped: list[str]
+    settings: Settings
 
     @classmethod
     def prepare(cls, features: DataFrame, settings: Settings = DEFAULTS) -> Dataset:
         """Screen and split a feature table. It is read many times, so pass one that is stored or materialized."""
         steps = [lambda: with_split(features, settings.test_months), lambda: kept_columns(features, settings)]
-        return cls(*concurrently(features.sparkSession, steps))
+        rows, missing_values = concurrently(features.sparkSession, steps)
+        return cls(rows, list(missing_values), [name for name, count in missing_values.items() if count], settings)
 
     @property
     def train(self) -> DataFrame:
@@ -74,3 +37,15 @@ class Dataset:
     @property
     def test(self) -> DataFrame:
         return held_out_rows(self.rows)
+
+    def encoding(self) -> Encoding:
+        """The train rows' encoding for this table only, which needs fill values just where the table has gaps."""
+        return Encoding.learn(self.train, self.inputs, self.settings, self.gapped)
+
+    def fit(self) -> Forest:
+        """The forest of the train rows. It may meet other rows later, so it can fill every input."""
+        return Forest.fit(self.train, Encoding.learn(self.train, self.inputs, self.settings), self.settings)
+
+    def refit(self, sample: DataFrame) -> Forest:
+        """A forest learned afresh from some of the rows, for scoring others of this table."""
+        return Forest.fit(sample, Encoding.learn(sample, self.inputs, self.settings, self.gapped), self.settings)

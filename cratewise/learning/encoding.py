@@ -42,12 +42,14 @@ class Encoding:
     categories: dict[str, list[str]]
 
     @classmethod
-    def learn(cls, train: DataFrame, inputs: Sequence[str], settings: Settings = DEFAULTS) -> Encoding:
-        """Learn the encoding of the input columns."""
+    def learn(
+        cls, train: DataFrame, inputs: Sequence[str], settings: Settings = DEFAULTS, fill: Sequence[str] | None = None
+    ) -> Encoding:
+        """Learn the encoding of the input columns, with fill values for all of them or only for those in ``fill``."""
         numeric = numeric_columns(train, inputs)
         categorical = [name for name in inputs if name not in numeric]
         steps = [
-            lambda: learn_fill_values(train, inputs),
+            lambda: learn_fill_values(train, inputs if fill is None else fill),
             lambda: _learn_categories(train, categorical, settings.max_category_cardinality),
         ]
         return cls(list(inputs), *concurrently(train.sparkSession, steps))
@@ -58,9 +60,13 @@ class Encoding:
         return [Slot(name, feature) for feature in self.inputs for name in self._slot_names(feature)]
 
     def with_slots(self, frame: DataFrame) -> DataFrame:
-        """Fill the inputs and add ``slots``, the array of a row's numbers. An unseen category is all zeros."""
-        parts = [self._slot_values(feature) for feature in self.inputs]
-        return fill_missing(frame, self.fill_values).withColumn("slots", F.concat(F.array().cast("array<double>"), *parts))
+        """Fill the inputs and add ``slots``, the array of a row's numbers.
+
+        An unseen category is all zeros, and so is a gap in a column for which the train rows had no value.
+        """
+        zeros = {name: 0.0 for name in self.inputs if name not in self.categories}
+        slots = F.concat(F.array().cast("array<double>"), *map(self._slot_values, self.inputs))
+        return fill_missing(frame, zeros | self.fill_values).withColumn("slots", slots)
 
     def one_row_per_slot(self, frame: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns with each slot's ``slot_no`` and ``value``, zeros included."""
@@ -83,6 +89,6 @@ class Encoding:
 
     def _slot_values(self, feature: str) -> Column:
         if feature in self.categories:
-            known = F.lit(self.categories[feature]).cast("array<string>")
-            return F.transform(known, lambda category: category.eqNullSafe(F.col(feature)).cast("double"))
-        return F.array(F.coalesce(feature, F.lit(0.0)))  # still null only if the train rows had no value to fill with
+            known, value = F.lit(self.categories[feature]).cast("array<string>"), F.col(feature).cast("string")
+            return F.transform(known, lambda category: category.eqNullSafe(value).cast("double"))
+        return F.array(feature)

@@ -53,11 +53,10 @@ class Forest:
 
     @classmethod
     def fit(
-        cls, train: DataFrame, inputs: Sequence[str], settings: Settings = DEFAULTS, row_key: Sequence[str] = SERIES_ROW
+        cls, train: DataFrame, encoding: Encoding, settings: Settings = DEFAULTS, row_key: Sequence[str] = SERIES_ROW
     ) -> Forest:
-        """Learn encoding and trees from the train rows, which ``row_key`` identifies."""
-        spark = train.sparkSession
-        encoding, rows = concurrently(spark, [partial(Encoding.learn, train, inputs, settings), train.count])
+        """Fit the trees on the encoded train rows, which ``row_key`` identifies."""
+        spark, rows = train.sparkSession, train.count()
         if not rows or not encoding.slots:
             raise NotEnoughDataError("a forest needs at least one train row and one usable input column")
 

@@ -7,8 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cratewise.learning.dataset import train_rows
 from cratewise.learning.screening import numeric_columns
+from cratewise.learning.splitting import train_rows
 from cratewise.operators.distributions import quantiles, value_counts
 from cratewise.runtime import concurrently
 

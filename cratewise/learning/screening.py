@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
 from cratewise.functions.statistics import varies
-from cratewise.runtime import literal_table
+from cratewise.runtime import literal_table, union_all
 from cratewise.settings import DEFAULTS, Settings
 
 # The target, and the columns that are only known once the month to forecast is over.
@@ -70,20 +70,23 @@ def _reasons_by_content(frame: DataFrame, columns: Sequence[str], settings: Sett
     )
     # Listing the columns gives each a verdict even if the table is empty.
     listed = literal_table(frame.sparkSession, [(name,) for name in columns], "feature string")
-    return by_category.unionByName(listed, allowMissingColumns=True).groupBy("feature").agg(reason.alias("reason"))
+    return union_all([by_category, listed]).groupBy("feature").agg(reason.alias("reason"), F.sum("nulls").alias("nulls"))
 
 
-def screen(frame: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """One row per column: its name as ``feature``, the first ``reason`` that rules it out, and whether it is ``kept``."""
+def _verdicts(frame: DataFrame, settings: Settings) -> DataFrame:
     by_name = {name: _reason_by_name(name) for name in frame.columns}
-    ruled_out = [(name, reason) for name, reason in by_name.items() if reason]
-    verdicts = literal_table(frame.sparkSession, ruled_out, "feature string, reason string")
-    if undecided := [name for name, reason in by_name.items() if not reason]:
-        verdicts = verdicts.union(_reasons_by_content(frame, undecided, settings))
-    return verdicts.withColumn("kept", F.isnull("reason"))
+    ruled_out = [(name, reason, None) for name, reason in by_name.items() if reason]
+    verdicts = literal_table(frame.sparkSession, ruled_out, "feature string, reason string, nulls bigint")
+    undecided = [name for name, reason in by_name.items() if not reason]
+    return verdicts.union(_reasons_by_content(frame, undecided, settings)) if undecided else verdicts
+
+
+def screen(frame: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """One row per column: its name as ``feature``, the first ``reason`` that rules it out, and ``kept``."""
+    return _verdicts(frame, settings).select("feature", "reason", F.isnull("reason").alias("kept"))
 
 
-def kept_columns(frame: DataFrame, settings: Settings = DEFAULTS) -> list[str]:
-    """The columns that pass screening, in the table's order."""
-    kept = {row.feature for row in screen(frame, settings).where("kept").collect()}
-    return [name for name in frame.columns if name in kept]
+def kept_columns(frame: DataFrame, settings: Settings = DEFAULTS) -> dict[str, int]:
+    """The columns that pass screening, in the table's order, each with its number of missing values."""
+    kept = {row.feature: row.nulls for row in _verdicts(frame, settings).where(F.isnull("reason")).collect()}
+    return {name: kept[name] for name in frame.columns if name in kept}

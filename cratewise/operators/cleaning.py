@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,11 +33,36 @@ def require_columns(frame: DataFrame, required: Iterable[str] = SOURCE_FIELDS) -
     return frame
 
 
+# Building an expression takes a call into the JVM per operator, half a second for those below. They depend on
+# neither data nor session, so each is built once.
+@cache
+def _period_parsers() -> tuple[dict[str, Column], Column]:
+    year, month = (parse_number(F.col(name).cast("string")) for name in PERIOD_FIELDS)
+    return {"_year": year, "_month": month}, month_start(F.col("_year"), F.col("_month"))
+
+
+@cache
+def _field_parsers() -> dict[str, Column]:
+    labels = {name: empty_to_null(strip(F.col(name).cast("string"))) for name in LABELS}
+    amounts = {name: parse_number(F.col(name).cast("string")) + 0.0 for name in AMOUNTS}  # -0.0 + 0.0 is 0.0
+    return period_numbers() | labels | amounts
+
+
+@cache
+def _business_keys() -> dict[str, Column]:
+    return {
+        "period_hk": hash_key(F.lit("PERIOD"), *PERIOD_FIELDS),
+        "supplier_hk": hash_key(F.lit("SUPPLIER"), "supplier"),
+        "product_hk": hash_key(F.lit("PRODUCT"), "item_code", "item_description"),
+        "sales_link_hk": hash_key(F.lit("SALE"), *PERIOD_FIELDS, "supplier", "item_code", "item_type"),
+        "metrics_hashdiff": hash_key(*(decimal_text(F.col(name)) for name in AMOUNTS)),
+    }
+
+
 def with_period(raw: DataFrame) -> DataFrame:
     """Add ``period_date`` to raw lines, null where year and month do not make a period."""
-    year, month = (parse_number(F.col(name).cast("string")) for name in PERIOD_FIELDS)
-    numbered = raw.withColumns({"_year": year, "_month": month})
-    return numbered.withColumn("period_date", month_start(F.col("_year"), F.col("_month"))).drop("_year", "_month")
+    numbers, period = _period_parsers()
+    return raw.withColumns(numbers).withColumn("period_date", period).drop(*numbers)
 
 
 def dated_lines(raw: DataFrame) -> DataFrame:
@@ -51,9 +77,7 @@ def dated_lines(raw: DataFrame) -> DataFrame:
 
 def parse_lines(raw: DataFrame) -> DataFrame:
     """Type the nine fields of lines with a valid period. Junk amounts and blank labels become null."""
-    labels = {name: empty_to_null(strip(F.col(name).cast("string"))) for name in LABELS}
-    amounts = {name: parse_number(F.col(name).cast("string")) + 0.0 for name in AMOUNTS}  # -0.0 + 0.0 is 0.0
-    return dated_lines(require_columns(raw)).withColumns(period_numbers() | labels | amounts)
+    return dated_lines(require_columns(raw)).withColumns(_field_parsers())
 
 
 def type_lines(raw: DataFrame) -> DataFrame:
@@ -74,15 +98,7 @@ def drop_repeats(typed: DataFrame, order_by: Sequence[str] = ()) -> DataFrame:
 
 def with_business_keys(sales: DataFrame) -> DataFrame:
     """Add the four Data Vault keys and the hash that changes whenever an amount does."""
-    return sales.withColumns(
-        {
-            "period_hk": hash_key(F.lit("PERIOD"), *PERIOD_FIELDS),
-            "supplier_hk": hash_key(F.lit("SUPPLIER"), "supplier"),
-            "product_hk": hash_key(F.lit("PRODUCT"), "item_code", "item_description"),
-            "sales_link_hk": hash_key(F.lit("SALE"), *PERIOD_FIELDS, "supplier", "item_code", "item_type"),
-            "metrics_hashdiff": hash_key(*(decimal_text(F.col(name)) for name in AMOUNTS)),
-        }
-    )
+    return sales.withColumns(_business_keys())
 
 
 def with_audit(frame: DataFrame, audit: Audit) -> DataFrame:

@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from cratewise.functions.numbers import total
 from cratewise.functions.periods import date_literal
 from cratewise.operators.marts import supplier_sales
+from cratewise.runtime import materialize
+
+# The largest supplier list that is sent to every executor, and what a row costs there besides its name.
+BROADCAST_BYTES = 64 * 2**20
+_BYTES_PER_ROW = 64
 
 
 def in_delivered_months(delivery: DataFrame) -> Column:
@@ -25,16 +30,22 @@ def merge_months(stored: DataFrame, delivery: DataFrame) -> DataFrame:
     return stored.where(~in_delivered_months(delivery)).unionByName(delivery)
 
 
-def supplier_mart_changes(stored: DataFrame, delivery: DataFrame) -> tuple[DataFrame, DataFrame]:
+def supplier_mart_changes(
+    stored: DataFrame, delivery: DataFrame, broadcast_bytes: int = BROADCAST_BYTES
+) -> tuple[DataFrame, DataFrame]:
     """The suppliers that a delivery affects, and their new rows of the supplier mart.
 
     An affected supplier without a new row has no sales left. Distinct product counts cannot be adjusted by
-    differences, so the rows are summed again from those suppliers' lines.
+    differences, so the rows are summed again. A short list of suppliers picks their lines out during the scan. A
+    long one is applied after summing, because joining lines by supplier would send a dominant one to a single task.
     """
     delivered = in_delivered_months(delivery)
-    affected = stored.where(delivered).select("supplier").union(delivery.select("supplier")).distinct()
-    kept_lines = stored.where(~delivered).join(affected, "supplier", "left_semi")
-    return affected, supplier_sales(kept_lines.unionByName(delivery))
+    affected = materialize(stored.where(delivered).select("supplier").union(delivery.select("supplier")).distinct())
+    lines = stored.where(~delivered).unionByName(delivery)
+    (size,) = affected.agg(F.sum(F.octet_length("supplier") + _BYTES_PER_ROW)).first()
+    if (size or 0) <= broadcast_bytes:
+        return affected, supplier_sales(lines.join(F.broadcast(affected), "supplier", "left_semi"))
+    return affected, materialize(supplier_sales(lines)).join(affected, "supplier", "left_semi")
 
 
 def metric_changes(stored: DataFrame, delivery: DataFrame) -> DataFrame:

@@ -57,10 +57,14 @@ def by_sales_descending() -> list[Column]:
     return [F.desc("retail_sales"), F.asc("supplier")]
 
 
+def retail_by_supplier(clean: DataFrame) -> DataFrame:
+    """Each supplier's signed all-time retail sales."""
+    return clean.groupBy("supplier").agg(total("rtl_sales").alias("retail_sales"))
+
+
 def top_suppliers(clean: DataFrame, count: int) -> DataFrame:
     """The suppliers with the greatest signed all-time retail sales, with their ``place``."""
-    totals = clean.groupBy("supplier").agg(total("rtl_sales").alias("retail_sales"))
-    return leaders(totals, by_sales_descending(), count)
+    return leaders(retail_by_supplier(clean), by_sales_descending(), count)
 
 
 def grand_totals(table_name: str, mart: DataFrame) -> DataFrame:

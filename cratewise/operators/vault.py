@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cratewise.columns import AMOUNTS, AUDIT, TOTALS
-from cratewise.operators.marts import summarize_sales
+from cratewise.functions.numbers import total
 from cratewise.runtime import union_all
 
 # What identifies a row of each table. The first column is the table's hash key.
@@ -55,14 +55,19 @@ def key_conflicts(vault: Mapping[str, DataFrame]) -> DataFrame:
 def monthly_supplier_sales(vault: Mapping[str, DataFrame]) -> DataFrame:
     """Sales per month and supplier key from the vault alone, with case variants merged under their smallest name.
 
-    Link and hub are reduced to one row per key before they are joined, so no amount is counted twice. Names are
-    attached after summing, when a dominant supplier has shrunk to one row per month.
+    Every table is reduced to one row per key before it is joined, so no amount is counted twice and no key is hot.
+    Names are attached last, when a dominant supplier has shrunk to one row per month.
     """
+    sums = [F.sum(amount).alias(name) for name, amount in TOTALS.items()]
+    sales = vault["dv.sat_sales_metrics"].groupBy("sales_link_hk").agg(*sums, F.count("*").alias("metric_rows"))
     owners = vault["dv.link_sales"].select("sales_link_hk", "period_hk", "supplier_hk").distinct()
-    sums = summarize_sales(vault["dv.sat_sales_metrics"].join(owners, "sales_link_hk"), ("period_hk", "supplier_hk"))
+    months = F.broadcast(vault["dv.hub_period"].select("period_hk", "period_date"))  # one row per month
     names = vault["dv.hub_supplier"].groupBy("supplier_hk").agg(F.min("supplier").alias("supplier"))
     return (
-        sums.join(vault["dv.hub_period"].select("period_hk", "period_date"), "period_hk")
+        sales.join(owners, "sales_link_hk")
+        .groupBy("period_hk", "supplier_hk")
+        .agg(*(total(name).alias(name) for name in TOTALS), F.sum("metric_rows").alias("metric_rows"))
+        .join(months, "period_hk")
         .join(names, "supplier_hk")
-        .select("period_date", "supplier_hk", "supplier", *TOTALS, F.col("source_rows").alias("metric_rows"))
+        .select("period_date", "supplier_hk", "supplier", *TOTALS, "metric_rows")
     )

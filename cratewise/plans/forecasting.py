@@ -69,7 +69,7 @@ def train_and_publish(lake: Lake, settings: Settings = DEFAULTS) -> DataFrame:
     features = lake.read(tables.FEATURES)
     upcoming = upcoming_rows(features)
     dataset = Dataset.prepare(features, settings)
-    forest = Forest.fit(dataset.train, dataset.inputs, settings)
+    forest = dataset.fit()
     scored = materialize(evaluation.predictions(forest, dataset))
 
     def publish_model() -> None:
@@ -83,7 +83,7 @@ def train_and_publish(lake: Lake, settings: Settings = DEFAULTS) -> DataFrame:
         lake.write(tables.FORECAST_BY_TYPE, forecast_by_type(forecast))
 
     def publish_ranking() -> None:
-        lake.export(tables.RANKING_EXPORT, feature_ranking(forest, dataset, settings).orderBy("place"))
+        lake.export(tables.RANKING_EXPORT, feature_ranking(forest, dataset).orderBy("place"))
 
     def publish_diagnostics() -> None:
         lake.write_all(
@@ -91,7 +91,7 @@ def train_and_publish(lake: Lake, settings: Settings = DEFAULTS) -> DataFrame:
                 tables.REMOVED_FEATURES: lambda: screen(features, settings).where(~F.col("kept")).drop("kept"),
                 tables.TEST_RESIDUALS: lambda: evaluation.actual_vs_predicted(scored),
                 tables.RESIDUAL_HISTOGRAM: lambda: evaluation.residual_histogram(scored),
-                tables.LEARNING_CURVE: lambda: evaluation.learning_curve(dataset, settings, forest),
+                tables.LEARNING_CURVE: lambda: evaluation.learning_curve(dataset, forest),
             }
         )
 

@@ -1,7 +1,7 @@
 """The effects of a later delivery stated in DuckDB SQL."""
 
 from cratewise.queries.cleaning_sql import CLEAN_DELIVERY, CLEAN_SALES
-from cratewise.queries.warehouse_sql import MARTS, VAULT, over_clean
+from cratewise.queries.warehouse_sql import BALANCED_TOTALS, MARTS, VAULT, over_clean
 
 _BOTH = f"WITH base AS MATERIALIZED ({CLEAN_SALES}), delivery AS MATERIALIZED ({CLEAN_DELIVERY})"
 
@@ -12,6 +12,7 @@ UNION ALL SELECT *, 'update' FROM delivery
 """
 
 MERGED_SUPPLIER_MART = over_clean(MARTS["mart.dm_supplier_sales"], MERGED_SALES)
+MERGED_RECONCILIATION = over_clean(BALANCED_TOTALS, MERGED_SALES)
 
 
 def _versions(rows: str) -> str:

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from cratewise import tables
 from cratewise.columns import AMOUNTS, PERIOD, SERIES, SERIES_ROW, TARGET
 from cratewise.learning import evaluation, forecast
-from cratewise.learning.dataset import Dataset, with_split
-from cratewise.learning.encoding import Encoding
+from cratewise.learning.dataset import Dataset
 from cratewise.learning.imputation import impute
 from cratewise.learning.screening import screen
+from cratewise.learning.splitting import with_split
 from cratewise.operators.cleaning import parse_lines
 from cratewise.operators.deliveries import merge_months
 from cratewise.plans import forecasting
@@ -50,7 +50,7 @@ def impute_missing(spark: SparkSession, folder: str) -> DataFrame:
 def encoded_features(spark: SparkSession, folder: str) -> DataFrame:
     """The numbers that the model sees, in long form, each traced to its column."""
     data = inputs.dataset(spark, folder)
-    return Encoding.learn(data.train, data.inputs).sparse_rows(data.rows, [*SERIES_ROW, "split"])
+    return data.encoding().sparse_rows(data.rows, [*SERIES_ROW, "split"])
 
 
 def baseline_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,7 +74,7 @@ def baseline_metrics(spark: SparkSession, folder: str) -> DataFrame:
 def forest_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Actual, predicted and residual sales of the train and test rows under one forest for all series."""
     data = inputs.dataset(spark, folder)
-    return evaluation.predictions(inputs.fitted(data), data)
+    return evaluation.predictions(data.fit(), data)
 
 
 def generalization_gap(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,6 +82,11 @@ def generalization_gap(spark: SparkSession, folder: str) -> DataFrame:
     return evaluation.metrics_by_split(forest_predictions(spark, folder))
 
 
+def actual_vs_predicted(spark: SparkSession, folder: str) -> DataFrame:
+    """The test rows' actual, predicted and residual sales, with the axis on which to plot them."""
+    return evaluation.actual_vs_predicted(materialize(forest_predictions(spark, folder)))
+
+
 def residual_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """The distribution of the forest's test errors."""
     return evaluation.residual_histogram(materialize(forest_predictions(spark, folder)))
@@ -91,7 +96,7 @@ def forecast_next_month(spark: SparkSession, folder: str) -> DataFrame:
     """Next month's retail sales for every series with enough history."""
     data = inputs.dataset(spark, folder)
     upcoming = forecast.upcoming_rows(data.rows)
-    return forecast.with_forecast(inputs.fitted(data), upcoming).select(*forecast.FORECAST_COLUMNS)
+    return forecast.with_forecast(data.fit(), upcoming).select(*forecast.FORECAST_COLUMNS)
 
 
 def forecast_by_type(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,7 +117,7 @@ def rolling_backtest(spark: SparkSession, folder: str) -> DataFrame:
 def supplier_series_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Test predictions and next month's forecast for every supplier and item type."""
     data = inputs.every_supplier_dataset(spark, folder)
-    return forecast.held_out_and_upcoming(inputs.fitted(data), data)
+    return forecast.held_out_and_upcoming(data.fit(), data)
 
 
 def train_forecast_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,7 +131,7 @@ def score_saved_model(spark: SparkSession, folder: str) -> DataFrame:
     """Save a model trained before the later delivery, load it, and forecast from the sales that include the delivery."""
     lake, (facts, delivery) = Lake.scratch(spark), inputs.facts_and_delivery(spark, folder)
     data = Dataset.prepare(forecasting.store_features(lake, facts))
-    forest = inputs.fitted(data)
+    forest = data.fit()
     forecasting.save_model(lake, forest, evaluation.model_metrics(evaluation.predictions(forest, data)))
     scored = forecasting.forecast_with_saved_model(lake, merge_months(facts, delivery))
     return scored.select(*PERIOD, *SERIES, "sales_lag_1", "forecast_retail_sales")
@@ -137,5 +142,5 @@ def forecast_vs_actuals(spark: SparkSession, folder: str) -> DataFrame:
     lake, (facts, delivery) = Lake.scratch(spark), inputs.facts_and_delivery(spark, folder)
     features = forecasting.store_features(lake, facts)
     upcoming = forecast.upcoming_rows(features)
-    published = forecast.with_forecast(inputs.fitted(Dataset.prepare(features)), upcoming)
+    published = forecast.with_forecast(Dataset.prepare(features).fit(), upcoming)
     return forecast.compare_with_actuals(published, delivery, lake.read(tables.NAMED_SUPPLIERS))

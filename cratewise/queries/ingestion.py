@@ -50,7 +50,7 @@ def check_required_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_csv_batches(spark: SparkSession, folder: str) -> DataFrame:
     """The stage table made from the delivered CSV files that have all required fields."""
-    return staging.stage_csv_files(Lake.scratch(spark), Inbox(spark, folder).csv_files(), Audit("csv_delivery"))
+    return staging.stage_csv_files(Lake.scratch(spark), Inbox(spark, folder).csv_files(), Audit(staging.CSV_SOURCE))
 
 
 def period_coverage(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cratewise.columns import PERIOD_FIELDS, SALE_IDENTITY
 from cratewise.learning.dataset import Dataset
-from cratewise.learning.forest import Forest
 from cratewise.operators.cleaning import clean_lines
 from cratewise.operators.marts import top_suppliers
 from cratewise.operators.series import feature_table, monthly_panel
@@ -69,8 +68,3 @@ def dataset(spark: SparkSession, folder: str) -> Dataset:
 def every_supplier_dataset(spark: SparkSession, folder: str) -> Dataset:
     """Every supplier's feature table, screened and split."""
     return Dataset.prepare(stored(every_supplier_features(clean(spark, folder))))
-
-
-def fitted(data: Dataset) -> Forest:
-    """The forest of a dataset's train months."""
-    return Forest.fit(data.train, data.inputs)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cratewise.learning import correlation, mutual_information, permutation, ranking
-from cratewise.learning.encoding import Encoding
 from cratewise.queries import inputs
 from cratewise.settings import DEFAULTS
 
@@ -25,31 +24,36 @@ def spearman_scores(spark: SparkSession, folder: str) -> DataFrame:
 def f_regression_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each slot's F statistic in a one-variable regression on sales."""
     data = inputs.dataset(spark, folder)
-    return correlation.f_regression_scores(data.train, Encoding.learn(data.train, data.inputs))
+    return correlation.f_regression_scores(data.train, data.encoding())
 
 
 def mutual_info_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each slot's estimated mutual information with sales."""
     data = inputs.dataset(spark, folder)
-    encoding = Encoding.learn(data.train, data.inputs)
-    return mutual_information.mutual_info_scores(data.train, encoding, DEFAULTS.random_state)
+    return mutual_information.mutual_info_scores(data.train, data.encoding(), DEFAULTS.random_state)
+
+
+def binned_mutual_info_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each slot's mutual information with sales from quantile bins, cheap enough for every supplier's series."""
+    data = inputs.every_supplier_dataset(spark, folder)
+    return mutual_information.binned_mutual_info_scores(data.train, data.encoding())
 
 
 def forest_importance(spark: SparkSession, folder: str) -> DataFrame:
     """Each slot's share of the error that the forest's splits remove."""
-    return inputs.fitted(inputs.dataset(spark, folder)).importances(spark)
+    return inputs.dataset(spark, folder).fit().importances(spark)
 
 
 def permutation_importance(spark: SparkSession, folder: str) -> DataFrame:
     """How far the forest's test score falls when each feature is shuffled."""
     data = inputs.dataset(spark, folder)
-    return permutation.permutation_importance(inputs.fitted(data), data.test)
+    return permutation.permutation_importance(data.fit(), data.test)
 
 
 def feature_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """The features ranked by the mean of all six methods."""
     data = inputs.dataset(spark, folder)
-    return ranking.feature_ranking(inputs.fitted(data), data)
+    return ranking.feature_ranking(data.fit(), data)
 
 
 def supplier_series_ranking(spark: SparkSession, folder: str) -> DataFrame:

@@ -32,6 +32,21 @@ SPEARMAN_SCORES = _over_train(_SPEARMAN)
 F_REGRESSION_SCORES = _over_train(_F_REGRESSION)
 
 
+def _quantile_bin(value: str) -> str:
+    """SQL for how many of the 16 cut positions come before the first position of a value."""
+    smaller = f"(rank() OVER (PARTITION BY slot ORDER BY round({value}, 8)) - 1)"
+    return f"least(16, ceil(16 * {smaller} / (count(*) OVER (PARTITION BY slot) - 1)))"
+
+
+BINNED_MUTUAL_INFO_SCORES = _over_train(
+    f"""
+    SELECT slot, feature, greatest(0, ln(2) * (entropy(x) + entropy(y) - entropy(100 * x + y))) AS score
+    FROM (SELECT slot, feature, {_quantile_bin("value")} AS x, {_quantile_bin("target")} AS y FROM train) GROUP BY 1, 2
+    """,
+    SUPPLIER_SERIES_FEATURES,
+)
+
+
 def _scaled(scores: str, method: str) -> str:
     return f"""(SELECT feature, max(abs(score)) / nullif(max(max(abs(score))) OVER (), 0) AS {method}
                 FROM ({scores}) GROUP BY 1)"""

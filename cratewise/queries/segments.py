@@ -26,6 +26,12 @@ def item_type_shares(spark: SparkSession, folder: str) -> DataFrame:
     return suppliers.type_shares(suppliers.supplier_features(facts, types), types)
 
 
+def supplier_features(spark: SparkSession, folder: str) -> DataFrame:
+    """One wide row per supplier: its base features and a share column for each of the largest item types."""
+    facts = inputs.facts(spark, folder)
+    return suppliers.supplier_features(facts, suppliers.top_item_types(facts, DEFAULTS.cluster_top_item_types))
+
+
 def supplier_feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """The inputs of supplier clustering, plain and standardised."""
     space, points = SupplierSpace.learn(inputs.facts(spark, folder))
@@ -33,7 +39,7 @@ def supplier_feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def segment_suppliers(spark: SparkSession, folder: str) -> DataFrame:
-    """Cluster the suppliers and publish the segments; returns each supplier's place on the segment map."""
+    """Cluster the suppliers and publish the segments; returns each supplier with its segment."""
     members = segmentation.segment_suppliers(Lake.scratch(spark), inputs.facts(spark, folder))
     shown = ("supplier", "retail_sales", "log_retail_sales", "warehouse_share", "products_count", "cluster_id")
     return members.select(*shown, *suppliers.SEGMENT_COLUMNS)
@@ -45,10 +51,19 @@ def segment_profiles(spark: SparkSession, folder: str) -> DataFrame:
     return suppliers.segment_profiles(members)
 
 
+def _labelled_members(spark: SparkSession, folder: str) -> DataFrame:
+    _, members = Segmentation.fit(inputs.facts(spark, folder))
+    return suppliers.with_segments(members, suppliers.segment_profiles(members))
+
+
 def segment_leaders(spark: SparkSession, folder: str) -> DataFrame:
     """The largest suppliers overall, with their segments."""
-    _, members = Segmentation.fit(inputs.facts(spark, folder))
-    return segments.segment_leaders(suppliers.with_segments(members, suppliers.segment_profiles(members)))
+    return segments.segment_leaders(_labelled_members(spark, folder))
+
+
+def segment_map(spark: SparkSession, folder: str) -> DataFrame:
+    """The markers of the chart that shows how the segments lie by size and channel mix."""
+    return segments.segment_map(_labelled_members(spark, folder))
 
 
 def sales_tier_profiles(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,11 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from cratewise.columns import SERIES_ROW, TARGET
 from cratewise.learning.correlation import correlation_matrix
 from cratewise.operators import series
+from cratewise.operators.marts import retail_by_supplier, top_suppliers
 from cratewise.plans.forecasting import build_features
 from cratewise.queries import inputs
+from cratewise.settings import DEFAULTS
 from cratewise.sources.lake import Lake
 
 
+def supplier_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group under which each supplier is forecast, for tracing a forecast back to the suppliers behind it."""
+    clean = inputs.clean(spark, folder)
+    return series.with_supplier_group(retail_by_supplier(clean), top_suppliers(clean, DEFAULTS.top_suppliers))
+
+
 def monthly_panel(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly sales per item type for each top supplier, and for all others together."""
     return inputs.top_supplier_panel(inputs.clean(spark, folder))

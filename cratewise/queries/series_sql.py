@@ -60,6 +60,12 @@ MONTHLY_PANEL = _panel(
     """CASE WHEN supplier IN (SELECT supplier FROM clean GROUP BY 1 ORDER BY round(fsum(rtl_sales), 6) DESC, 1 LIMIT 20)
             THEN supplier ELSE 'OTHER' END"""
 )
+SUPPLIER_GROUPS = over_clean(
+    """
+    SELECT *, if(row_number() OVER (ORDER BY retail_sales DESC, supplier) <= 20, supplier, 'OTHER') AS supplier_group
+    FROM (SELECT supplier, round(fsum(rtl_sales), 6) AS retail_sales FROM clean GROUP BY 1)
+    """
+)
 LAG_FEATURES = f"SELECT period_date, {_SERIES}, retail_sales, {', '.join(HISTORY)} FROM ({_history(MONTHLY_PANEL)})"
 TOP_SUPPLIER_FEATURES = _features(MONTHLY_PANEL)
 SUPPLIER_SERIES_FEATURES = _features(_panel("supplier"))

@@ -45,20 +45,21 @@ def sat_sales_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return vault.vault_rows(inputs.clean(spark, folder), tables.SAT_SALES_METRICS.name)
 
 
-def _vault(clean: DataFrame) -> dict[str, DataFrame]:
+def _vault(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    clean = inputs.stored(inputs.clean(spark, folder))
     return {name: vault.vault_rows(clean, name) for name in vault.ENTITIES}
 
 
 def vault_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """The hash keys that occur more than once in a vault table. The hub of months cannot have any."""
-    candidates = _vault(inputs.stored(inputs.clean(spark, folder)))
+    candidates = _vault(spark, folder)
     del candidates[tables.HUB_PERIOD.name]
     return vault.key_conflicts(candidates)
 
 
 def mart_from_vault(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly sales per supplier key, read from the vault without multiplying amounts."""
-    return vault.monthly_supplier_sales(_vault(inputs.clean(spark, folder)))
+    return vault.monthly_supplier_sales(_vault(spark, folder))
 
 
 def load_warehouse(spark: SparkSession, folder: str) -> DataFrame:

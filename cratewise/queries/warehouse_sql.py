@@ -56,13 +56,12 @@ PUBLISHED_MART_TOTALS = over_clean(
     _per_table("count(*) AS row_count, sum(source_rows)::BIGINT AS source_rows, fsum(retail_sales) AS retail_sales", MARTS)
 )
 
-MART_RECONCILIATION = over_clean(
-    _per_table(
-        """sum(source_rows)::BIGINT AS source_rows, fsum(retail_sales) AS retail_sales,
-           fsum(retail_transfers) AS retail_transfers, fsum(warehouse_sales) AS warehouse_sales, true AS balanced""",
-        {"raw.sales_raw": f"SELECT {SUMS} FROM clean", **MARTS},
-    )
+BALANCED_TOTALS = _per_table(
+    """sum(source_rows)::BIGINT AS source_rows, fsum(retail_sales) AS retail_sales,
+       fsum(retail_transfers) AS retail_transfers, fsum(warehouse_sales) AS warehouse_sales, true AS balanced""",
+    {"raw.sales_raw": f"SELECT {SUMS} FROM clean", **MARTS},
 )
+MART_RECONCILIATION = over_clean(BALANCED_TOTALS)
 
 VAULT_KEY_CONFLICTS = over_clean(
     f"""SELECT table_name, hash_key, count(*) AS row_count FROM ({_per_table("#1 AS hash_key", VAULT)})

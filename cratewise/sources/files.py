@@ -6,6 +6,7 @@ import json
 import uuid
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from cratewise.runtime import shared_folder
@@ -29,13 +30,6 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
-def move(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a file or folder to a path that does not exist yet."""
-    system, location = _locate(spark, source)
-    if not system.rename(location, _locate(spark, target)[1]):
-        raise OSError(f"cannot move {source} to {target}")
-
-
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new, empty folder that all executors share and that lasts until the application ends."""
     path = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
@@ -65,5 +59,9 @@ def read_document(spark: SparkSession, path: str) -> dict[str, Any] | None:
         return json.loads(stream.readAllBytes())
     except json.JSONDecodeError:
         return None
+    except Py4JJavaError as failure:
+        if failure.java_exception.getClass().getSimpleName() == "ChecksumException":
+            return None
+        raise
     finally:
         stream.close()

@@ -19,9 +19,17 @@ class Inbox:
         self.spark = spark
         self.root = str(root).rstrip("/")
 
+    def path(self, name: str) -> str:
+        """Where an input lies."""
+        return f"{self.root}/{name}.parquet"
+
+    def add(self, name: str, rows: DataFrame) -> None:
+        """Deliver an input. This fails if it is already there, since deliveries are never overwritten."""
+        rows.write.parquet(self.path(name))
+
     def table(self, name: str) -> DataFrame:
         """An input as it lies on disk."""
-        return self.spark.read.parquet(f"{self.root}/{name}.parquet")
+        return self.spark.read.parquet(self.path(name))
 
     def sales(self) -> DataFrame:
         """Raw sales lines: ``row_id``, the nine text fields and ``received_at``."""

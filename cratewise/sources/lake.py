@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -78,10 +79,10 @@ class Lake:
         self.write(table, rows)
         return self.read(table)
 
-    def create_if_absent(self, table: Table) -> None:
-        """Start a table that is filled step by step."""
-        if not files.exists(self.spark, self.path(table.name)):
-            self.write(table, literal_table(self.spark, [], table.schema))
+    def create_if_absent(self, *tables: Table) -> None:
+        """Start tables that are filled step by step."""
+        absent = (table for table in tables if not files.exists(self.spark, self.path(table.name)))
+        self.write_all({table: partial(literal_table, self.spark, [], table.schema) for table in absent})
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table."""

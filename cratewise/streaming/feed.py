@@ -5,12 +5,13 @@ from __future__ import annotations
 import math
 import threading
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from cratewise.runtime import spread
 from cratewise.sources import files
 from cratewise.sources.lake import Lake, Table
 from cratewise.tables import SOURCE_FIELDS_SCHEMA
@@ -26,6 +27,9 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Room for a task to hold more lines than the average without spilling a few into an extra batch.
+_UNEVEN_TASKS = 1.2
+
 _starting = threading.Lock()
 
 
@@ -41,11 +45,12 @@ class Feed:
     folder: str
     files_per_batch: int = 1000
     interval: str | None = None
+    file_pattern: str = "*.parquet"
 
     def lines(self) -> DataFrame:
         """The stream of raw lines."""
         reader = self.spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.parquet(self.folder, recursiveFileLookup=True)
+        return reader.parquet(self.folder, recursiveFileLookup=True, pathGlobFilter=self.file_pattern)
 
     def start(
         self, name: str, stream: DataFrame, lake: Lake, on_batch: Callable[[DataFrame, int], None], mode: str = "update"
@@ -75,21 +80,15 @@ def append_batch(lake: Lake, table: Table, rows: DataFrame, batch_id: int) -> No
 
 
 def replay(lines: DataFrame, batches: int = 3) -> Iterator[Feed]:
-    """Play stored lines into a new feed, in batches that mix all months, for backfills and for trying out a job.
+    """Play stored lines into a new feed, for backfills and for trying out a job.
 
-    The feed is yielded after its first batch has arrived and again after the rest, so a job that is run on it each
-    time goes through a stop and a restart.
+    Every task cuts its lines into several files. The feed is yielded twice, first showing only each task's first
+    file, so a job that is run on it both times goes through a stop and a restart.
     """
     spark = lines.sparkSession
-    scratch = files.scratch_folder(spark)
-    per_batch = max(spark.sparkContext.defaultParallelism, math.ceil(lines.rdd.getNumPartitions() / batches))
-    dealt = lines.repartition(batches * per_batch, "row_id").withColumn("batch", F.spark_partition_id() % batches)
-    dealt.write.partitionBy("batch").parquet(f"{scratch}/waiting")
-
-    feed = Feed(spark, f"{scratch}/arrived", per_batch)
-    files.make_folder(spark, feed.folder)
-    for arriving in ([0], range(1, batches)):
-        for batch in arriving:
-            if files.exists(spark, waiting := f"{scratch}/waiting/batch={batch}"):
-                files.move(spark, waiting, f"{feed.folder}/{batch}")
-        yield feed
+    tasks = max(spark.sparkContext.defaultParallelism, lines.rdd.getNumPartitions())
+    lines_per_file = math.ceil(_UNEVEN_TASKS * lines.count() / (tasks * batches))
+    feed = Feed(spark, f"{files.scratch_folder(spark)}/feed", files_per_batch=tasks)
+    spread(lines, "row_id").write.option("maxRecordsPerFile", lines_per_file).parquet(feed.folder)
+    yield replace(feed, file_pattern="*-c000.*")
+    yield feed

@@ -15,7 +15,6 @@ from cratewise.columns import (
     LABELS,
     PERIOD,
     PERIOD_FIELDS,
-    SALE_IDENTITY,
     SERIES,
     SOURCE_FIELDS,
     TOTALS,
@@ -102,6 +101,7 @@ SEGMENT_MODEL = "model.supplier_segments"
 SEGMENT_MEMBERS = Table("ml.supplier_cluster_members")
 SEGMENT_PROFILES = Table("ml.supplier_cluster_profiles")
 SEGMENT_LEADERS = Table("report.segment_leaders")
+SEGMENT_MAP = Table("report.segment_map")
 SEGMENT_SUMMARY = Table("report.segment_summary")
 
 # Tables that a stream appends to have one partition per micro-batch, so a replayed batch overwrites itself.
@@ -116,10 +116,12 @@ SERIES_LAGS = Table(
     "mart.series_lags", schema_of("item_type", "supplier", "months_seen", "next_period", *SALES_LAGS, "sales_rolling_mean_3")
 )
 INTAKE = Table("report.intake", schema_of("received_day", "raw_rows", "invalid_period_rows", "late_rows", "oldest_period"))
-ALERTS = Table("report.alerts", schema_of("row_id", *SALE_IDENTITY, "is_outlier", "is_negative", "batch_id"), _BY_BATCH)
+ALERTED_LINE = ("row_id", "period_date", "supplier", "item_code", "item_type", *AMOUNTS)
+ALERTS = Table("report.alerts", schema_of(*ALERTED_LINE, "is_outlier", "is_negative", "batch_id"), _BY_BATCH)
 ALERT_FENCE = "model.alert_fence"
 
-WAREHOUSE = (SALES, SOURCE_COLUMNS, *VAULT, *MARTS, MODEL_METRICS, FORECAST, SEGMENT_MEMBERS, SEGMENT_PROFILES)
+ML = (MODEL_METRICS, FORECAST, SEGMENT_MEMBERS, SEGMENT_PROFILES)
+WAREHOUSE = (SALES, SOURCE_COLUMNS, *VAULT, *MARTS, *ML)
 
 
 def export_of(table: Table) -> str:
