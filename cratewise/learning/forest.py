@@ -26,6 +26,10 @@ ROWS_PER_PARTITION = 200_000
 # A fit runs at least this many tasks at a time. A table with fewer partitions gets there by dividing the trees.
 MIN_PARALLEL_TASKS = 8
 
+# Spark tries only quantiles as thresholds. Sales have a long tail, which needs many of them, but each one slows a fit
+# on few rows; so their number is the square root of the row count, from this minimum up to the configured maximum.
+MIN_BINS = 32
+
 # Spark seeds a partition's bootstrap with the seed plus the partition number, so groves need seeds far apart.
 _GROVE_SEED_STEP = 1000
 
@@ -70,7 +74,7 @@ class Forest:
                 numTrees=trees,
                 maxDepth=settings.max_depth,
                 minInstancesPerNode=settings.min_leaf_rows,
-                maxBins=settings.max_bins,
+                maxBins=min(settings.max_bins, max(MIN_BINS, math.isqrt(rows))),
                 featureSubsetStrategy="all",
                 seed=settings.random_state + number * _GROVE_SEED_STEP,
                 predictionCol=f"_grove_{number}",

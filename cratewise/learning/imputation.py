@@ -39,7 +39,8 @@ def learn_fill_values(train: DataFrame, columns: Sequence[str]) -> dict[str, flo
     """Medians for numbers and modes for categories. A column without any value gets no entry."""
     numeric = numeric_columns(train, columns)
     categorical = [name for name in columns if name not in numeric]
-    numbers, labels = concurrently(train.sparkSession, [lambda: medians(train, numeric), lambda: modes(train, categorical)])
+    steps = [lambda: medians(train, numeric), lambda: modes(train, categorical)]
+    numbers, labels = concurrently(train.sparkSession, steps)
     return numbers | labels
 
 
@@ -54,6 +55,6 @@ def fill_missing(frame: DataFrame, fill_values: Mapping[str, float | str]) -> Da
 def impute(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Fill the columns of split rows from their train part, and add each row's ``missing_count``."""
     numeric = numeric_columns(rows, columns)
-    gaps = (F.isnull(name) | F.isnan(F.col(name).cast("double")) if name in numeric else F.isnull(name) for name in columns)
-    counted = rows.withColumn("missing_count", sum((gap.cast("int") for gap in gaps), F.lit(0)))
+    values = (F.nanvl(F.col(name).cast("double"), F.lit(None)) if name in numeric else F.col(name) for name in columns)
+    counted = rows.withColumn("missing_count", sum((value.isNull().cast("int") for value in values), F.lit(0)))
     return fill_missing(counted, learn_fill_values(train_rows(rows), columns))

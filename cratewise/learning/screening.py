@@ -44,7 +44,7 @@ def _reason_by_name(name: str) -> str | None:
 
 
 def _reasons_by_content(frame: DataFrame, columns: Sequence[str], settings: Settings) -> DataFrame:
-    """Judge all columns in one pass. Categories are counted by value; for numbers, the extremes are enough."""
+    """Profile all columns in one pass. Categories are counted by value; for numbers, the extremes are enough."""
     numeric, nothing = numeric_columns(frame, columns), F.lit(None)
     cells = (
         F.struct(F.lit(name), *((nothing, name) if name in numeric else (name, nothing))).cast(
@@ -70,7 +70,8 @@ def _reasons_by_content(frame: DataFrame, columns: Sequence[str], settings: Sett
     )
     # Listing the columns gives each a verdict even if the table is empty.
     listed = literal_table(frame.sparkSession, [(name,) for name in columns], "feature string")
-    return union_all([by_category, listed]).groupBy("feature").agg(reason.alias("reason"), F.sum("nulls").alias("nulls"))
+    by_feature = union_all([by_category, listed]).groupBy("feature")
+    return by_feature.agg(reason.alias("reason"), F.sum("nulls").alias("nulls"))
 
 
 def _verdicts(frame: DataFrame, settings: Settings) -> DataFrame:

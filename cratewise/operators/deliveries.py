@@ -49,7 +49,7 @@ def supplier_mart_changes(
 
 
 def metric_changes(stored: DataFrame, delivery: DataFrame) -> DataFrame:
-    """The sales of the delivered months that are ``new``, ``removed`` or ``changed``, judged by their change hashes.
+    """The sales of the delivered months that are ``new``, ``removed`` or ``changed``, going by their change hashes.
 
     Both sides are stacked and grouped, which compares the sets of hashes without gathering them or joining.
     """

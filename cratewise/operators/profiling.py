@@ -42,7 +42,7 @@ def _sum_or_zero(count: Column) -> Column:
 def cleaning_summary(raw: DataFrame, clean: DataFrame) -> DataFrame:
     """One row that accounts for every raw line: it became a clean row, had an invalid period, or was a repeat.
 
-    ``raw_duplicates`` and ``null_period_rows`` judge the text as delivered, with empty text counting as null.
+    ``raw_duplicates`` and ``null_period_rows`` take the text as delivered, with empty text counting as null.
     """
     lines = raw.groupBy(*(empty_to_null(F.col(name).cast("string")).alias(name) for name in SOURCE_FIELDS))
     copies = F.col("copies")

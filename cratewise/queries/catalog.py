@@ -23,7 +23,19 @@ from cratewise.queries import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_TOPICS = (ingestion, cleaning, warehouse, exploration, series, forecasting, ranking, segments, deliveries, streams, refresh)
+_TOPICS = (
+    ingestion,
+    cleaning,
+    warehouse,
+    exploration,
+    series,
+    forecasting,
+    ranking,
+    segments,
+    deliveries,
+    streams,
+    refresh,
+)
 
 QUERIES: dict[str, Query] = {
     name: function

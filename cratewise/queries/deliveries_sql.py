@@ -18,7 +18,8 @@ MERGED_RECONCILIATION = over_clean(BALANCED_TOTALS, MERGED_SALES)
 def _versions(rows: str) -> str:
     return f"""(SELECT sales_link_hk, period_date, list_sort(list(metrics_hashdiff)) AS hashes,
                        round(fsum(rtl_sales), 6) AS sales
-                FROM (SELECT DISTINCT sales_link_hk, period_date, metrics_hashdiff, rtl_sales FROM {rows}) GROUP BY 1, 2)"""
+                FROM (SELECT DISTINCT sales_link_hk, period_date, metrics_hashdiff, rtl_sales FROM {rows})
+                GROUP BY 1, 2)"""
 
 
 METRIC_CHANGES = f"""

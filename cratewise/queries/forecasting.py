@@ -128,7 +128,7 @@ def train_forecast_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def score_saved_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Save a model trained before the later delivery, load it, and forecast from the sales that include the delivery."""
+    """Save a model trained before the later delivery, load it, and forecast from the sales after that delivery."""
     lake, (facts, delivery) = Lake.scratch(spark), inputs.facts_and_delivery(spark, folder)
     data = Dataset.prepare(forecasting.store_features(lake, facts))
     forest = data.fit()

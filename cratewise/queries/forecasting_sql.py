@@ -69,7 +69,7 @@ UNION ALL SELECT 'supplier_series_features', * FROM ({screened(SUPPLIER_SERIES_F
 UNION ALL SELECT 'clean_sales', * FROM ({screened(_STAMPED_CLEAN_SALES, CLEAN)})
 """
 
-TEMPORAL_SPLIT = f"SELECT period_date, item_type, supplier_group, retail_sales, split FROM ({split(TOP_SUPPLIER_FEATURES)})"
+TEMPORAL_SPLIT = split(f"SELECT period_date, item_type, supplier_group, retail_sales FROM ({TOP_SUPPLIER_FEATURES})")
 
 _LINES_WITH_GAPS = f"""
 SELECT row_id, period_date, nullif({stripped("item_type")}, '') AS item_type,

@@ -5,7 +5,7 @@ from cratewise.queries.cleaning_sql import NINE_FIELDS, cleaned, dated
 from cratewise.queries.warehouse_sql import MARTS, over_clean
 
 
-def _judged(replies: str) -> str:
+def _classified(replies: str) -> str:
     return f"""
     SELECT *, CASE WHEN http_status IS NULL OR http_status >= 400 THEN 'http_error'
                    WHEN records IS NULL OR len([r FOR r IN records IF json_type(r) = 'OBJECT']) < len(records)
@@ -22,13 +22,13 @@ def _judged(replies: str) -> str:
 REPLY_AUDIT = f"""
 SELECT reply_id, request_id, outcome, if(outcome = 'ok', len(records), 0)::INT AS record_count,
        bool_or(outcome = 'ok') OVER (PARTITION BY request_id) AS request_served
-FROM ({_judged("sales_replies")})
+FROM ({_classified("sales_replies")})
 """
 
 EXTRACTED_SALES = f"""
 SELECT request_id, record_no::INT AS record_no, {", ".join(f"record ->> '{name}' AS {name}" for name in SOURCE_FIELDS)}
 FROM (SELECT request_id, unnest(records) AS record, generate_subscripts(records, 1) AS record_no
-      FROM (SELECT * FROM ({_judged("sales_replies")}) WHERE outcome = 'ok' AND request_year >= 2018
+      FROM (SELECT * FROM ({_classified("sales_replies")}) WHERE outcome = 'ok' AND request_year >= 2018
             QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY fetched_at DESC, reply_id DESC) = 1))
 """
 
@@ -38,7 +38,7 @@ SELECT record ->> 'name' AS name, record ->> 'fieldName' AS field_name, record -
        CASE WHEN json_type(record, '$.position') IN ('BIGINT', 'UBIGINT')
             THEN try_cast(record ->> 'position' AS INT) END AS position
 FROM (SELECT unnest(records) AS record
-      FROM (SELECT * FROM ({_judged("metadata_replies")}) WHERE outcome = 'ok'
+      FROM (SELECT * FROM ({_classified("metadata_replies")}) WHERE outcome = 'ok'
             ORDER BY fetched_at DESC, reply_id DESC LIMIT 1))
 """
 

@@ -23,7 +23,8 @@ SUPPLIER_BASE_FEATURES = over_clean(
 ITEM_TYPE_SHARES = over_clean(
     r"""
     WITH top_types AS (
-        SELECT item_type, row_number() OVER (ORDER BY abs(round(fsum(rtl_sales), 6)) DESC, item_type)::INT AS type_place,
+        SELECT item_type,
+               row_number() OVER (ORDER BY abs(round(fsum(rtl_sales), 6)) DESC, item_type)::INT AS type_place,
                'share_' || coalesce(nullif(regexp_replace(translate(lower(item_type), ' -', '__'),
                                                           '[^\p{L}\p{N}_]', '', 'g'), ''), 'unknown') AS name
         FROM clean GROUP BY item_type QUALIFY type_place <= 6),
@@ -43,7 +44,8 @@ ITEM_TYPE_SHARES = over_clean(
 
 SUPPLIER_FEATURE_MATRIX = f"""
 SELECT supplier, feature, {denoised("value")} AS value, {denoised("z")} AS z_score
-FROM (SELECT *, if(min(value) OVER f < max(value) OVER f, (value - avg(value) OVER f) / stddev_pop(value) OVER f, 0) AS z
+FROM (SELECT *, CASE WHEN min(value) OVER f = max(value) OVER f THEN 0
+                     ELSE (value - avg(value) OVER f) / stddev_pop(value) OVER f END AS z
       FROM (SELECT supplier, feature, value
             FROM (UNPIVOT ({SUPPLIER_BASE_FEATURES}) ON {", ".join(CLUSTER_INPUTS)} INTO NAME feature VALUE value)
             UNION ALL SELECT supplier, feature, share FROM ({ITEM_TYPE_SHARES}))

@@ -36,7 +36,7 @@ def feature_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feature_rows_by_type(spark: SparkSession, folder: str) -> DataFrame:
-    """How many rows of the forecasting table each item type has, which shows where the model has little to learn from."""
+    """The forecasting table's rows per item type, which show where the model has little to learn from."""
     return series.rows_by_item_type(inputs.top_supplier_features(inputs.clean(spark, folder)))
 
 

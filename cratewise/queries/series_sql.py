@@ -18,7 +18,8 @@ def pearson(x: str, y: str) -> str:
 
 
 def _panel(supplier_group: str) -> str:
-    return over_clean(f"SELECT {PERIOD}, item_type, {supplier_group} AS supplier_group, {SUMS}, {PRODUCTS} FROM clean GROUP BY 1, 2, 3, 4, 5")
+    keys = f"{PERIOD}, item_type, {supplier_group} AS supplier_group"
+    return over_clean(f"SELECT {keys}, {SUMS}, {PRODUCTS} FROM clean GROUP BY 1, 2, 3, 4, 5")
 
 
 def _history(panel: str, series: str = _SERIES) -> str:
@@ -92,7 +93,8 @@ FROM (SELECT {_SERIES}, arg_max(source_rows, period_date) AS source_rows,
 NEXT_MONTH_FEATURES = f"SELECT * FROM ({_features(_EXTENDED_PANEL)}) WHERE retail_sales IS NULL"
 
 FEATURE_CORRELATIONS = f"""
-WITH cells AS MATERIALIZED (UNPIVOT ({TOP_SUPPLIER_FEATURES}) ON {", ".join(REPORTED_FEATURES)} INTO NAME feature VALUE value)
+WITH cells AS MATERIALIZED (
+    UNPIVOT ({TOP_SUPPLIER_FEATURES}) ON {", ".join(REPORTED_FEATURES)} INTO NAME feature VALUE value)
 SELECT a.feature AS feature_a, b.feature AS feature_b, {pearson("a.value", "b.value")} AS correlation
 FROM cells a JOIN cells b USING (period_date, {_SERIES}) GROUP BY 1, 2
 """

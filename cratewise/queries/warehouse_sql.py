@@ -34,7 +34,8 @@ def over_clean(query: str, clean: str = CLEAN_SALES) -> str:
 
 
 def _per_table(aggregates: str, tables: dict[str, str]) -> str:
-    return " UNION ALL ".join(f"SELECT '{name}' AS table_name, {aggregates} FROM ({rows})" for name, rows in tables.items())
+    parts = (f"SELECT '{name}' AS table_name, {aggregates} FROM ({rows})" for name, rows in tables.items())
+    return " UNION ALL ".join(parts)
 
 
 HUB_PERIOD = over_clean(VAULT["dv.hub_period"])
@@ -52,9 +53,8 @@ DM_ML_SALES = over_clean(MARTS["mart.dm_ml_sales"])
 WAREHOUSE_ROW_COUNTS = over_clean(_per_table("count(*) AS row_count", {"raw.sales_raw": "FROM clean", **VAULT}))
 MART_ROW_COUNTS = over_clean(_per_table("count(*) AS row_count", MARTS))
 
-PUBLISHED_MART_TOTALS = over_clean(
-    _per_table("count(*) AS row_count, sum(source_rows)::BIGINT AS source_rows, fsum(retail_sales) AS retail_sales", MARTS)
-)
+_PUBLISHED = "count(*) AS row_count, sum(source_rows)::BIGINT AS source_rows, fsum(retail_sales) AS retail_sales"
+PUBLISHED_MART_TOTALS = over_clean(_per_table(_PUBLISHED, MARTS))
 
 BALANCED_TOTALS = _per_table(
     """sum(source_rows)::BIGINT AS source_rows, fsum(retail_sales) AS retail_sales,

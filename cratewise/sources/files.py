@@ -39,17 +39,17 @@ def scratch_folder(spark: SparkSession) -> str:
     return path
 
 
-def write_document(spark: SparkSession, path: str, content: dict[str, Any]) -> None:
-    """Replace a small JSON file."""
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Replace a small file."""
     system, location = _locate(spark, path)
     stream = system.create(location, True)
     try:
-        stream.write(json.dumps(content, indent=2).encode())
+        stream.write(text.encode())
     finally:
         stream.close()
 
 
-def read_document(spark: SparkSession, path: str) -> dict[str, Any] | None:
+def read_json(spark: SparkSession, path: str) -> Any:
     """The content of a small JSON file, or None if it is absent or was cut off while being written."""
     system, location = _locate(spark, path)
     if not system.exists(location):

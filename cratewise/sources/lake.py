@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, replace
 from functools import partial
@@ -14,7 +15,7 @@ from pyspark.sql.types import StructType
 from cratewise.errors import IncompleteOutputError
 from cratewise.runtime import concurrently, literal_table, union_all
 from cratewise.sources import files
-from cratewise.sources.csv_files import write_csv
+from cratewise.sources.csv_files import read_csv, write_csv
 
 
 @dataclass(frozen=True)
@@ -42,6 +43,10 @@ class Lake:
         """Where a layer or an output lies."""
         return f"{self.root}/{name.replace('.', '/', 1)}"
 
+    def document_path(self, name: str) -> str:
+        """Where an output that is a single JSON file lies."""
+        return f"{self.path(name)}.json"
+
     def create_layers(self, layers: Iterable[str]) -> None:
         """Create the folders of layers unless they exist."""
         for layer in layers:
@@ -51,15 +56,15 @@ class Lake:
         """Whether an output was written to its end. Spark writes a folder's marker last and drops it first."""
         return files.exists(self.spark, f"{self.path(name)}/_SUCCESS") or self.read_document(name) is not None
 
-    def finished_path(self, name: str) -> str:
-        """Where to read an output. One that is missing or half written fails instead of passing for a smaller one."""
+    def require(self, name: str) -> None:
+        """Fail if an output is missing or half written, so that it cannot pass for a smaller one."""
         if not self.is_complete(name):
             raise IncompleteOutputError(f"{name} is missing or incomplete under {self.root}")
-        return self.path(name)
 
     def read(self, table: Table) -> DataFrame:
         """A stored table."""
-        path = self.finished_path(table.name)
+        self.require(table.name)
+        path = self.path(table.name)
         if table.schema is None:
             return self.spark.read.parquet(path)
         schema = StructType.fromDDL(table.schema)
@@ -109,13 +114,18 @@ class Lake:
         """Replace a CSV export."""
         write_csv(rows, self.path(name))
 
+    def read_export(self, name: str, schema: str) -> DataFrame:
+        """A CSV export, typed as declared."""
+        self.require(name)
+        return read_csv(self.spark, self.path(name), schema)
+
     def write_document(self, name: str, content: dict[str, Any]) -> None:
         """Replace a small JSON document."""
-        files.write_document(self.spark, f"{self.path(name)}.json", content)
+        files.write_text(self.spark, self.document_path(name), json.dumps(content, indent=2))
 
     def read_document(self, name: str) -> dict[str, Any] | None:
         """A small JSON document, or None if there is no complete one."""
-        return files.read_document(self.spark, f"{self.path(name)}.json")
+        return files.read_json(self.spark, self.document_path(name))
 
     def row_counts(self, tables: Iterable[Table]) -> DataFrame:
         """``table_name`` and ``row_count`` of stored tables, from their footers; 0 for a missing table."""

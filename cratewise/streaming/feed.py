@@ -5,11 +5,13 @@ from __future__ import annotations
 import math
 import threading
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.conf import RuntimeConfig
+from pyspark.sql.streaming import StreamingQuery
 
 from cratewise.runtime import spread
 from cratewise.sources import files
@@ -39,12 +41,16 @@ class Feed:
 
     With an ``interval`` such as "5 minutes" a job keeps running. Without one it takes in what has arrived and
     stops, to be started again later. Either way it resumes from its checkpoint in the lake.
+
+    Spark fixes the number of state partitions at a job's first start, by default to the session's shuffle
+    partitions. Choose ``state_partitions`` for the history that the job will hold, not for its first batch.
     """
 
     spark: SparkSession
     folder: str
     files_per_batch: int = 1000
     interval: str | None = None
+    state_partitions: int | None = None
     file_pattern: str = "*.parquet"
 
     def lines(self) -> DataFrame:
@@ -58,20 +64,29 @@ class Feed:
         """Start a job. After a failure Spark replays the last batch, so ``on_batch`` must be safe to repeat."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(on_batch)
-        return self._start_with_state_on_disk(writer.option("checkpointLocation", lake.path(f"checkpoint.{name}")))
-
-    def _start_with_state_on_disk(self, writer: DataStreamWriter) -> StreamingQuery:
-        """A query copies the session's settings as it starts, so those that the caller left unset are set only for then."""
         conf = self.spark.conf
         with _starting:
-            unset = [key for key in STATE_ON_DISK if conf.get(key, None) is None]
-            try:
-                for key in unset:
-                    conf.set(key, STATE_ON_DISK[key])
-                return writer.start()
-            finally:
-                for key in unset:
-                    conf.unset(key)
+            wanted = {key: conf.get(key, None) or value for key, value in STATE_ON_DISK.items()}
+            if self.state_partitions:
+                wanted["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+            with _session_settings(conf, wanted):
+                return writer.start(checkpointLocation=lake.path(f"checkpoint.{name}"))
+
+
+@contextmanager
+def _session_settings(conf: RuntimeConfig, wanted: dict[str, str]) -> Iterator[None]:
+    """A query copies the session's settings as it starts, so the caller's own can be put back right afterwards."""
+    previous = {key: conf.get(key, None) for key in wanted}
+    try:
+        for key, value in wanted.items():
+            conf.set(key, value)
+        yield
+    finally:
+        for key, value in previous.items():
+            if value is None:
+                conf.unset(key)
+            else:
+                conf.set(key, value)
 
 
 def append_batch(lake: Lake, table: Table, rows: DataFrame, batch_id: int) -> None:
@@ -88,7 +103,7 @@ def replay(lines: DataFrame, batches: int = 3) -> Iterator[Feed]:
     spark = lines.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, lines.rdd.getNumPartitions())
     lines_per_file = math.ceil(_UNEVEN_TASKS * lines.count() / (tasks * batches))
-    feed = Feed(spark, f"{files.scratch_folder(spark)}/feed", files_per_batch=tasks)
+    feed = Feed(spark, f"{files.scratch_folder(spark)}/feed", files_per_batch=tasks, state_partitions=tasks)
     spread(lines, "row_id").write.option("maxRecordsPerFile", lines_per_file).parquet(feed.folder)
     yield replace(feed, file_pattern="*-c000.*")
     yield feed

@@ -113,9 +113,12 @@ SERIES_INCREMENTS = Table(
     "stage.series_increments", schema_of("item_type", "supplier", "period_date", "retail_sales", "batch_id"), _BY_BATCH
 )
 SERIES_LAGS = Table(
-    "mart.series_lags", schema_of("item_type", "supplier", "months_seen", "next_period", *SALES_LAGS, "sales_rolling_mean_3")
+    "mart.series_lags",
+    schema_of("item_type", "supplier", "months_seen", "next_period", *SALES_LAGS, "sales_rolling_mean_3"),
+)
+INTAKE = Table(
+    "report.intake", schema_of("received_day", "raw_rows", "invalid_period_rows", "late_rows", "oldest_period")
 )
-INTAKE = Table("report.intake", schema_of("received_day", "raw_rows", "invalid_period_rows", "late_rows", "oldest_period"))
 ALERTED_LINE = ("row_id", "period_date", "supplier", "item_code", "item_type", *AMOUNTS)
 ALERTS = Table("report.alerts", schema_of(*ALERTED_LINE, "is_outlier", "is_negative", "batch_id"), _BY_BATCH)
 ALERT_FENCE = "model.alert_fence"

@@ -139,4 +139,5 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
         np.testing.assert_array_equal(actual[name].to_numpy(), expected[name].to_numpy(), err_msg=name)
     for name in inexact:
         assert actual[name].null_count == expected[name].null_count, name
-        np.testing.assert_allclose(actual[name].to_numpy(), expected[name].to_numpy(), rtol=1e-9, atol=1e-9, err_msg=name)
+        found, wanted = actual[name].to_numpy(), expected[name].to_numpy()
+        np.testing.assert_allclose(found, wanted, rtol=1e-9, atol=1e-9, err_msg=name)

@@ -92,5 +92,6 @@ def test_overview_counts_duplicates_and_rows_negative_in_any_amount(spark):
 def test_reports_of_an_empty_table(spark):
     nothing = facts(spark, [])
     assert rows(profiling.overview(nothing)) == [(0, 9, 0, 0, 0)]
-    for report in (profiling.outliers, profiling.sales_histogram, profiling.amount_box_plots, profiling.report_sales_tables):
+    reports = (profiling.outliers, profiling.sales_histogram, profiling.amount_box_plots, profiling.report_sales_tables)
+    for report in reports:
         assert rows(report(nothing)) == []

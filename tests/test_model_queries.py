@@ -14,6 +14,7 @@ from tests.support import answers, month, run_sql
 QUERIES = (
     forecasting.forest_predictions,
     forecasting.generalization_gap,
+    forecasting.actual_vs_predicted,
     forecasting.residual_histogram,
     forecasting.forecast_next_month,
     forecasting.forecast_by_type,
@@ -72,7 +73,8 @@ def test_reported_metrics_are_those_of_the_predictions(result, errors):
     published = result(forecasting.train_forecast_model).squeeze()
     for split, expected in errors.items():
         assert long_form.loc[split].to_dict() == pytest.approx(expected | {"r2_gap": gap, "overfit": False})
-        assert [published[f"{split}_{name}"] for name in ("rows", "mae", "rmse", "r2")] == pytest.approx([*expected.values()])
+        wide_form = [published[f"{split}_{name}"] for name in ("rows", "mae", "rmse", "r2")]
+        assert wide_form == pytest.approx([*expected.values()])
     assert (published.mae, published.r2_gap) == pytest.approx((errors["test"]["mae"], gap))
     assert published.forecast_rows == len(result(forecasting.forecast_next_month))
 
@@ -84,7 +86,10 @@ def test_residual_histogram_bins_the_test_errors(result):
     assert binned.row_count.tolist() == counts.tolist()
     assert [*binned.bin_low, binned.bin_high.iloc[-1]] == pytest.approx(edges)
     both = test[["retail_sales", "prediction"]].to_numpy()
-    assert set(zip(binned.axis_min, binned.axis_max)) == {(both.min(), both.max())}
+    plotted = result(forecasting.actual_vs_predicted)
+    for chart in (binned, plotted):
+        assert set(zip(chart.axis_min, chart.axis_max)) == {(both.min(), both.max())}
+    assert by(plotted, SERIES_ROW).residual.equals(by(test, SERIES_ROW).residual)
 
 
 def test_every_long_enough_series_is_forecast_and_totalled_by_type(result, stated):
@@ -101,7 +106,8 @@ def test_every_long_enough_series_is_forecast_and_totalled_by_type(result, state
 
 def test_forecast_comes_close_to_the_later_delivery(result, stated):
     compared = by(result(forecasting.forecast_vs_actuals), SERIES)
-    assert compared.forecast_retail_sales.equals(by(result(forecasting.forecast_next_month), SERIES).forecast_retail_sales)
+    published = by(result(forecasting.forecast_next_month), SERIES)
+    assert compared.forecast_retail_sales.equals(published.forecast_retail_sales)
 
     delivered = stated(CLEAN_DELIVERY).loc[lambda rows: rows.period_date == month(sample_inbox.MONTHS + 1)]
     groups = delivered.supplier.where(delivered.supplier.isin(compared.index.levels[1]), "OTHER")
@@ -135,10 +141,12 @@ def test_learning_curve_ends_at_the_full_forest(result, errors):
 
 
 def test_backtest_fits_on_earlier_months_only(result, stated):
-    features, backtest = stated(series_sql.TOP_SUPPLIER_FEATURES), result(forecasting.rolling_backtest).sort_values("period_date")
+    features = stated(series_sql.TOP_SUPPLIER_FEATURES)
+    backtest = result(forecasting.rolling_backtest).sort_values("period_date")
     assert backtest.period_date.tolist() == sorted(set(features.period_date))[-4:]
     for row in backtest.itertuples():
-        earlier, own = features[features.period_date < row.period_date], features[features.period_date == row.period_date]
+        earlier = features[features.period_date < row.period_date]
+        own = features[features.period_date == row.period_date]
         assert (row.train_rows, row.test_rows) == (len(earlier), len(own))
         assert row.baseline_mae == pytest.approx((own.retail_sales - own.sales_rolling_mean_3).abs().mean())
         assert row.mae < row.mean_mae == pytest.approx((own.retail_sales - earlier.retail_sales.mean()).abs().mean())
@@ -165,7 +173,8 @@ def test_ranking_merges_the_six_single_methods(result, stated):
         "random_forest": result(ranking.forest_importance),
         "spearman": stated(ranking_sql.SPEARMAN_SCORES),
     }
-    best = pd.DataFrame({name: scores.iloc[:, -1].abs().groupby(scores.feature).max() for name, scores in methods.items()})
+    sizes = {name: scores.set_index("feature").iloc[:, -1].abs() for name, scores in methods.items()}
+    best = pd.DataFrame({name: by_slot.groupby("feature").max() for name, by_slot in sizes.items()})
     expected = (best / best.max()).fillna(0).assign(total_score=lambda scores: scores.mean(axis=1))
     ranked = by(result(ranking.feature_ranking), ["feature"])
     pd.testing.assert_frame_equal(ranked[expected.columns], expected)

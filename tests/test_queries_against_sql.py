@@ -120,7 +120,8 @@ def test_query_matches_sql(answer, folder, query):
 def test_streamed_clean_sales_match_sql_with_any_repeats_description(spark, folder):
     streamed = streams.stream_clean_sales(spark, str(folder)).toArrow()
     described = ["item_description", "product_hk"]
-    assert_same_table(streamed.drop_columns(described), run_sql(folder, cleaning_sql.CLEAN_SALES).drop_columns(described))
+    expected = run_sql(folder, cleaning_sql.CLEAN_SALES)
+    assert_same_table(streamed.drop_columns(described), expected.drop_columns(described))
 
     typed = run_sql(folder, cleaning_sql.TYPED_SALES).drop_columns("row_id")
     assert streamed.join(typed, typed.column_names, join_type="left anti").num_rows == 0

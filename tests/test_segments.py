@@ -1,4 +1,5 @@
 import numpy as np
+import pandas as pd
 import pytest
 
 from cratewise.errors import NotEnoughDataError
@@ -13,9 +14,9 @@ from tests.support import answers, facts, keyed, rows, run_sql, sale
 FEW_STARTS = Settings(cluster_starts=3)
 
 FOUR_SUPPLIERS = [
-    sale(month, 100 * size * month, name, ("BEER", "WINE")[size % 2], f"{size}{month}", 10 * size * month, 20 * size * month)
+    sale(month, 100 * lots, name, ("BEER", "WINE")[size % 2], f"{size}{month}", 10 * lots, 20 * lots)
     for size, name in enumerate("ABCD", 1)
-    for month in range(1, 5)
+    for month, lots in enumerate((size, 2 * size, 3 * size, 4 * size), 1)
 ]
 
 
@@ -31,7 +32,8 @@ def test_features_of_four_suppliers(spark):
 
 
 def test_shares_are_signed_and_their_names_never_collide(spark):
-    sales = [sale(1, 30, "A", "A-B"), sale(1, -40, "A", "A B"), sale(1, 5, "B", "a b 2"), sale(1, -5, "B", "&"), sale(1, 1, "C")]
+    sold = [(30, "A", "A-B"), (-40, "A", "A B"), (5, "B", "a b 2"), (-5, "B", "&"), (1, "C", "WINE")]
+    sales = [sale(1, *line) for line in sold]
     table = facts(spark, sales)
     types = suppliers.top_item_types(table, 4)
     assert types == [("A B", "share_a_b"), ("A-B", "share_a_b_3"), ("&", "share_unknown"), ("a b 2", "share_a_b_2")]
@@ -41,7 +43,8 @@ def test_shares_are_signed_and_their_names_never_collide(spark):
 
 def test_clusters_are_named_against_the_median_cluster(spark):
     clusters = [(0, 900.0, 9.0, 0.9), (1, 800.0, 1.0, 0.8), (2, 20.0, 2.0, 0.1), (3, 10.0, 8.0, 0.2)]
-    members = literal_table(spark, clusters, "cluster_id int, retail_sales double, products_count double, warehouse_share double")
+    schema = "cluster_id int, retail_sales double, products_count double, warehouse_share double"
+    members = literal_table(spark, clusters, schema)
     others = {"warehouse_sales", "retail_transfers", "source_rows", *suppliers.PROFILE_MEANS} - set(members.columns)
     profiles = suppliers.segment_profiles(members.selectExpr("*", *(f"0 AS {name}" for name in others)))
     assert rows(profiles, "segment_label", "business_recommendation") == [
@@ -68,9 +71,12 @@ def test_planted_groups_are_recovered_numbered_by_sales_and_survive_saving(spark
     assert keyed(fitted.place(facts(spark, sales)), "supplier", "cluster_id") == planted
 
 
-@pytest.mark.parametrize(("sizes", "clusters"), [([5], [0]), ([5, 5, 5], [0, 0, 0]), ([1, 1, 1, 1, 90], [1, 1, 1, 1, 0])])
+@pytest.mark.parametrize(
+    ("sizes", "clusters"), [([5], [0]), ([5, 5, 5], [0, 0, 0]), ([1, 1, 1, 1, 90], [1, 1, 1, 1, 0])]
+)
 def test_there_are_no_more_clusters_than_different_suppliers(spark, sizes, clusters):
-    _, members = Segmentation.fit(facts(spark, [sale(1, size, str(name)) for name, size in enumerate(sizes)]), FEW_STARTS)
+    sales = [sale(1, size, str(name)) for name, size in enumerate(sizes)]
+    _, members = Segmentation.fit(facts(spark, sales), FEW_STARTS)
     assert [cluster for _, cluster in rows(members, "supplier", "cluster_id")] == clusters
     assert keyed(suppliers.segment_profiles(members), "cluster_id", "segment_name")[0] == "large_multi_category"
 
@@ -98,7 +104,8 @@ def lloyd(points, clusters, limit=300):
 @pytest.mark.parametrize("limit", [1, 2, 300])
 def test_refinement_handles_ties_an_emptied_cluster_and_its_limit(spark, limit):
     points, start = np.array([[0.0], [10.0], [5.0], [5.0], [11.0], [30.0], [12.0]]), np.array([0, 0, 1, 1, 2, 2, 2])
-    table = literal_table(spark, zip(range(7), points.tolist(), start.tolist()), "id int, point array<double>, cluster_id int")
+    schema = "id int, point array<double>, cluster_id int"
+    table = literal_table(spark, zip(range(7), points.tolist(), start.tolist()), schema)
     clusters, distances, iterations = lloyd(points, start, limit)
     refined = rows(kmeans.refine(table, 1, limit), "id", "cluster_id", "squared_distance", "iterations")
     assert refined == [(row, clusters[row], pytest.approx(distances[row]), iterations) for row in range(7)]
@@ -111,7 +118,9 @@ def result(spark, inbox):
         segments.segment_suppliers,
         segments.segment_profiles,
         segments.segment_leaders,
+        segments.segment_map,
         segments.segment_migration,
+        segments.supplier_features,
     )
     with answers(spark, inbox.root, queries) as lookup:
         yield lambda query: lookup(query).to_pandas()
@@ -149,6 +158,15 @@ def test_profiles_and_leaders_describe_the_same_members(result, members):
     assert profiles.retail_sales.tolist() == pytest.approx(members.groupby("cluster_id").retail_sales.sum().tolist())
     leaders = result(segments.segment_leaders).set_index("place").sort_index()
     assert leaders.to_numpy().tolist() == members[leaders.columns].head(10).to_numpy().tolist()
+    markers = result(segments.segment_map).rename(columns={"marker_size": "products_count"})
+    assert sorted(markers.to_numpy().tolist()) == sorted(members[markers.columns].to_numpy().tolist())
+
+
+def test_wide_features_are_the_base_features_beside_the_shares(result, inbox):
+    base = run_sql(inbox.root, segments_sql.SUPPLIER_BASE_FEATURES).to_pandas().set_index("supplier")
+    shares = run_sql(inbox.root, segments_sql.ITEM_TYPE_SHARES).to_pandas()
+    expected = base.join(shares.pivot(index="supplier", columns="feature", values="share"))
+    pd.testing.assert_frame_equal(result(segments.supplier_features).set_index("supplier"), expected, check_like=True)
 
 
 def test_migration_tells_who_came_went_and_moved(result, members):
