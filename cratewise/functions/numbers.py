@@ -22,8 +22,9 @@ def parse_number(text: Column) -> Column:
     A bare cast would also accept ``NaN``, ``Infinity``, ``3d`` and hexadecimal, and would pay for an exception on
     all other junk. Nearly every value is plain, so the full grammar is only tried on the rest.
     """
-    spelled = F.when(text.rlike(_PLAIN_NUMBER), text).when(text.rlike(_ANY_NUMBER), F.btrim(text, F.lit(WHITESPACE)))
-    return F.nullif(F.nullif(spelled.cast("double"), F.lit(math.inf)), F.lit(-math.inf))
+    unpadded = F.btrim(text, F.lit(WHITESPACE)).cast("double")
+    finite = F.nanvl(unpadded % math.inf, F.lit(None))  # the remainder is the number itself, or NaN if that overflowed
+    return F.when(text.rlike(_PLAIN_NUMBER), text.cast("double")).when(text.rlike(_ANY_NUMBER), finite)
 
 
 def decimal_text(number: Column) -> Column:
@@ -34,12 +35,12 @@ def decimal_text(number: Column) -> Column:
     """
     size = F.abs(number)
     plain = F.regexp_replace(number.cast("decimal(38,20)").cast("string"), r"(?<!\.)0++$", "")
-    *shorter, longest = (F.format_string(f"%.{places}e", number) for places in (14, 15, 16))
-    scientific = F.coalesce(*(F.when(text.cast("double") == number, text) for text in shorter), longest)
+    by_length = F.transform(F.lit([f"%.{places}e" for places in range(17)]), lambda layout: F.printf(layout, number))
+    scientific = F.get(F.filter(by_length, lambda text: text.cast("double") == number), 0)
     return (
         F.when((size == 0) | ((size >= 1e-3) & (size < 1e7)), number.cast("string"))
         .when((size >= 1e-4) & (size < 1e16), plain)
-        .otherwise(F.regexp_replace(scientific, r"\.?0*+e", "e"))
+        .otherwise(scientific)
     )
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import threading
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -33,6 +34,11 @@ MIN_BINS = 32
 # Spark seeds a partition's bootstrap with the seed plus the partition number, so groves need seeds far apart.
 _GROVE_SEED_STEP = 1000
 
+# Spark does not account for the memory of split statistics. Groves share one budget for them, and when several
+# forests are fitted side by side, only so many groves are under way at a time.
+SPLIT_STATISTICS_MB = 256
+_fitting = threading.BoundedSemaphore(MIN_PARALLEL_TASKS)
+
 
 def _layout(rows: int, trees: int) -> tuple[int, list[int]]:
     """The number of partitions, and of trees in each grove. Neither depends on the cluster, so nor does the model."""
@@ -70,15 +76,18 @@ class Forest:
         examples = materialize(ordered.select(array_to_vector("slots").alias("features"), F.col(TARGET).alias("label")))
 
         def fit_grove(number: int, trees: int) -> RandomForestRegressionModel:
-            return RandomForestRegressor(
+            regressor = RandomForestRegressor(
                 numTrees=trees,
                 maxDepth=settings.max_depth,
                 minInstancesPerNode=settings.min_leaf_rows,
                 maxBins=min(settings.max_bins, max(MIN_BINS, math.isqrt(rows))),
                 featureSubsetStrategy="all",
                 seed=settings.random_state + number * _GROVE_SEED_STEP,
+                maxMemoryInMB=SPLIT_STATISTICS_MB // len(grove_sizes),
                 predictionCol=f"_grove_{number}",
-            ).fit(examples)
+            )
+            with _fitting:
+                return regressor.fit(examples)
 
         return cls(encoding, concurrently(spark, (partial(fit_grove, *grove) for grove in enumerate(grove_sizes))))
 

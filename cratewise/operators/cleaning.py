@@ -8,7 +8,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cratewise.columns import AMOUNTS, CLEAN, LABELS, PERIOD_FIELDS, SALE_IDENTITY, SOURCE_FIELDS
+from cratewise.columns import AMOUNTS, CLEAN, HASH_KEYS, LABELS, PERIOD_FIELDS, SALE_IDENTITY, SOURCE_FIELDS
 from cratewise.errors import MissingColumnsError
 from cratewise.functions.hashing import hash_key
 from cratewise.functions.numbers import decimal_text, parse_number
@@ -24,6 +24,14 @@ UNKNOWN_LABELS = {
     "item_type": "UNKNOWN_TYPE",
 }
 
+# Each Data Vault key, with the prefix and the columns that are hashed into it.
+BUSINESS_KEYS = {
+    "period_hk": ("PERIOD", PERIOD_FIELDS),
+    "supplier_hk": ("SUPPLIER", ("supplier",)),
+    "product_hk": ("PRODUCT", ("item_code", "item_description")),
+    "sales_link_hk": ("SALE", (*PERIOD_FIELDS, "supplier", "item_code", "item_type")),
+}
+
 
 def require_columns(frame: DataFrame, required: Iterable[str] = SOURCE_FIELDS) -> DataFrame:
     """Pass the frame on, or fail naming every required column that it lacks."""
@@ -50,13 +58,8 @@ def _field_parsers() -> dict[str, Column]:
 
 @cache
 def _business_keys() -> dict[str, Column]:
-    return {
-        "period_hk": hash_key(F.lit("PERIOD"), *PERIOD_FIELDS),
-        "supplier_hk": hash_key(F.lit("SUPPLIER"), "supplier"),
-        "product_hk": hash_key(F.lit("PRODUCT"), "item_code", "item_description"),
-        "sales_link_hk": hash_key(F.lit("SALE"), *PERIOD_FIELDS, "supplier", "item_code", "item_type"),
-        "metrics_hashdiff": hash_key(*(decimal_text(F.col(name)) for name in AMOUNTS)),
-    }
+    keys = {name: hash_key(F.lit(prefix), *columns) for name, (prefix, columns) in BUSINESS_KEYS.items()}
+    return keys | {"metrics_hashdiff": hash_key(*(decimal_text(F.col(name)) for name in AMOUNTS))}
 
 
 def with_period(raw: DataFrame) -> DataFrame:
@@ -69,7 +72,7 @@ def dated_lines(raw: DataFrame) -> DataFrame:
     """The raw lines that have a valid period, with their ``period_date``.
 
     The others are dropped by exploding a null. A ``where`` would be pushed below the projection with the
-    parser inlined at every mention, and would parse each year and month five more times.
+    parser inlined at every mention, and would parse each year and month several times over.
     """
     period = F.col("period_date")
     return with_period(raw).withColumn("period_date", F.explode(F.when(period.isNotNull(), F.array(period))))
@@ -96,9 +99,9 @@ def drop_repeats(typed: DataFrame, order_by: Sequence[str] = ()) -> DataFrame:
     return typed.groupBy(*SALE_IDENTITY).agg(description.alias("item_description")).withColumns(period_numbers())
 
 
-def with_business_keys(sales: DataFrame) -> DataFrame:
-    """Add the four Data Vault keys and the hash that changes whenever an amount does."""
-    return sales.withColumns(_business_keys())
+def with_business_keys(sales: DataFrame, keys: Sequence[str] = HASH_KEYS) -> DataFrame:
+    """Add the four Data Vault keys and the hash that changes whenever an amount does, or only some of them."""
+    return sales.withColumns({name: _business_keys()[name] for name in keys})
 
 
 def with_audit(frame: DataFrame, audit: Audit) -> DataFrame:

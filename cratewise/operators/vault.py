@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cratewise.columns import AMOUNTS, AUDIT, TOTALS
 from cratewise.functions.numbers import total
+from cratewise.operators.cleaning import BUSINESS_KEYS, with_business_keys
 from cratewise.runtime import union_all
 
 # What identifies a row of each table. The first column is the table's hash key.
@@ -28,8 +29,17 @@ ENTITIES = {
 
 
 def vault_rows(clean: DataFrame, table_name: str) -> DataFrame:
-    """The rows that one load of clean sales gives a vault table."""
-    return clean.select(*ENTITIES[table_name], *AUDIT).distinct()
+    """The rows that one load of clean sales gives a vault table.
+
+    There are far fewer months, suppliers and products than sales, so their keys are hashed once per member
+    instead of being hashed, or read and shuffled, once per sale.
+    """
+    key, *attributes = ENTITIES[table_name]
+    if key != "sales_link_hk":
+        _, hashed = BUSINESS_KEYS[key]
+        members = clean.select(*sorted({*hashed, *attributes}), *AUDIT).distinct()
+        clean = with_business_keys(members, [key])
+    return clean.select(key, *attributes, *AUDIT).distinct()
 
 
 def unseen_rows(candidates: DataFrame, stored: DataFrame) -> DataFrame:

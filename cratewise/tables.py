@@ -15,6 +15,7 @@ from cratewise.columns import (
     LABELS,
     PERIOD,
     PERIOD_FIELDS,
+    SALE_IDENTITY,
     SERIES,
     SOURCE_FIELDS,
     TOTALS,
@@ -57,8 +58,11 @@ STAGE_DELIVERY = Table("stage.delivery_clean", schema_of(*CLEAN))
 CLEANING_SUMMARY = Table("report.cleaning_summary")
 MEASURE_BOX_STATS = Table("report.measure_box_stats")
 
+# Large tables are partitioned by month, so that a later delivery rewrites only its own months.
+_BY_MONTH = ("period_date",)
+
 WAREHOUSE_LAYERS = ("raw", "dv", "mart", "ml")
-SALES = Table("raw.sales_raw", schema_of(*CLEAN), partition_by=("period_date",))
+SALES = Table("raw.sales_raw", schema_of(*CLEAN), _BY_MONTH)
 SOURCE_COLUMNS = Table(
     "raw.source_columns", "name string, field_name string, data_type string, description string, position int"
 )
@@ -70,7 +74,7 @@ _MONTH_MEASURES = (*_SUMS, "suppliers_count", "products_count")
 MONTHLY_MART = Table("mart.dm_monthly_sales", schema_of(*PERIOD, *_MONTH_MEASURES))
 ITEM_TYPE_MART = Table("mart.dm_item_type_sales", schema_of(*PERIOD, "item_type", *_SUMS))
 SUPPLIER_MART = Table("mart.dm_supplier_sales", schema_of("supplier", *_SUMS, "products_count"))
-SUPPLIER_TYPE_MART = Table("mart.dm_ml_sales", schema_of(*PERIOD, "supplier", "item_type", *_SUMS))
+SUPPLIER_TYPE_MART = Table("mart.dm_ml_sales", schema_of(*PERIOD, "supplier", "item_type", *_SUMS), _BY_MONTH)
 MARTS = (MONTHLY_MART, ITEM_TYPE_MART, SUPPLIER_MART, SUPPLIER_TYPE_MART)
 MONTHLY_SKETCHES = Table("mart.monthly_sketches", "period_date date, suppliers binary, products binary")
 
@@ -119,8 +123,7 @@ SERIES_LAGS = Table(
 INTAKE = Table(
     "report.intake", schema_of("received_day", "raw_rows", "invalid_period_rows", "late_rows", "oldest_period")
 )
-ALERTED_LINE = ("row_id", "period_date", "supplier", "item_code", "item_type", *AMOUNTS)
-ALERTS = Table("report.alerts", schema_of(*ALERTED_LINE, "is_outlier", "is_negative", "batch_id"), _BY_BATCH)
+ALERTS = Table("report.alerts", schema_of("row_id", *SALE_IDENTITY, "is_outlier", "is_negative", "batch_id"), _BY_BATCH)
 ALERT_FENCE = "model.alert_fence"
 
 ML = (MODEL_METRICS, FORECAST, SEGMENT_MEMBERS, SEGMENT_PROFILES)
