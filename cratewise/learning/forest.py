@@ -36,7 +36,7 @@ _GROVE_SEED_STEP = 1000
 
 # Spark does not account for the memory of split statistics. Groves share one budget for them, and when several
 # forests are fitted side by side, only so many groves are under way at a time.
-SPLIT_STATISTICS_MB = 256
+SPLIT_STATISTICS_MB = 384
 _fitting = threading.BoundedSemaphore(MIN_PARALLEL_TASKS)
 
 

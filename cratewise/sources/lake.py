@@ -53,7 +53,7 @@ class Lake:
             files.make_folder(self.spark, self.path(layer))
 
     def is_complete(self, name: str) -> bool:
-        """Whether an output was written to its end. Spark writes a folder's marker last and drops it first."""
+        """Whether an output was written to its end. Spark gives a folder its marker after all data files."""
         return files.exists(self.spark, f"{self.path(name)}/_SUCCESS") or self.read_document(name) is not None
 
     def require(self, name: str) -> None:
@@ -74,6 +74,8 @@ class Lake:
     def write(self, table: Table, rows: DataFrame) -> None:
         """Replace a table."""
         self._writer(table, rows, "overwrite").option("partitionOverwriteMode", "static").save()
+        if self._is_mid_merge(table):
+            self.write_document(_merge_state(table), {"rewriting": False})
 
     def write_all(self, outputs: Mapping[Table, Callable[[], DataFrame]]) -> None:
         """Build and replace independent tables side by side."""
@@ -101,14 +103,16 @@ class Lake:
         """Swap the stored rows of ``changed_keys`` for ``rows``, which inserts, updates and deletes by key.
 
         Parquet files cannot be changed in place, so this rewrites the table and suits summaries, not facts. The
-        result goes to a standby copy first. One of the two is complete at every moment, so a merge that was
-        stopped at any point can simply be run again.
+        result goes to a standby copy first. If the rewrite is interrupted, the next merge finishes it from there,
+        so a merge that was stopped at any point can simply be run again.
         """
         standby = replace(table, name=f"standby.{table.name}")
-        if not self.is_complete(table.name):
+        if self._is_mid_merge(table):
             self.write(table, self.read(standby))
         untouched = self.read(table).join(changed_keys, changed_keys.columns, "left_anti")
-        self.write(table, self.store(standby, rows.unionByName(untouched).hint("rebalance")))
+        merged = self.store(standby, rows.unionByName(untouched).hint("rebalance"))
+        self.write_document(_merge_state(table), {"rewriting": True})
+        self.write(table, merged)
 
     def export(self, name: str, rows: DataFrame) -> None:
         """Replace a CSV export."""
@@ -139,7 +143,10 @@ class Lake:
         return union_all([zeros, *ones]).groupBy("table_name").agg(F.sum("rows").alias("row_count"))
 
     def register(self, tables: Iterable[Table], prefix: str = "") -> None:
-        """Make stored tables available to SQL, each layer as a catalog database. No data is copied."""
+        """Make stored tables available to SQL, each layer as a catalog database. No data is copied.
+
+        Lakes that share a catalog need a ``prefix`` each. Call this again after tables were rewritten.
+        """
         for table in tables:
             name = prefix + table.name
             self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:layer)", {"layer": name.split(".")[0]})
@@ -149,9 +156,16 @@ class Lake:
                 self.spark.sql("REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS", {"name": name})
             self.spark.catalog.refreshTable(name)
 
+    def _is_mid_merge(self, table: Table) -> bool:
+        return self.read_document(_merge_state(table)) == {"rewriting": True}
+
     def _writer(self, table: Table, rows: DataFrame, mode: str) -> DataFrameWriter:
         if table.partition_by:
             # Without this every task writes a sliver of every partition. Spark splits the large ones again.
             rows = rows.hint("rebalance", *table.partition_by)
         writer = rows.write.format("parquet").mode(mode).option("path", self.path(table.name))
         return writer.partitionBy(*table.partition_by)
+
+
+def _merge_state(table: Table) -> str:
+    return f"journal.merge.{table.name}"

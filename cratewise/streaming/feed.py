@@ -29,6 +29,9 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# By default Spark skips a file that is dated a week before the newest one, as a late copy may well be.
+_ANY_AGE = "36500d"
+
 # Room for a task to hold more lines than the average without spilling a few into an extra batch.
 _UNEVEN_TASKS = 1.2
 
@@ -55,7 +58,8 @@ class Feed:
 
     def lines(self) -> DataFrame:
         """The stream of raw lines."""
-        reader = self.spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", self.files_per_batch)
+        reader = self.spark.readStream.schema(FEED_SCHEMA)
+        reader.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge=_ANY_AGE)
         return reader.parquet(self.folder, recursiveFileLookup=True, pathGlobFilter=self.file_pattern)
 
     def start(
