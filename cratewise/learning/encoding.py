@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cratewise.errors import ConfigurationError
-from cratewise.learning.imputation import category_counts, fill_missing, learn_fill_values
-from cratewise.learning.screening import numeric_columns
+from cratewise.learning.imputation import fill_missing, learn_fill_values
+from cratewise.learning.screening import categorical_columns
+from cratewise.operators.distributions import category_counts
 from cratewise.runtime import concurrently
 from cratewise.settings import DEFAULTS, Settings
 
@@ -27,7 +28,7 @@ def _learn_categories(train: DataFrame, columns: Sequence[str], limit: int) -> d
     if not columns:
         return {}
     allowed = limit * len(columns)
-    found = category_counts(train, columns).orderBy("feature", "category").limit(allowed + 1).collect()
+    found = category_counts(train, columns).dropna().orderBy("feature", "category").limit(allowed + 1).collect()
     if len(found) > allowed:
         raise ConfigurationError(f"{', '.join(columns)} have too many categories to encode; screen the columns first")
     return {name: [row.category for row in found if row.feature == name] for name in columns}
@@ -46,8 +47,7 @@ class Encoding:
         cls, train: DataFrame, inputs: Sequence[str], settings: Settings = DEFAULTS, fill: Sequence[str] | None = None
     ) -> Encoding:
         """Learn the encoding of the input columns, with fill values for all of them or only for those in ``fill``."""
-        numeric = numeric_columns(train, inputs)
-        categorical = [name for name in inputs if name not in numeric]
+        categorical = categorical_columns(train, inputs)
         steps = [
             lambda: learn_fill_values(train, inputs if fill is None else fill),
             lambda: _learn_categories(train, categorical, settings.max_category_cardinality),

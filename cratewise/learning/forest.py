@@ -21,8 +21,10 @@ from cratewise.settings import DEFAULTS, Settings
 
 MODEL_TYPE = "RandomForestRegressor"
 
-# Every partition keeps and shuffles split statistics for all open nodes, so small partitions cost more than they save.
-ROWS_PER_PARTITION = 200_000
+# Every partition keeps and shuffles split statistics for all open nodes, so many small partitions cost more than
+# they save. Their size therefore grows with the square root of the table, from the first bound up to the second.
+SMALL_PARTITION_ROWS = 40_000
+LARGE_PARTITION_ROWS = 2_000_000
 
 # A fit runs at least this many tasks at a time. A table with fewer partitions gets there by dividing the trees.
 MIN_PARALLEL_TASKS = 8
@@ -42,11 +44,9 @@ _fitting = threading.BoundedSemaphore(MIN_PARALLEL_TASKS)
 
 def _layout(rows: int, trees: int) -> tuple[int, list[int]]:
     """The number of partitions, and of trees in each grove. Neither depends on the cluster, so nor does the model."""
-    partitions = math.ceil(rows / ROWS_PER_PARTITION)
-    if partitions >= MIN_PARALLEL_TASKS:
-        return partitions, [trees]
-    partitions = 2 ** math.ceil(math.log2(partitions))
-    groves = min(trees, MIN_PARALLEL_TASKS // partitions)
+    wanted = max(1, math.sqrt(rows / SMALL_PARTITION_ROWS), rows / LARGE_PARTITION_ROWS)
+    partitions = 2 ** math.ceil(math.log2(wanted))
+    groves = min(trees, max(1, MIN_PARALLEL_TASKS // partitions))
     return partitions, [len(range(grove, trees, groves)) for grove in range(groves)]
 
 

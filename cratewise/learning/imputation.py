@@ -7,19 +7,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cratewise.learning.screening import numeric_columns
+from cratewise.learning.screening import categorical_columns, numeric_columns
 from cratewise.learning.splitting import train_rows
-from cratewise.operators.distributions import quantiles, value_counts
+from cratewise.operators.distributions import category_counts, quantiles, value_counts
 from cratewise.runtime import concurrently
 
 
-def category_counts(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per ``feature`` and non-null ``category``, with its ``row_count``."""
-    as_text = frame.select(*(F.col(name).cast("string") for name in columns))
-    categories = as_text.unpivot([], list(columns), "feature", "category").dropna()
-    return categories.groupBy("feature", "category").agg(F.count("*").alias("row_count"))
-
-
 def medians(frame: DataFrame, columns: Sequence[str]) -> dict[str, float]:
     """The exact median of each numeric column that has a value."""
     if not columns:
@@ -32,13 +25,12 @@ def modes(frame: DataFrame, columns: Sequence[str]) -> dict[str, str]:
     if not columns:
         return {}
     most_frequent = F.min_by("category", F.struct(F.negative("row_count"), "category"))
-    return dict(category_counts(frame, columns).groupBy("feature").agg(most_frequent).collect())
+    return dict(category_counts(frame, columns).dropna().groupBy("feature").agg(most_frequent).collect())
 
 
 def learn_fill_values(train: DataFrame, columns: Sequence[str]) -> dict[str, float | str]:
     """Medians for numbers and modes for categories. A column without any value gets no entry."""
-    numeric = numeric_columns(train, columns)
-    categorical = [name for name in columns if name not in numeric]
+    numeric, categorical = numeric_columns(train, columns), categorical_columns(train, columns)
     steps = [lambda: medians(train, numeric), lambda: modes(train, categorical)]
     numbers, labels = concurrently(train.sparkSession, steps)
     return numbers | labels

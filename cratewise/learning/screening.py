@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
 from cratewise.functions.statistics import varies
+from cratewise.operators.distributions import category_counts, melt
 from cratewise.runtime import literal_table, union_all
 from cratewise.settings import DEFAULTS, Settings
 
@@ -29,10 +30,16 @@ TECHNICAL_MARKS = ("_hk", "hash", "record_source", "load_dttm")
 
 
 def numeric_columns(frame: DataFrame, columns: Sequence[str]) -> list[str]:
-    """Those of the columns that a model takes as numbers. All others are categories."""
+    """Those of the columns that a model takes as numbers."""
     return [name for name in columns if isinstance(frame.schema[name].dataType, (NumericType, BooleanType))]
 
 
+def categorical_columns(frame: DataFrame, columns: Sequence[str]) -> list[str]:
+    """Those of the columns that a model takes as categories."""
+    numeric = numeric_columns(frame, columns)
+    return [name for name in columns if name not in numeric]
+
+
 def _reason_by_name(name: str) -> str | None:
     rules = {
         "date": name == "period_date",
@@ -43,43 +50,45 @@ def _reason_by_name(name: str) -> str | None:
     return next((reason for reason, applies in rules.items() if applies), None)
 
 
-def _reasons_by_content(frame: DataFrame, columns: Sequence[str], settings: Settings) -> DataFrame:
-    """Profile all columns in one pass. Categories are counted by value; for numbers, the extremes are enough."""
-    numeric, nothing = numeric_columns(frame, columns), F.lit(None)
-    cells = (
-        F.struct(F.lit(name), *((nothing, name) if name in numeric else (name, nothing))).cast(
-            "struct<feature:string,category:string,number:double>"
-        )
-        for name in columns
-    )
-    number = F.nanvl("number", nothing)
-    by_category = (
-        frame.select(F.inline(F.array(*cells)))
-        .groupBy("feature", "category")
-        .agg(
-            F.count("*").alias("rows"),
-            F.count_if(F.isnull("category") & number.isNull()).alias("nulls"),
-            varies(number).alias("number_varies"),
-        )
+def _number_profiles(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """For numbers it only matters whether there are two ``kinds`` of value, and the extremes tell that."""
+    number = F.nanvl("value", F.lit(None))
+    return (
+        melt(frame, columns)
+        .groupBy(F.col("metric").alias("feature"))
+        .agg(F.count("*").alias("rows"), F.count(number).alias("filled"), F.when(varies(number), 2).alias("kinds"))
     )
-    is_text = F.col("feature").isin([name for name, kind in frame.dtypes if kind == "string"])
-    reason = (
-        F.when(F.sum("nulls") / F.sum("rows") > settings.max_missing_share, "missing")
-        .when((F.count("category") <= 1) & (F.count_if("number_varies") == 0), "constant")
-        .when(is_text & (F.count("category") > settings.max_category_cardinality), "high_cardinality")
+
+
+def _category_profiles(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    filled = F.sum(F.when(F.isnotnull("category"), F.col("row_count")).otherwise(0))
+    return (
+        category_counts(frame, columns)
+        .groupBy("feature")
+        .agg(F.sum("row_count").alias("rows"), filled.alias("filled"), F.count("category").alias("kinds"))
     )
-    # Listing the columns gives each a verdict even if the table is empty.
-    listed = literal_table(frame.sparkSession, [(name,) for name in columns], "feature string")
-    by_feature = union_all([by_category, listed]).groupBy("feature")
-    return by_feature.agg(reason.alias("reason"), F.sum("nulls").alias("nulls"))
 
 
 def _verdicts(frame: DataFrame, settings: Settings) -> DataFrame:
-    by_name = {name: _reason_by_name(name) for name in frame.columns}
-    ruled_out = [(name, reason, None) for name, reason in by_name.items() if reason]
-    verdicts = literal_table(frame.sparkSession, ruled_out, "feature string, reason string, nulls bigint")
-    undecided = [name for name, reason in by_name.items() if not reason]
-    return verdicts.union(_reasons_by_content(frame, undecided, settings)) if undecided else verdicts
+    """Each column's ``reason`` and number of ``nulls``. Columns that their name rules out are not even read."""
+    by_name = [(name, _reason_by_name(name), kind == "string") for name, kind in frame.dtypes]
+    undecided = [name for name, reason, _ in by_name if reason is None]
+    numeric, categorical = numeric_columns(frame, undecided), categorical_columns(frame, undecided)
+
+    spark = frame.sparkSession
+    profiles = [literal_table(spark, [], "feature string, rows bigint, filled bigint, kinds bigint")]
+    profiles += [_number_profiles(frame, numeric)] if numeric else []
+    profiles += [_category_profiles(frame, categorical)] if categorical else []
+    columns = literal_table(spark, by_name, "feature string, by_name string, is_text boolean")
+
+    nulls, kinds = F.col("rows") - F.col("filled"), F.coalesce("kinds", F.lit(0))
+    by_content = (
+        F.when(nulls / F.col("rows") > settings.max_missing_share, "missing")
+        .when(kinds <= 1, "constant")
+        .when(F.col("is_text") & (kinds > settings.max_category_cardinality), "high_cardinality")
+    )
+    verdict = (F.coalesce("by_name", by_content).alias("reason"), nulls.alias("nulls"))
+    return columns.join(union_all(profiles), "feature", "left").select("feature", *verdict)
 
 
 def screen(frame: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -58,6 +58,13 @@ def value_counts(frame: DataFrame, metrics: Sequence[str]) -> DataFrame:
     return values.groupBy("metric", "value").agg(F.count("*").alias("row_count"))
 
 
+def category_counts(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per ``feature`` and distinct ``category``, null included, with its ``row_count``."""
+    as_text = frame.select(*(F.col(name).cast("string") for name in columns))
+    categories = as_text.unpivot([], list(columns), "feature", "category")
+    return categories.groupBy("feature", "category").agg(F.count("*").alias("row_count"))
+
+
 def quantiles(counts: DataFrame, shares: Sequence[float]) -> dict[str, list[Quantile]]:
     """Per metric of ``value_counts``, the quantile for each share p, at position p * (n - 1) of its n sorted values.
 

@@ -32,7 +32,7 @@ QUERIES = (
 
 
 @pytest.fixture(scope="module")
-def result(spark, inbox):
+def result(spark, inbox, few_groves):
     with answers(spark, inbox.root, QUERIES) as lookup:
         yield lambda query: lookup(query).to_pandas()
 
