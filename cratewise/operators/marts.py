@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cratewise.columns import PERIOD, TOTALS
 from cratewise.functions.numbers import total
+from cratewise.functions.periods import period_numbers
 from cratewise.operators.ordering import leaders
 from cratewise.runtime import union_all
 
@@ -32,14 +33,20 @@ def summarize_sales(clean: DataFrame, keys: Sequence[str], *extra: Column) -> Da
     return clean.groupBy(*keys).agg(*sums, F.count("*").alias("source_rows"), *extra)
 
 
+def summarize_by_month(clean: DataFrame, keys: Sequence[str], *extra: Column) -> DataFrame:
+    """The same per month and key. Year and month number are added afterwards, so they are not shuffled."""
+    sums = summarize_sales(clean, ("period_date", *keys), *extra)
+    return sums.withColumns(period_numbers()).select(*PERIOD, *sums.columns[1:])
+
+
 def monthly_sales(clean: DataFrame) -> DataFrame:
     """Sales, active suppliers and products per month."""
-    return summarize_sales(clean, PERIOD, F.count_distinct("supplier").alias("suppliers_count"), products_count())
+    return summarize_by_month(clean, (), F.count_distinct("supplier").alias("suppliers_count"), products_count())
 
 
 def item_type_sales(clean: DataFrame) -> DataFrame:
     """Sales per month and item type."""
-    return summarize_sales(clean, (*PERIOD, "item_type"))
+    return summarize_by_month(clean, ("item_type",))
 
 
 def supplier_sales(clean: DataFrame) -> DataFrame:
@@ -49,7 +56,7 @@ def supplier_sales(clean: DataFrame) -> DataFrame:
 
 def supplier_type_sales(clean: DataFrame) -> DataFrame:
     """Sales per month, supplier and item type."""
-    return summarize_sales(clean, (*PERIOD, "supplier", "item_type"))
+    return summarize_by_month(clean, ("supplier", "item_type"))
 
 
 def by_sales_descending() -> list[Column]:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cratewise.columns import PERIOD_FIELDS, SALE_IDENTITY
+from cratewise.columns import SALE_IDENTITY
 from cratewise.learning.dataset import Dataset
 from cratewise.operators.cleaning import clean_lines
 from cratewise.operators.marts import top_suppliers
@@ -15,9 +15,6 @@ from cratewise.settings import DEFAULTS, Audit
 from cratewise.sources.inbox import LINE_ORDER, Inbox
 from cratewise.sources.lake import Lake, Table
 
-# All that sums and counts need of a clean row. Without descriptions and keys it is a fraction of the size.
-FACT_COLUMNS = (*SALE_IDENTITY, *PERIOD_FIELDS)
-
 
 def stored(rows: DataFrame) -> DataFrame:
     """Line-level rows for several passes. As Parquet, unlike in a checkpoint, each pass reads only its columns."""
@@ -35,13 +32,13 @@ def clean_delivery(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def facts(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored facts of the clean sales."""
-    return stored(clean(spark, folder).select(*FACT_COLUMNS))
+    """The clean sales without descriptions and keys, stored. That is all that sums and counts need."""
+    return stored(clean(spark, folder).select(*SALE_IDENTITY))
 
 
 def facts_and_delivery(spark: SparkSession, folder: str) -> list[DataFrame]:
     """The stored facts of the clean sales and those of the later delivery."""
-    both = [lambda: facts(spark, folder), lambda: stored(clean_delivery(spark, folder).select(*FACT_COLUMNS))]
+    both = [lambda: facts(spark, folder), lambda: stored(clean_delivery(spark, folder).select(*SALE_IDENTITY))]
     return concurrently(spark, both)
 
 

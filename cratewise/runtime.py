@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import posixpath
 import sys
 import tempfile
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from typing import Any, TypeVar
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
@@ -45,12 +47,15 @@ def shared_folder(spark: SparkSession) -> str:
     A local session without the setting gets a temporary folder. On a cluster that would lose data with the
     machine, so there the setting is required.
     """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not folder and not context.master.startswith("local"):
+    context, configured = spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None)
+    current = context.getCheckpointDir()
+    if configured:
+        if not posixpath.dirname(current or "").endswith(posixpath.normpath(urlsplit(configured).path)):
+            context.setCheckpointDir(configured)
+    elif current is None:
+        if not context.master.startswith("local"):
             raise ConfigurationError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="cratewise-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="cratewise-"))
     return context.getCheckpointDir()
 
 

@@ -57,3 +57,7 @@ class Audit:
 
     record_source: str = "sales_feed"
     load_dttm: datetime = field(default_factory=_utc_now)
+
+    def __post_init__(self) -> None:
+        if self.load_dttm.utcoffset():
+            raise ConfigurationError(f"load_dttm must be in UTC, not {self.load_dttm}")

@@ -57,7 +57,7 @@ def read_json(spark: SparkSession, path: str) -> Any:
     stream = system.open(location)
     try:
         return json.loads(stream.readAllBytes())
-    except json.JSONDecodeError:
+    except (json.JSONDecodeError, UnicodeDecodeError):
         return None
     except Py4JJavaError as failure:
         if failure.java_exception.getClass().getSimpleName() == "ChecksumException":

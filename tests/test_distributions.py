@@ -86,12 +86,12 @@ def test_outliers_lie_strictly_above_the_upper_fence_only(spark):
 
 def test_overview_counts_duplicates_and_rows_negative_in_any_amount(spark):
     sales = facts(spark, [sale(1, 1)] * 3 + [sale(2, 1, warehouse=-1), sale(3, 90, transfers=-1)])
-    assert rows(profiling.overview(sales)) == [(5, 9, 2, 2, 1)]
+    assert rows(profiling.overview(sales)) == [(5, 7, 2, 2, 1)]
 
 
 def test_reports_of_an_empty_table(spark):
     nothing = facts(spark, [])
-    assert rows(profiling.overview(nothing)) == [(0, 9, 0, 0, 0)]
+    assert rows(profiling.overview(nothing)) == [(0, 7, 0, 0, 0)]
     reports = (profiling.outliers, profiling.sales_histogram, profiling.amount_box_plots, profiling.report_sales_tables)
     for report in reports:
         assert rows(report(nothing)) == []
