@@ -74,7 +74,7 @@ def train_and_publish(lake: Lake, settings: Settings = DEFAULTS) -> DataFrame:
 
     def publish_model() -> None:
         metrics = lake.store(tables.MODEL_METRICS, evaluation.model_metrics(scored))
-        metrics.write.json(lake.path(tables.METRICS_EXPORT), mode="overwrite")
+        lake.export_json(tables.METRICS_EXPORT, metrics)
         save_model(lake, forest, metrics)
 
     def publish_forecast() -> None:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cratewise.sources.files import WITH_SUCCESS_MARKER
+
 # RFC 4180 quoting, and times to the microsecond.
 _DIALECT = {
     "header": True,
@@ -24,9 +26,8 @@ ROWS_PER_FILE = 1_000_000
 
 def write_csv(frame: DataFrame, path: str) -> None:
     """Replace a folder of CSV files. If the frame is sorted, the files in name order are too."""
-    frame.write.options(
-        **_DIALECT, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, maxRecordsPerFile=ROWS_PER_FILE
-    ).csv(path, mode="overwrite")
+    writer = frame.write.options(**_DIALECT, **WITH_SUCCESS_MARKER, maxRecordsPerFile=ROWS_PER_FILE)
+    writer.csv(path, mode="overwrite", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -11,6 +11,10 @@ from pyspark.sql import SparkSession
 
 from cratewise.runtime import shared_folder
 
+# The file that marks a folder as complete, and the write option that insists on it where a cluster has it turned off.
+SUCCESS_MARKER = "_SUCCESS"
+WITH_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def _locate(spark: SparkSession, path: str):
     """Hadoop's file system and path objects for a location; PySpark has no wrapper for them."""

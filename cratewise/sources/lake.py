@@ -54,7 +54,8 @@ class Lake:
 
     def is_complete(self, name: str) -> bool:
         """Whether an output was written to its end. Spark gives a folder its marker after all data files."""
-        return files.exists(self.spark, f"{self.path(name)}/_SUCCESS") or self.read_document(name) is not None
+        marker = f"{self.path(name)}/{files.SUCCESS_MARKER}"
+        return files.exists(self.spark, marker) or self.read_document(name) is not None
 
     def require(self, name: str) -> None:
         """Fail if an output is missing or half written, so that it cannot pass for a smaller one."""
@@ -118,6 +119,10 @@ class Lake:
         """Replace a CSV export."""
         write_csv(rows, self.path(name))
 
+    def export_json(self, name: str, rows: DataFrame) -> None:
+        """Replace an export with one JSON object per line."""
+        rows.write.options(**files.WITH_SUCCESS_MARKER).json(self.path(name), mode="overwrite")
+
     def read_export(self, name: str, schema: str) -> DataFrame:
         """A CSV export, typed as declared."""
         self.require(name)
@@ -164,7 +169,7 @@ class Lake:
             # Without this every task writes a sliver of every partition. Spark splits the large ones again.
             rows = rows.hint("rebalance", *table.partition_by)
         writer = rows.write.format("parquet").mode(mode).option("path", self.path(table.name))
-        return writer.partitionBy(*table.partition_by)
+        return writer.options(**files.WITH_SUCCESS_MARKER).partitionBy(*table.partition_by)
 
 
 def _merge_state(table: Table) -> str:
