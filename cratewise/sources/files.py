@@ -28,6 +28,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A location as a full URI, which means the same on every machine."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toString()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents unless they exist."""
     system, location = _locate(spark, path)
