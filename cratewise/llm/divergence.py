@@ -38,21 +38,23 @@ class DivergenceRules:
 
     The base rules fail a text of fewer than ``min_words`` words, or with more than ``max_repeat_percent`` of them in
     repeated runs of ``repeat_window``. A distance counts only from ``min_chars_to_compare`` characters or
-    ``min_words_to_compare`` words on. Above that its limit is widened by ``noise_margin`` times the divergence that
-    chance alone gives a sample of that length. A language needs ``min_reference_chars`` to get a reference, which
-    lists ``common_words`` terms; more than ``max_languages`` references are refused.
+    ``min_words_to_compare`` words on. Besides its limit it must exceed what chance gives a sample of so many words
+    within ``chance_sigmas`` standard deviations. A text also fails if its two distances reach, on average,
+    ``max_joint_share`` of their limits. A language needs ``min_reference_words`` to get a reference, which lists
+    ``common_words`` terms; more than ``max_languages`` references are refused.
     """
 
     min_words: int = 20
     repeat_window: int = 8
     max_repeat_percent: int = 30
-    max_char_distance: float = 0.2
+    max_char_distance: float = 0.17
     max_word_distance: float = 0.3
+    max_joint_share: float = 0.8
     min_chars_to_compare: int = 100
     min_words_to_compare: int = 50
-    noise_margin: float = 3.0
+    chance_sigmas: float = 3.3
     common_words: int = 20
-    min_reference_chars: int = 2_000
+    min_reference_words: int = 500
     max_languages: int = 1_000
 
 
@@ -110,9 +112,10 @@ def _base_rules(texts: pa.Array, rules: DivergenceRules) -> tuple[np.ndarray, np
 def _language_counts(lang: pa.Scalar, texts: pa.Array) -> Iterator[pa.RecordBatch]:
     """Rows of ``lang, kind, item, count`` for texts of one language."""
     terms = Words.terms_of(texts).values
-    frequent = terms.value_counts()
+    frequent, characters = terms.value_counts(), _character_counts(texts)
+    weighted_roots = np.sqrt(characters * characters.sum(axis=1, keepdims=True)).round().astype(np.int64)
     for kind, items, counts in (
-        ("class", pa.array(CHARACTER_CLASSES), _character_counts(texts).sum(axis=0)),
+        ("class", pa.array(CHARACTER_CLASSES), weighted_roots.sum(axis=0)),
         ("total", pa.array(["terms"]), [len(terms)]),
         ("term", frequent.field("values").cast(pa.string()), frequent.field("counts")),
     ):
@@ -123,7 +126,9 @@ def _language_counts(lang: pa.Scalar, texts: pa.Array) -> Iterator[pa.RecordBatc
 def language_references(documents: DataFrame, rules: DivergenceRules = DivergenceRules()) -> list[Reference]:
     """A reference for each ``lang``, counted over all its documents that pass the base rules.
 
-    Documents without a language form one of their own. A corpus with too little text gives no references.
+    Character shares are averaged as square roots. That gives the distribution nearest to the documents, whereas in a
+    plain mean a few texts full of symbols would make symbols look ordinary. Documents without a language form one of
+    their own. A corpus with too little text gives no references.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,9 +151,9 @@ def language_references(documents: DataFrame, rules: DivergenceRules = Divergenc
         leaders.groupBy("lang")
         .agg(
             F.sort_array(F.collect_list(F.struct("place", "kind", "item", "count"))).alias("counts"),
-            F.sum(F.when(F.col("kind") == "class", F.col("count"))).alias("chars"),
+            F.sum(F.when(F.col("kind") == "total", F.col("count"))).alias("terms"),
         )
-        .where(F.col("chars") >= rules.min_reference_chars)
+        .where(F.col("terms") >= rules.min_reference_words)
         .orderBy(F.asc_nulls_last("lang"))
         .take(rules.max_languages + 1)
     )
@@ -162,8 +167,8 @@ def language_references(documents: DataFrame, rules: DivergenceRules = Divergenc
             found[kind][item] = total
         common = dict(list(found["term"].items())[: rules.common_words])
         word_counts = np.array([*common.values(), found["total"]["terms"] - sum(common.values())])
-        char_counts = np.array([found["class"][name] for name in CHARACTER_CLASSES])
-        references.append(Reference(lang, shares(char_counts), tuple(common), shares(word_counts)))
+        roots = np.array([found["class"][name] for name in CHARACTER_CLASSES], float)
+        references.append(Reference(lang, shares(roots**2), tuple(common), shares(word_counts)))
     return references
 
 
@@ -186,8 +191,10 @@ def _distances(texts: pa.Array, characters: np.ndarray, references: Sequence[Ref
 
 def _report(batch: pa.RecordBatch, references: Sequence[Reference], rules: DivergenceRules) -> pa.RecordBatch:
     def widened(limit: float, bins: int, draws: np.ndarray) -> np.ndarray:
-        by_chance = (bins - 1) / (8 * np.log(2) * np.maximum(draws, 1))
-        return np.sqrt(limit**2 + rules.noise_margin * by_chance)
+        # A sample's squared distance is a multiple of chi-square, whose quantile is that of Wilson and Hilferty (1931).
+        spread = 2 / (9 * (bins - 1))
+        chi_square = (bins - 1) * (1 - spread + rules.chance_sigmas * np.sqrt(spread)) ** 3
+        return np.maximum(limit, np.sqrt(chi_square / (8 * np.log(2) * np.maximum(draws, 1))))
 
     texts = batch["text"]
     n_words, n_repeat_words, base_failed = _base_rules(texts, rules)
@@ -201,8 +208,9 @@ def _report(batch: pa.RecordBatch, references: Sequence[Reference], rules: Diver
         by_chars, by_words = distances[:, nearest, np.arange(len(texts))]
     by_chars[n_chars < rules.min_chars_to_compare] = np.nan
     by_words[n_words < rules.min_words_to_compare] = np.nan
-    diverges = by_chars > widened(rules.max_char_distance, len(CHARACTER_CLASSES), n_chars)
-    diverges |= by_words > widened(rules.max_word_distance, rules.common_words + 1, n_words)
+    char_excess = by_chars / widened(rules.max_char_distance, len(CHARACTER_CLASSES), n_words)
+    word_excess = by_words / widened(rules.max_word_distance, rules.common_words + 1, n_words)
+    diverges = (np.fmax(char_excess, word_excess) > 1) | ((char_excess + word_excess) / 2 > rules.max_joint_share)
 
     languages = pa.array([reference.lang for reference in references], pa.string())
     return pa.record_batch(
