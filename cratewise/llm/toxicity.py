@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,8 @@ from cratewise.runtime import materialize
 
 STEM_MARK = "*"
 FAMILY_SHINGLE_WORDS = 3
+# Added to every text, so that one term in a handful of words does not pass for a flood.
+ASSUMED_PLAIN_WORDS = 20
 SCORE_SCHEMA = (
     "doc_id long, score double, vote double, terms array<string>, "
     "neighbours array<struct<example_id long, similarity double, toxic_share double>>"
@@ -42,12 +45,13 @@ class ToxicitySettings:
     their stems of ``stem_length`` characters. A term enters the vocabulary if its G statistic against the label
     reaches ``min_association`` (15 is a chance of about 1 in 10,000; 0 admits every term). The strongest come first,
     up to ``max_terms`` terms and ``max_postings`` entries in the index, which bounds what is sent to the executors.
-    Each of the ``neighbours`` votes with its squared similarity, against ``doubt`` votes for harmless.
+    Each of the ``neighbours`` votes with its similarity. A cosine cannot see how thinly the terms are spread, so the
+    text's words per term found, times ``dilution``, are further votes for harmless.
     """
 
-    neighbours: int = 10
-    doubt: float = 1.0
-    stem_length: int = 5
+    neighbours: int = 25
+    dilution: float = 0.1
+    stem_length: int = 6
     min_association: float = 15.0
     max_examples: int = 50_000
     max_terms: int = 20_000
@@ -69,10 +73,10 @@ class ToxicityModel:
     slope: float = 0.0
     intercept: float = -np.inf
 
-    def vote(self, similarity: np.ndarray, toxic_share: np.ndarray) -> np.ndarray:
-        """The toxic share of the votes, from 0 to 1."""
-        weights = similarity**2
-        return (weights * toxic_share).sum(axis=1) / (weights.sum(axis=1) + self.settings.doubt)
+    def vote(self, similarity: np.ndarray, toxic_share: np.ndarray, words_per_term: np.ndarray) -> np.ndarray:
+        """The toxic share of the votes on each text, from 0 to 1."""
+        cast = similarity.sum(axis=1) + self.settings.dilution * words_per_term
+        return (similarity * toxic_share).sum(axis=1) / np.where(cast > 0, cast, 1)
 
 
 def _family(texts: pa.Array) -> pa.Array:
@@ -98,11 +102,8 @@ def _independent_examples(sample: DataFrame) -> DataFrame:
     return stored.join(F.broadcast(firsts.select("doc_id")), "doc_id", "left_semi")
 
 
-def _term_counts(
-    texts: pa.Array, stem_length: int, vocabulary: pa.Array | None = None
-) -> tuple[pa.Array, SparseVectors]:
+def _term_counts(words: Words, stem_length: int, vocabulary: pa.Array | None = None) -> tuple[pa.Array, SparseVectors]:
     """A vocabulary, by default all terms of these texts, and how often each text holds each of its terms."""
-    words = Words.terms_of(texts)
     encoded = words.values.dictionary_encode()
     stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(encoded.dictionary, 0, stem_length), STEM_MARK, "")
     stems = pc.if_else(pc.greater_equal(pc.utf8_length(encoded.dictionary), stem_length), stems, None)
@@ -112,7 +113,7 @@ def _term_counts(
     terms = pc.index_in(forms, vocabulary).fill_null(-1).to_numpy().reshape(2, -1)[:, encoded.indices.to_numpy()]
     pairs, counts = np.unique((words.owners() * len(vocabulary) + terms)[terms >= 0], return_counts=True)
     owners, terms = np.divmod(pairs, len(vocabulary))
-    return vocabulary, SparseVectors(terms, counts, offsets_of(np.bincount(owners, minlength=len(texts))))
+    return vocabulary, SparseVectors(terms, counts, offsets_of(np.bincount(owners, minlength=len(words.counts))))
 
 
 def _association(toxic: Column, holders: Column, all_toxic: int, all_examples: int) -> Column:
@@ -129,7 +130,7 @@ def _association(toxic: Column, holders: Column, all_toxic: int, all_examples: i
 def _telling_terms(examples: DataFrame, settings: ToxicitySettings) -> pa.Array:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "text", 2 * SLICE_BYTES):
-            terms, held = _term_counts(batch["text"], settings.stem_length)
+            terms, held = _term_counts(Words.terms_of(batch["text"]), settings.stem_length)
             in_toxic = held.terms[batch["label"].to_numpy()[owners_of(held.offsets)] == 1]
             toxic, holders = (np.bincount(found, minlength=len(terms)) for found in (in_toxic, held.terms))
             yield pa.record_batch({"term": terms, "toxic": toxic, "holders": holders})
@@ -149,16 +150,24 @@ def _telling_terms(examples: DataFrame, settings: ToxicitySettings) -> pa.Array:
     return pa.array([row.term for row in strongest[:fitting]], pa.string())
 
 
-def _counted(texts: DataFrame, vocabulary: pa.Array, stem_length: int) -> DataFrame:
-    """Replace ``text`` by the ``terms`` of the vocabulary that it holds and their ``counts``."""
+def _count_terms(batches: Iterator[pa.RecordBatch], vocabulary: pa.Array, stem_length: int) -> Iterator[pa.RecordBatch]:
+    """Replace ``text`` by the ``terms`` of the vocabulary that it holds, their ``counts`` and ``words_per_term``."""
+    for batch in sliced(batches, "text"):
+        words = Words.terms_of(batch["text"])
+        _, held = _term_counts(words, stem_length, vocabulary)
+        found = np.diff(offsets_of(held.weights)[held.offsets])
+        yield (
+            batch.drop_columns("text")
+            .append_column("terms", list_array(held.terms.astype(np.int32), held.offsets))
+            .append_column("counts", list_array(held.weights.astype(np.int32), held.offsets))
+            .append_column("words_per_term", (words.counts + ASSUMED_PLAIN_WORDS) / np.maximum(found, 1))
+        )
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches, "text"):
-            _, held = _term_counts(batch["text"], stem_length, vocabulary)
-            terms, counts = (list_array(values.astype(np.int32), held.offsets) for values in (held.terms, held.weights))
-            yield batch.drop_columns("text").append_column("terms", terms).append_column("counts", counts)
 
-    return texts.mapInArrow(count, f"{texts.drop('text').schema.toDDL()}, terms array<int>, counts array<int>")
+def _counted(texts: DataFrame, vocabulary: pa.Array, stem_length: int) -> DataFrame:
+    count = partial(_count_terms, vocabulary=vocabulary, stem_length=stem_length)
+    added = "terms array<int>, counts array<int>, words_per_term double"
+    return texts.mapInArrow(count, f"{texts.drop('text').schema.toDDL()}, {added}")
 
 
 def _tf_idf(counted: pa.RecordBatch | pa.Table, idf: np.ndarray) -> SparseVectors:
@@ -195,7 +204,7 @@ def fit_platt(votes: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tup
     return float(curve[0]), float(curve[1])
 
 
-def _calibrated(model: ToxicityModel, indexed: DataFrame) -> ToxicityModel:
+def _calibrated(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
     """Fit the curve on the vote that each example gets from the others."""
     k = model.settings.neighbours
 
@@ -205,12 +214,12 @@ def _calibrated(model: ToxicityModel, indexed: DataFrame) -> ToxicityModel:
             own = model.example_ids[rows] == batch["example_id"].to_numpy()[:, None]
             others = model.examples[rows] - own
             similarity = similarity * ((others > 0) & (np.cumsum(others > 0, axis=1) <= k))
-            for label, weight in enumerate((pc.subtract(batch["examples"], batch["toxic"]), batch["toxic"])):
-                votes = model.vote(similarity, (model.toxic[rows] - label * own) / np.maximum(others, 1))
-                yield pa.record_batch({"vote": votes, "label": np.full(len(votes), label), "weight": weight})
+            toxic_share = (model.toxic[rows] - own * batch["label"].to_numpy()[:, None]) / np.maximum(others, 1)
+            votes = model.vote(similarity, toxic_share, batch["words_per_term"].to_numpy())
+            yield pa.record_batch({"vote": votes, "label": batch["label"]})
 
-    votes = indexed.mapInArrow(leave_one_out, "vote double, label long, weight long").where("weight > 0").toArrow()
-    votes = votes.sort_by([(name, "ascending") for name in votes.column_names])
+    votes = examples.mapInArrow(leave_one_out, "vote double, label int").groupBy("vote", "label").count().toArrow()
+    votes = votes.sort_by([("vote", "ascending"), ("label", "ascending")])
     slope, intercept = fit_platt(*(column.to_numpy() for column in votes.columns))
     return replace(model, slope=slope, intercept=intercept)
 
@@ -227,16 +236,15 @@ def fit_toxicity(
     vocabulary = _telling_terms(examples, settings)
     corpus = _counted(documents.select(doc_id(), whole_text()), vocabulary, settings.stem_length)
     idf = _inverse_frequencies(corpus, len(vocabulary))
-    indexed = materialize(
-        _counted(examples, vocabulary, settings.stem_length)
-        .groupBy("terms", "counts")
-        .agg(F.min("doc_id").alias("example_id"), F.sum("label").alias("toxic"), F.count("*").alias("examples"))
+    counted = materialize(_counted(examples, vocabulary, settings.stem_length))
+    indexed = counted.groupBy("terms", "counts").agg(
+        F.min("doc_id").alias("example_id"), F.sum("label").alias("toxic"), F.count("*").alias("examples")
     )
     rows = indexed.orderBy("terms", "counts").toArrow()
     index = BlockMaxIndex.of(_tf_idf(rows, idf))
     tallies = (rows[name].to_numpy() for name in ("example_id", "toxic", "examples"))
     model = ToxicityModel(settings, vocabulary, idf, index, *tallies)
-    return _calibrated(model, indexed) if len(rows) else model
+    return _calibrated(model, counted.join(F.broadcast(indexed), ["terms", "counts"])) if len(rows) else model
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -250,10 +258,10 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         toxic_share = np.append(model.toxic / model.examples, 0)  # the last is for row -1, an unfilled place
-        for batch in batches:
+        for batch in _count_terms(batches, model.vocabulary, model.settings.stem_length):
             queries = _tf_idf(batch, model.idf)
             rows, similarity = model.index.search(queries, model.settings.neighbours)
-            votes, found = model.vote(similarity, toxic_share[rows]), rows >= 0
+            votes, found = model.vote(similarity, toxic_share[rows], batch["words_per_term"].to_numpy()), rows >= 0
             evidence = pa.StructArray.from_arrays(
                 [model.example_ids[rows[found]], np.minimum(similarity[found], 1), toxic_share[rows[found]]],
                 ["example_id", "similarity", "toxic_share"],
@@ -268,5 +276,4 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
                 }
             )
 
-    counted = _counted(documents.select(doc_id(), whole_text()), model.vocabulary, model.settings.stem_length)
-    return counted.mapInArrow(score, SCORE_SCHEMA)
+    return documents.select(doc_id(), whole_text()).mapInArrow(score, SCORE_SCHEMA)
