@@ -15,6 +15,7 @@ Spark accepted. So a lost executor or a stopped job never leaves a folder that r
 from __future__ import annotations
 
 import json
+import os
 import uuid
 from collections.abc import Iterator
 from itertools import accumulate, chain
@@ -53,6 +54,8 @@ def _tokenized(documents: DataFrame, definition: str, end_id: int, kind: np.dtyp
     shared = documents.sparkSession.sparkContext.broadcast(definition)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A task has one core. The library's own threads would each keep a heap for as long as the worker lives.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder = None
         for batch in sliced(batches, "text", TOKENIZING_BYTES):
             encoder = encoder or Encoder(shared.value)
@@ -60,6 +63,7 @@ def _tokenized(documents: DataFrame, definition: str, end_id: int, kind: np.dtyp
                 closed = np.insert(ids.astype(kind), offsets[1:], end_id)
                 ids = binary_array(closed, offsets + np.arange(len(offsets)))
                 yield pa.record_batch({"doc_id": batch["doc_id"][rows], "ids": ids})
+            pa.default_memory_pool().release_unused()
 
     return documents.select(doc_id(), whole_text()).mapInArrow(tokenize, "doc_id long, ids binary")
 

@@ -35,9 +35,21 @@ def _cuts(data: np.ndarray) -> np.ndarray:
     return cuts
 
 
+def _numbered_pieces(slices: list[pa.Array]) -> tuple[pa.DictionaryArray, list[np.ndarray]]:
+    """The pieces of all texts, and for each slice the offsets of its texts among its own pieces."""
+    pieces, first_pieces = [], []
+    for data, offsets in map(bytes_of, slices):
+        cuts = _cuts(data)
+        cuts[offsets] = True
+        starts = np.flatnonzero(cuts)
+        pieces.append(binary_array(data, starts).view(pa.string()))
+        first_pieces.append(np.searchsorted(starts, offsets))
+    return pa.chunked_array(pieces, pa.string()).dictionary_encode().combine_chunks(), first_pieces
+
+
 def _may_cut(tokenizer: Tokenizer) -> bool:
     """Whether this is plain byte-level BPE whose added tokens hold no cut and ignore their surroundings."""
-    splitter, model = tokenizer.pre_tokenizer, tokenizer.model
+    splitter, model, added = tokenizer.pre_tokenizer, tokenizer.model, tokenizer.get_added_tokens_decoder().values()
     return (
         tokenizer.normalizer is None
         and isinstance(splitter, pre_tokenizers.ByteLevel)
@@ -45,10 +57,8 @@ def _may_cut(tokenizer: Tokenizer) -> bool:
         and not splitter.add_prefix_space
         and isinstance(model, models.BPE)
         and not model.dropout
-        and not any(
-            token.lstrip or token.rstrip or token.single_word or _cuts(np.frombuffer(token.content.encode(), "u1")).any()
-            for token in tokenizer.get_added_tokens_decoder().values()
-        )
+        and not any(token.lstrip or token.rstrip or token.single_word for token in added)
+        and not any(_cuts(np.frombuffer(token.content.encode(), np.uint8)).any() for token in added)
     )
 
 
@@ -66,6 +76,7 @@ class Encoder:
         self.by_piece = _may_cut(self.tokenizer)
         if self.by_piece:
             self.tokenizer.add_special_tokens([SEPARATOR])
+            self.tokenizer.model._resize_cache(0)  # distinct pieces never hit the cache, and it outlives the tokenizer
 
     def _ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         ids, counts = [np.zeros(0, np.uint32)], []
@@ -90,17 +101,9 @@ class Encoder:
             yield from ((rows, *self._ids(texts[rows])) for rows in slices)
             return
 
-        pieces, first_pieces = [], []
-        for rows in slices:
-            data, offsets = bytes_of(texts[rows])
-            cuts = _cuts(data)
-            cuts[offsets] = True
-            starts = np.flatnonzero(cuts)
-            pieces.append(binary_array(data, starts).view(pa.string()))
-            first_pieces.append(np.searchsorted(starts, offsets))
-        encoded = pa.chunked_array(pieces, pa.string()).dictionary_encode().combine_chunks()
-        ids_of_piece, done = self._ids_of_pieces(encoded.dictionary), 0
+        pieces, first_pieces = _numbered_pieces([texts[rows] for rows in slices])
+        ids_of_piece, done = self._ids_of_pieces(pieces.dictionary), 0
         for rows, firsts in zip(slices, first_pieces):
-            ids = ids_of_piece.take(encoded.indices[done : done + firsts[-1]])
+            ids = ids_of_piece.take(pieces.indices[done : done + firsts[-1]])
             yield rows, ids.values.to_numpy(), ids.offsets.to_numpy()[firsts]
             done += firsts[-1]

@@ -17,7 +17,8 @@ from cratewise.llm.tokenizing import SEPARATOR, Encoder
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns
 
 BYTE_BPE = "byte_bpe_50k.json"
-AWKWARD = [*" \n\t\r\x00\x1c\x85\xa0   　aqZé’中😀1.,'<|", "  ", "'s", "'ll", "the", "<|endoftext|>", SEPARATOR]
+BLANKS = " \n\t\r\x00\x1c\x85\xa0\u1680\u2003\u2028\u3000"
+AWKWARD = [*BLANKS, *"aqZé’中😀1.,'<|", "  ", "'s", "'ll", "the", "<|endoftext|>", SEPARATOR]
 NUMBERS = st.one_of(*(st.integers(0, 2**bits - 1) for bits in (8, 16, 24, 32)), st.sampled_from([255, 256, 65_536]))
 
 
@@ -59,10 +60,11 @@ def test_tokenizing_by_piece_changes_no_id(encoder, library, texts):
 
 def test_other_tokenizers_get_whole_texts(tokenizer_dir):
     other, texts = Tokenizer.from_file(str(tokenizer_dir / "word_bpe_49k.json")), ["", prose(1, 50), "".join(AWKWARD)]
-    assert encoded(Encoder(other.to_str()), texts) == [other.encode(text, add_special_tokens=False).ids for text in texts]
+    expected = [other.encode(text, add_special_tokens=False).ids for text in texts]
+    assert encoded(Encoder(other.to_str()), texts) == expected
 
 
-def test_files_give_back_all_ids_in_the_order_of_the_documents(spark, library, tokenizer_dir, tmp_path, many_partitions):
+def test_files_give_back_all_ids_in_document_order(spark, library, tokenizer_dir, tmp_path, many_partitions):
     rows, folder = [*ODD_ROWS, *((n * 37 % 101, prose(n, n, "de")) for n in range(101))], tmp_path / "token files"
     write_token_files(with_clashing_columns(documents(spark, rows)), str(folder), tokenizer_dir / BYTE_BPE, end_id=0)
     # Made up for the test: what the failed attempt of a task leaves behind.
