@@ -19,6 +19,11 @@ ROWS_PER_LANE = 20_000
 HOT_KEYS = 100_000
 
 
+def shuffle_partitions(frame: DataFrame) -> int:
+    """Into how many partitions the frame's session shuffles."""
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def staged(frame: DataFrame) -> DataFrame:
     """Compute a wide frame once into the shared folder. Unlike a checkpoint, it is compressed and read by column."""
     spark = frame.sparkSession
@@ -56,9 +61,9 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
 
 def _hot_keys(loads: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys whose ``count`` of rows is too much for one task, with the number of ``_lanes`` to deal them over."""
+    """The keys with the greatest ``count`` of rows, and the number of ``_lanes`` to deal them over."""
     heaviest = loads.where(F.col("count") > ROWS_PER_LANE).orderBy(F.desc("count")).limit(HOT_KEYS)
-    lanes = F.ceil(F.col("count") / ROWS_PER_LANE).cast("int")
+    lanes = F.least(F.ceil(F.col("count") / ROWS_PER_LANE), F.lit(shuffle_partitions(loads))).cast("int")
     return F.broadcast(materialize(heaviest.groupBy(F.xxhash64(*keys).alias("_hot")).agg(F.max(lanes).alias("_lanes"))))
 
 
@@ -78,19 +83,27 @@ def deal_by_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _with_lane(rows, keys, hot, _own_lane()).repartition(*keys, "_lane").drop("_lane")
 
 
+def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, loads: DataFrame) -> DataFrame:
+    """An inner or left shuffle join in which the rows of a hot key are dealt over lanes.
+
+    Each lane gets a copy of the ``table``'s row. ``loads`` has the ``count`` of rows for each key.
+    """
+    hot = _hot_keys(loads, keys)
+    in_every_lane = _with_lane(table, keys, hot, F.explode(F.sequence(F.lit(0), F.col("_lanes") - 1)))
+    return _with_lane(rows, keys, hot, _own_lane()).join(in_every_lane, [*keys, "_lane"], how).drop("_lane")
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, load: str | None = None) -> DataFrame:
     """An inner or left join of ``rows``, whose keys may be hot, with a ``table`` of one row per key.
 
-    A table that measures small is broadcast. Otherwise the rows of a hot key are dealt over lanes, and each lane gets
-    a copy of the table's row. ``load`` names a column of the table that counts the key's rows; without it they are
-    counted here, which reads ``rows`` once more.
+    A table that measures small is broadcast, and a larger one takes a ``salted_join``. ``load`` names a column of the
+    table that counts the key's rows; without it they are counted here, which reads ``rows`` once more.
     """
     table = materialize(table)
     if _fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
-    hot = _hot_keys(table.select(*keys, F.col(load).alias("count")) if load else rows.groupBy(*keys).count(), keys)
-    in_every_lane = _with_lane(table, keys, hot, F.explode(F.sequence(F.lit(0), F.col("_lanes") - 1)))
-    return _with_lane(rows, keys, hot, _own_lane()).join(in_every_lane, [*keys, "_lane"], how).drop("_lane")
+    loads = table.select(*keys, F.col(load).alias("count")) if load else rows.groupBy(*keys).count()
+    return salted_join(rows, table, keys, how, loads)
 
 
 def surviving_rows(documents: DataFrame, verdicts: DataFrame) -> DataFrame:

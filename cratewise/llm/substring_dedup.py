@@ -8,25 +8,30 @@ with one anchor, and the anchors partition the suffixes of the corpus such that
 2. Identical stretches are counted, and their bytes are fetched once.
 3. The stretches of an anchor meet in one suffix array, which tells the windows that repeat.
 4. An anchor with too much text for one task, such as that of a common line, is cut again by longer grams.
+
+Fetching the stretches and cutting out the repeats belong to one Spark query, so they share one shuffle of the texts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from cratewise.errors import ConfigurationError
+from cratewise.functions.hashing import salt
 from cratewise.llm.arrays import (
     binary_array,
     bytes_of,
     changes,
+    codes,
     list_array,
     offsets_of,
     owners_of,
@@ -35,10 +40,10 @@ from cratewise.llm.arrays import (
     sliced,
     slide,
 )
-from cratewise.llm.joins import broadcast_if_small, lookup, row_key, staged
+from cratewise.llm.joins import broadcast_if_small, lookup, row_key, salted_join, shuffle_partitions, staged
 from cratewise.llm.suffix_array import repeated_windows
-from cratewise.llm.words import doc_id, hash_pairs
-from cratewise.runtime import materialize
+from cratewise.llm.words import hash_pairs
+from cratewise.runtime import union_all
 
 SCAN_BYTES = 1 << 16
 # Up to this size four bucket pointers fit one sort key.
@@ -106,10 +111,14 @@ def _stretches(texts: DataFrame, length: int, grams: int) -> DataFrame:
 
 
 def _with_bytes(distinct: DataFrame, texts: DataFrame, length: int) -> DataFrame:
-    """Cut each distinct stretch out of the ``text_key`` that it names. Repeated rows yield it only once."""
+    """Cut each distinct stretch out of the ``text_key`` that it names."""
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None
         for batch in sliced(batches, "bytes"):
+            # The join puts repeated rows side by side, and one of them is enough.
+            keys = [last, *batch["text_key"].to_pylist()]
+            batch, last = batch.filter([key != before for before, key in pairwise(keys)]), keys[-1]
             data, offsets = bytes_of(batch["bytes"])
             wanted = pa.RecordBatch.from_struct_array(batch["wanted"].flatten())
             starts = np.repeat(offsets[:-1], batch["wanted"].value_lengths()) + wanted["first"].to_numpy()
@@ -119,13 +128,14 @@ def _with_bytes(distinct: DataFrame, texts: DataFrame, length: int) -> DataFrame
 
     fields = distinct.drop("text_key")
     wanted = distinct.groupBy("text_key").agg(F.collect_list(F.struct(*fields.columns)).alias("wanted"))
-    found = texts.join(broadcast_if_small(wanted), "text_key").select("bytes", "wanted")
-    return found.mapInArrow(cut_out, f"{fields.drop('first', 'count').schema.toDDL()}, bytes binary").distinct()
+    found = texts.select("text_key", "bytes").join(wanted, "text_key")
+    return found.mapInArrow(cut_out, f"{fields.drop('first', 'count').schema.toDDL()}, bytes binary")
 
 
 def _sort_together(stretches: pa.Table, length: int) -> pa.Table:
     """The runs of repeated windows in each stretch. All stretches of an anchor must be here."""
-    stretches = stretches.sort_by("anchor")
+    _, distinct = np.unique(codes(stretches["digest"].combine_chunks()), return_index=True)
+    stretches = stretches.take(distinct).sort_by("anchor")
     data, offsets = bytes_of(stretches["bytes"].combine_chunks())
     copies = np.zeros(len(data), np.uint8)
     windows = np.diff(offsets) - length + 1
@@ -164,43 +174,35 @@ def _repeated_runs(texts: DataFrame, settings: RepeatSettings, grams: int) -> Da
     too_much = (F.col("volume") > settings.task_bytes) & F.lit(grams > 1)
     volume, crowded_anchors = volumes.select(F.sum("volume"), F.count_if(too_much)).first()
 
-    def sort(fitting: DataFrame) -> DataFrame:
-        shard = F.pmod(F.xxhash64("anchor"), F.lit((volume or 0) // settings.task_bytes + 1))
-        in_shards = fitting.select("anchor", "digest", "copies", "bytes", shard.alias("shard")).groupBy("shard")
-        return in_shards.applyInArrow(lambda table: _sort_together(table, length), f"digest binary, runs {RUNS}")
-
+    fitting, runs = distinct, []
     if crowded_anchors:
-        fetched = staged(_with_bytes(lookup(distinct, volumes.where(too_much), ["anchor"], "left"), texts, length))
-        crowded = fetched.where(F.isnotnull("volume")).select(F.col("digest").alias("text_key"), "copies", "bytes")
-        finer = _repeated_runs(crowded, settings, max(grams // NARROWING, 1))
-        finer = finer.groupBy("text_key").agg(F.collect_list(F.struct("first", "count")))
-        runs = sort(fetched.where(F.isnull("volume"))).union(finer)
-    else:
-        runs = sort(_with_bytes(distinct, texts, length))
-
-    placed = lookup(candidates.select("text_key", "first", "digest"), runs, ["digest"], "inner")
+        marked = lookup(distinct, volumes.where(too_much), ["anchor"], "left")
+        fitting, crowded = (marked.where(test("volume")).drop("volume") for test in (F.isnull, F.isnotnull))
+        holders = texts.join(broadcast_if_small(crowded.select("text_key").distinct()), "text_key", "left_semi")
+        as_texts = staged(_with_bytes(crowded, holders, length)).withColumnRenamed("digest", "text_key")
+        finer = _repeated_runs(as_texts, settings, max(grams // NARROWING, 1))
+        runs.append(staged(finer.groupBy("text_key").agg(F.collect_list(F.struct("first", "count")).alias("runs"))))
+
+    shards = max((volume or 0) // settings.task_bytes, shuffle_partitions(texts))
+    in_shards = _with_bytes(fitting, texts, length).withColumn("shard", salt("anchor", pieces=shards)).groupBy("shard")
+    runs.append(in_shards.applyInArrow(lambda table: _sort_together(table, length), f"digest binary, runs {RUNS}"))
+
+    found, loads = union_all(part.toDF("digest", "runs") for part in runs), distinct.select("digest", "copies")
+    occurrences = candidates.select("text_key", "first", "digest")
+    placed = salted_join(occurrences, found, ["digest"], "inner", loads.withColumnRenamed("copies", "count"))
     placed = placed.withColumn("run", F.explode("runs"))
     return placed.select("text_key", (F.col("first") + F.col("run.first")).alias("first"), "run.count")
 
 
-def _utf8() -> Column:
-    return F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary").alias("bytes")
-
-
-def repeated_spans(documents: DataFrame, settings: RepeatSettings = RepeatSettings()) -> DataFrame:
-    """For each ``row_key`` with repeats: the ``spans`` of maximal repeated runs, in bytes and without their ``end``."""
-    if min(settings.min_bytes, settings.task_bytes) < 1:
-        raise ConfigurationError("min_bytes and task_bytes must be positive")
-    texts = documents.select(row_key().alias("text_key"), F.lit(1).cast("long").alias("copies"), _utf8())
-    runs = _repeated_runs(texts, settings, grams=max(3 * settings.min_bytes // 4, 1))
-    end = F.col("first") + F.col("count") + settings.min_bytes - 1
-    covered = runs.select(F.col("text_key").alias("row_key"), F.col("first").alias("start"), end.alias("end")).distinct()
-
-    in_text = Window.partitionBy("row_key").orderBy("start", "end")
+def _spans(runs: DataFrame, length: int) -> DataFrame:
+    """For each ``text_key`` with repeated windows: the maximal ``spans`` of bytes that they cover."""
+    end = F.col("first") + F.col("count") + length - 1
+    covered = runs.select("text_key", F.col("first").alias("start"), end.alias("end")).distinct()
+    in_text = Window.partitionBy("text_key").orderBy("start", "end")
     reach = F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
     numbered = covered.withColumn("gap", F.col("start") > reach).withColumn("span", F.count_if("gap").over(in_text))
-    spans = numbered.groupBy("row_key", "span").agg(F.min("start").alias("start"), F.max("end").alias("end"))
-    return spans.groupBy("row_key").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+    spans = numbered.groupBy("text_key", "span").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    return spans.groupBy("text_key").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
 
 
 def _cut_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -217,15 +219,19 @@ def _cut_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def remove_repeats(documents: DataFrame, settings: RepeatSettings = RepeatSettings()) -> DataFrame:
-    """For every row: ``doc_id``, ``n_bytes``, the removed ``spans`` and the ``remaining`` bytes.
+    """For every row: ``doc_id``, ``n_bytes``, the removed ``spans`` (without their end) and the ``remaining`` bytes.
 
     A byte of the UTF-8 text goes if a string of ``min_bytes`` that covers it also starts anywhere else, in the same
     text too. Matches may overlap but never cross texts. All occurrences go, so there is no tie to break, and repeated
     rows are copies of each other. A cut can fall inside a character. Texts shorter than the minimum, null and empty
     ones included, stay as they are. Other columns are ignored, and an empty table gives no rows.
     """
-    spans = broadcast_if_small(repeated_spans(documents, settings))
-    marked = documents.select(row_key(), doc_id(), _utf8()).join(spans, "row_key", "left")
-    return marked.select("doc_id", "bytes", F.coalesce("spans", F.array()).alias("spans")).mapInArrow(
+    if min(settings.min_bytes, settings.task_bytes) < 1:
+        raise ConfigurationError("min_bytes and task_bytes must be positive")
+    utf8 = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
+    texts = documents.select(row_key().alias("text_key"), F.lit(1).cast("long").alias("copies"), utf8.alias("bytes"))
+    runs = _repeated_runs(texts, settings, grams=max(3 * settings.min_bytes // 4, 1))
+    marked = texts.join(_spans(runs, settings.min_bytes), "text_key", "left")
+    return marked.select("text_key.doc_id", "bytes", F.coalesce("spans", F.array()).alias("spans")).mapInArrow(
         _cut_spans, "doc_id long, n_bytes long, spans array<struct<start long, end long>>, remaining binary"
     )
