@@ -18,7 +18,7 @@ ROWS = [
     *((100 + n, "a hot text" + " " * (n % 3)) for n in range(60)),
     (200, "ahot\ntext"),
     (201, "A hot text"),
-    (202, "a hot text"),
+    (202, "a\u00a0hot text"),
     (None, prose(1, 12)),
 ]
 # Values near both ends crowd the first and the last slots, so runs shift and spill over the end.

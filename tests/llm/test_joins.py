@@ -6,7 +6,7 @@ from tests.llm.corpus import configured, in_order, rows_of
 
 
 def skewed(spark):
-    return spark.range(600, numPartitions=12).select("id", F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0).alias("key"))
+    return spark.range(600, numPartitions=12).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
 
 
 def test_a_hot_key_is_joined_whole_and_by_several_tasks(spark, without_broadcasts):

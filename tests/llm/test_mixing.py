@@ -28,7 +28,8 @@ def test_the_excess_of_capped_sources_is_shared_again():
 @pytest.mark.parametrize("seed", range(25))
 def test_the_flow_is_the_largest_and_then_the_cheapest(seed):
     draw = random.Random(seed)
-    sizes = {pattern: draw.randint(1, 2) for pattern in draw.sample([("a",), ("b",), ("a", "b"), ("b", "c"), ("a", "c")], 3)}
+    patterns = draw.sample([("a",), ("b",), ("a", "b"), ("b", "c"), ("a", "c")], 3)
+    sizes = {pattern: draw.randint(1, 2) for pattern in patterns}
     quotas = {source: draw.randint(0, 4) for source in "abc"}
     arcs = [(pattern, source) for pattern in sizes for source in pattern]
 

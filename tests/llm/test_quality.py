@@ -27,7 +27,8 @@ ESSAYS = [(number, essay(number)) for number in range(400)]
 
 
 def labels_for(spark, doc_ids):
-    return literal_table(spark, [(n, None if n is None else int(n % 3 > 0)) for n in doc_ids], "doc_id long, quality int")
+    labels = [(n, None if n is None else int(n % 3 > 0)) for n in doc_ids]
+    return literal_table(spark, labels, "doc_id long, quality int")
 
 
 @pytest.fixture(scope="module")

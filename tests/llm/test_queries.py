@@ -38,7 +38,8 @@ def texts(folder) -> list[tuple]:
 
 
 def test_quality_rules_keep_good_documents_and_drop_bad_ones(spark, folder, texts):
-    report, labels = queries.quality_rules(spark, str(folder)).collect(), dict(table(folder, "labels", "doc_id", "quality"))
+    report = queries.quality_rules(spark, str(folder)).collect()
+    labels = dict(table(folder, "labels", "doc_id", "quality"))
     assert in_order(row[: len(BASE_COLUMNS)] for row in report) == in_order(base_counts(*row) for row in texts)
     judged = [(not labels[row.doc_id], not row.kept) for row in report if row.doc_id in labels and not row.base_failed]
     assert f1(judged) > 0.97
@@ -49,7 +50,7 @@ def test_quality_rules_keep_good_documents_and_drop_bad_ones(spark, folder, text
     [(queries.toxicity_scores, "toxic", 1, 0, 5, 0.5), (queries.quality_scores, "quality", 0, 2, 4, 0.7)],
     ids=["toxicity", "quality"],
 )
-def test_classifiers_are_accurate_and_calibrated_on_their_test_fold(spark, data_dir, query, label, rare, fold, folds, cut):
+def test_classifiers_are_accurate_and_calibrated_when_held_out(spark, data_dir, query, label, rare, fold, folds, cut):
     labels = dict(table(data_dir / "sf0.1", "labels", "doc_id", label))
     scored = query(spark, str(data_dir / "sf0.1")).select("doc_id", "held_out", "score", "predicted").collect()
     assert len(scored) == len(table(data_dir / "sf0.1", "documents", "doc_id"))
@@ -92,7 +93,8 @@ def test_the_token_index_matches_the_tokenizer(spark, folder, texts, tokenizer_d
 
 
 def test_sequences_hold_all_words_with_little_padding(spark, folder, texts):
-    pieces, words = queries.packed_sequences(spark, str(folder)).collect(), sum(len(words_of(text)) for _, text in texts)
+    pieces = queries.packed_sequences(spark, str(folder)).collect()
+    words = sum(len(words_of(text)) for _, text in texts)
     assert sum(piece.length for piece in pieces) == words > 0.98 * 2_048 * len({piece.bin_id for piece in pieces})
 
 
@@ -107,5 +109,8 @@ def test_main_texts_are_the_articles(spark, folder):
 
 def test_repeated_passages_match_a_count_of_all_windows(spark, data_dir):
     plain = plain_removal(table(data_dir / "sf0.001", "documents", "doc_id", "text"), 400)
-    expected = [(n, size, size - len(rest), len(spans), hashlib.sha256(rest).hexdigest()) for n, size, spans, rest in plain]
+    expected = [
+        (doc_id, size, size - len(rest), len(spans), hashlib.sha256(rest).hexdigest())
+        for doc_id, size, spans, rest in plain
+    ]
     assert rows_of(queries.repeated_passages(spark, str(data_dir / "sf0.001"))) == in_order(expected)

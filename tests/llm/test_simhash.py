@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -53,7 +54,8 @@ def plain_groups(values: set[int], radius: int = 4) -> dict[int, frozenset]:
 def plain_components(rows) -> list[tuple]:
     signed = [(row[0], plain_fingerprint(row[1])) for row in rows]
     groups = plain_groups({value for _, value in signed})
-    least = {groups[value]: doc_id for doc_id, value in sorted((row for row in signed if row[0] is not None), reverse=True)}
+    named = [row for row in signed if row[0] is not None]
+    least = {groups[value]: doc_id for doc_id, value in sorted(named, reverse=True)}
     return in_order((doc_id, f"{value:016x}", least.get(groups[value])) for doc_id, value in signed)
 
 
@@ -68,7 +70,8 @@ def crowds(seed: int, count: int) -> np.ndarray:
 
 def test_fingerprints_match_their_definition():
     texts = [row[1] or "" for row in ROWS] + ["a b", "a b c d", "a b c d e", "x x x x x x y"]
-    assert fingerprints(pa.array(texts), SimHashSettings()).view(np.uint64).tolist() == list(map(plain_fingerprint, texts))
+    found = fingerprints(pa.array(texts), SimHashSettings())
+    assert found.view(np.uint64).tolist() == list(map(plain_fingerprint, texts))
     assert fingerprints(pa.array([" "]), SimHashSettings()).tolist() == [0]
 
 
@@ -77,7 +80,8 @@ def test_a_tree_finds_all_and_only_the_matches_in_its_bucket(radius):
     values = crowds(radius, 600)
     buckets = values % 3
     forest = BKForest.of(buckets[buckets > 0], values[buckets > 0])
-    found = [pair for probes, nodes in forest.within(buckets, values, radius) for pair in zip(probes, forest.values[nodes])]
+    batches = forest.within(buckets, values, radius)
+    found = [pair for probes, nodes in batches for pair in zip(probes, forest.values[nodes])]
     near = (hamming(values[:, None], values) <= radius) & (buckets[:, None] == buckets) & (buckets > 0)
     assert sorted(found) == sorted((probe, values[node]) for probe, node in zip(*np.nonzero(near)))
 
@@ -103,7 +107,8 @@ def test_buckets_split_over_shards_lose_no_link(spark):
     values = crowds(1, 1_200).tolist()
     distinct = literal_table(spark, zip(values), "fingerprint long")
     found = fingerprint_components(distinct, SimHashSettings(shard_size=40))
-    assert rows_of(found) == in_order((value, min(group)) for value, group in plain_groups(set(values)).items() if len(group) > 1)
+    groups = plain_groups(set(values))
+    assert rows_of(found) == in_order((value, min(group)) for value, group in groups.items() if len(group) > 1)
 
 
 def test_long_chains_and_wide_stars_contract_across_partitions(spark, without_broadcasts):
@@ -126,7 +131,7 @@ def test_one_whole_row_of_each_group_stays(spark):
     groups = plain_groups({plain_fingerprint(row[1]) for row in ROWS})
     survivors = rows_of(kept, "doc_id", "text")
     assert kept.dtypes == given_rows.dtypes
-    assert len({groups[plain_fingerprint(text)] for _, text in survivors}) == len(survivors) == len(set(groups.values()))
+    assert Counter(groups[plain_fingerprint(text)] for _, text in survivors) == dict.fromkeys(groups.values(), 1)
     assert {doc_id for doc_id, _ in survivors} == {row[2] for row in plain_components(ROWS)}
 
 

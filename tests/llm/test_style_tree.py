@@ -62,7 +62,7 @@ def articles(rows) -> list[tuple]:
         ("<p><b>open<br><p>next</div></b>", ["open", "next"]),
         ("<div>before<p>in</p>after</div>", ["before", "in", "after"]),
         ("a<!-- no --><script>'</p>'</script><span hidden>no</span><p style='display: none'>no<p>b", ["a", "b"]),
-        ("1 < 2 <![odd]> &#" + "9" * 5_000 + ";", ["1 < 2 �"]),
+        ("1 < 2 <![odd]> &#" + "9" * 5_000 + ";", ["1 < 2 \ufffd"]),
         ("<div>" * 5_000 + "deep", ["deep"]),
     ],
     ids=["references", "unclosed", "mixed", "unread", "broken", "deep"],
@@ -86,7 +86,7 @@ def test_importance_is_entropy_over_the_pages_of_a_host(spark):
 
 
 def test_only_the_article_is_left_of_every_kind_of_site(spark, either_join):
-    rows = [row for place, template in enumerate(TEMPLATES) for row in site(template, range(20 * place, 20 * place + 12))]
+    rows = [row for n, template in enumerate(TEMPLATES) for row in site(template, range(20 * n, 20 * n + 12))]
     assert rows_of(extract_main_text(pages(spark, rows))) == articles(rows)
 
 
