@@ -6,7 +6,6 @@ import math
 import threading
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 from cratewise.columns import SERIES_ROW, TARGET
 from cratewise.errors import NotEnoughDataError
 from cratewise.learning.encoding import Encoding
-from cratewise.runtime import concurrently, literal_table, materialize
+from cratewise.runtime import literal_table, materialize
 from cratewise.settings import DEFAULTS, Settings
 
 MODEL_TYPE = "RandomForestRegressor"
@@ -26,70 +25,47 @@ MODEL_TYPE = "RandomForestRegressor"
 SMALL_PARTITION_ROWS = 40_000
 LARGE_PARTITION_ROWS = 2_000_000
 
-# A fit runs at least this many tasks at a time. A table with fewer partitions gets there by dividing the trees.
-MIN_PARALLEL_TASKS = 8
+# Spark does not account for the memory of split statistics, so only a few forests are fitted at a time.
+SPLIT_STATISTICS_MB = 64
+_fitting = threading.BoundedSemaphore(6)
 
-# Spark tries only quantiles as thresholds. Sales have a long tail, which needs many of them, but each one slows a fit
-# on few rows; so their number is the square root of the row count, from this minimum up to the configured maximum.
-MIN_BINS = 32
 
-# Spark seeds a partition's bootstrap with the seed plus the partition number, so groves need seeds far apart.
-_GROVE_SEED_STEP = 1000
-
-# Spark does not account for the memory of split statistics. Groves share one budget for them, and when several
-# forests are fitted side by side, only so many groves are under way at a time.
-SPLIT_STATISTICS_MB = 384
-_fitting = threading.BoundedSemaphore(MIN_PARALLEL_TASKS)
-
-
-def _layout(rows: int, trees: int) -> tuple[int, list[int]]:
-    """The number of partitions, and of trees in each grove. Neither depends on the cluster, so nor does the model."""
+def _partitions(rows: int) -> int:
+    """How many partitions a fit runs on. That does not depend on the cluster, so nor does the model."""
     wanted = max(1, math.sqrt(rows / SMALL_PARTITION_ROWS), rows / LARGE_PARTITION_ROWS)
-    partitions = 2 ** math.ceil(math.log2(wanted))
-    groves = min(trees, max(1, MIN_PARALLEL_TASKS // partitions))
-    return partitions, [len(range(grove, trees, groves)) for grove in range(groves)]
+    return 2 ** math.ceil(math.log2(wanted))
 
 
 @dataclass(frozen=True)
 class Forest:
-    """An encoding and the trees fitted on it.
-
-    The trees of a random forest are independent, so they may be held in several Spark models, here called groves,
-    each of which learned from all train rows. A large table has a single grove.
-    """
+    """An encoding and the trees fitted on it."""
 
     encoding: Encoding
-    groves: list[RandomForestRegressionModel]
+    trees: RandomForestRegressionModel
 
     @classmethod
     def fit(
         cls, train: DataFrame, encoding: Encoding, settings: Settings = DEFAULTS, row_key: Sequence[str] = SERIES_ROW
     ) -> Forest:
-        """Fit the trees on the encoded train rows, which ``row_key`` identifies."""
-        spark, rows = train.sparkSession, train.count()
+        """Fit one model with these settings, at any size, on the encoded train rows, which ``row_key`` identifies."""
+        rows = train.count()
         if not rows or not encoding.slots:
             raise NotEnoughDataError("a forest needs at least one train row and one usable input column")
 
         # Bootstrap samples follow the order of the rows, so a repeatable fit needs a repeatable order.
-        partitions, grove_sizes = _layout(rows, settings.estimators)
-        ordered = encoding.with_slots(train.repartition(partitions, *row_key).sortWithinPartitions(*row_key))
+        ordered = encoding.with_slots(train.repartition(_partitions(rows), *row_key).sortWithinPartitions(*row_key))
         examples = materialize(ordered.select(array_to_vector("slots").alias("features"), F.col(TARGET).alias("label")))
-
-        def fit_grove(number: int, trees: int) -> RandomForestRegressionModel:
-            regressor = RandomForestRegressor(
-                numTrees=trees,
-                maxDepth=settings.max_depth,
-                minInstancesPerNode=settings.min_leaf_rows,
-                maxBins=min(settings.max_bins, max(MIN_BINS, math.isqrt(rows))),
-                featureSubsetStrategy="all",
-                seed=settings.random_state + number * _GROVE_SEED_STEP,
-                maxMemoryInMB=SPLIT_STATISTICS_MB // len(grove_sizes),
-                predictionCol=f"_grove_{number}",
-            )
-            with _fitting:
-                return regressor.fit(examples)
-
-        return cls(encoding, concurrently(spark, (partial(fit_grove, *grove) for grove in enumerate(grove_sizes))))
+        regressor = RandomForestRegressor(
+            numTrees=settings.estimators,
+            maxDepth=settings.max_depth,
+            minInstancesPerNode=settings.min_leaf_rows,
+            maxBins=settings.max_bins,
+            featureSubsetStrategy="all",
+            seed=settings.random_state,
+            maxMemoryInMB=SPLIT_STATISTICS_MB,
+        )
+        with _fitting:
+            return cls(encoding, regressor.fit(examples))
 
     def predict(self, frame: DataFrame) -> DataFrame:
         """Add ``prediction``, the mean of all trees. Missing inputs are filled for the model only."""
@@ -98,19 +74,10 @@ class Forest:
 
     def predict_encoded(self, encoded: DataFrame) -> DataFrame:
         """Add ``prediction`` to rows that already have their ``slots``."""
-        scored = encoded.withColumn("features", array_to_vector("slots"))
-        for grove in self.groves:
-            scored = grove.transform(scored)
-        mean = sum(F.col(grove.getPredictionCol()) * weight for grove, weight in self._weighted_groves())
-        return scored.select(*encoded.columns, mean.alias("prediction"))
+        return self.trees.transform(encoded.withColumn("features", array_to_vector("slots"))).drop("features")
 
     def importances(self, spark: SparkSession) -> DataFrame:
         """Each slot's share of the squared error that the trees' splits removed; all 0 if no tree splits."""
-        shares = sum(grove.featureImportances.toArray() * weight for grove, weight in self._weighted_groves())
-        shares = shares / (shares.sum() or 1.0)
-        rows = [(*slot, share) for slot, share in zip(self.encoding.slots, shares.tolist(), strict=True)]
+        shares = self.trees.featureImportances.toArray().tolist()
+        rows = [(*slot, share) for slot, share in zip(self.encoding.slots, shares, strict=True)]
         return literal_table(spark, rows, "slot string, feature string, importance double")
-
-    def _weighted_groves(self) -> list[tuple[RandomForestRegressionModel, float]]:
-        trees = [grove.getNumTrees for grove in self.groves]
-        return [(grove, count / sum(trees)) for grove, count in zip(self.groves, trees)]

@@ -29,7 +29,7 @@ class Settings:
     estimators: int = _setting(120, "trees in the forest")
     max_depth: int = _setting(9, "depth limit of a tree")
     min_leaf_rows: int = _setting(3, "fewest rows in a leaf")
-    max_bins: int = _setting(256, "most candidate thresholds per numeric input", minimum=2)
+    max_bins: int = _setting(128, "quantiles of each numeric input that are tried as thresholds", minimum=2)
     permutation_repeats: int = _setting(8, "shuffles per feature for permutation importance")
 
     cluster_count: int = _setting(4, "supplier segments")

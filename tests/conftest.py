@@ -7,7 +7,6 @@ import pytest
 from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
-from cratewise.learning import forest
 from cratewise.runtime import build_session
 from cratewise.sources.inbox import Inbox
 from cratewise.sources.lake import Lake
@@ -42,6 +41,8 @@ def spark(tmp_path_factory) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -56,14 +57,6 @@ def lake(spark, tmp_path) -> Lake:
     return Lake(spark, tmp_path / "lake")
 
 
-@pytest.fixture(scope="module")
-def few_groves():
-    """Hold the same number of trees in fewer Spark models, for tests that fill the cores with many forests at once."""
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(forest, "MIN_PARALLEL_TASKS", 2)
-        yield
-
-
 @pytest.fixture
 def many_partitions(spark):
     """Keep Spark from merging a small shuffle into one task, so that the steps that combine tasks are exercised."""

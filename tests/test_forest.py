@@ -47,7 +47,7 @@ def test_forest_learns_the_signal_and_scores_gaps_and_unseen_categories(forest,
     median_size = forest.encoding.fill_values["size"]
     assert [found[number] for number in (1, 2, 3, 4)] == pytest.approx([20, 40, -8, median_size], abs=1.5)
     assert 25 < found[5] < 55
-    assert sum(grove.getNumTrees for grove in forest.groves) == SMALL.estimators
+    assert forest.trees.getNumTrees == SMALL.estimators
     assert keyed(forest.predict(probes), "id")[4].size is None
 
 
@@ -55,11 +55,12 @@ def test_the_fit_does_not_depend_on_how_rows_are_laid_out(forest, train, probes)
     assert predicted(fit(train.repartition(5, "size")), probes) == predicted(forest, probes)
 
 
-def test_a_table_of_many_partitions_is_fitted_as_one_model(train, probes, monkeypatch):
-    monkeypatch.setattr(forest_module, "LARGE_PARTITION_ROWS", 50)
-    spread_out = fit(train)
-    assert [grove.getNumTrees for grove in spread_out.groves] == [SMALL.estimators]
-    assert predicted(spread_out, probes)[2] == pytest.approx(40, abs=1.5)
+def test_a_larger_table_of_many_partitions_gets_the_same_settings(spark, forest, train, probes, monkeypatch):
+    monkeypatch.setattr(forest_module, "LARGE_PARTITION_ROWS", 2_000)
+    larger = fit(train.selectExpr("explode(sequence(30 * id, 30 * id + 29)) AS id", "size", "kind", "retail_sales"))
+    for trees in (forest.trees, larger.trees):
+        assert (trees.getNumTrees, trees.getMaxBins(), trees.getSeed()) == (SMALL.estimators, SMALL.max_bins, 42)
+    assert predicted(larger, probes)[2] == pytest.approx(40, abs=1.5)
 
 
 def test_only_the_forecast_is_floored(forest, probes):
@@ -75,7 +76,7 @@ def test_a_reloaded_model_predicts_the_same(forest, probes, lake):
     assert (loaded.forest.encoding, loaded.suppliers, loaded.metrics) == (forest.encoding, ["Bräu"], {"mae": 0.5})
     assert predicted(loaded.forest, probes) == predicted(forest, probes)
 
-    lake.write_document("model.trial", lake.read_document("model.trial") | {"groves": ["of an earlier fit"]})
+    lake.write_document("model.trial", lake.read_document("model.trial") | {"trees": "of an earlier fit"})
     with pytest.raises(IncompleteOutputError, match="do not belong"):
         Forecaster.load(lake, "model.trial")
 

@@ -32,7 +32,7 @@ QUERIES = (
 
 
 @pytest.fixture(scope="module")
-def result(spark, inbox, few_groves):
+def result(spark, inbox):
     with answers(spark, inbox.root, QUERIES) as lookup:
         yield lambda query: lookup(query).to_pandas()
 
@@ -114,6 +114,8 @@ def test_forecast_comes_close_to_the_later_delivery(result, stated):
     actual = delivered.groupby(["item_type", groups]).rtl_sales.sum().reindex(compared.index, fill_value=0)
     assert compared.actual_retail_sales.tolist() == pytest.approx(actual.tolist())
     assert compared.forecast_error.tolist() == pytest.approx((actual - compared.forecast_retail_sales).tolist())
+    baseline = by(stated(series_sql.NEXT_MONTH_FEATURES), SERIES).sales_rolling_mean_3.clip(lower=0)
+    assert compared.baseline_retail_sales.tolist() == pytest.approx(baseline.tolist())
     assert compared.forecast_error.abs().sum() < 0.2 * actual.sum()
 
 
