@@ -19,6 +19,8 @@ PERIOD = ("period_date", *PERIOD_FIELDS)
 
 # Name of each summed amount, with the line-level amount that it adds up.
 TOTALS = {"retail_sales": "rtl_sales", "retail_transfers": "rtl_transfers", "warehouse_sales": "whs_sales"}
+# The same sums while they may still be added to, and so are not rounded yet.
+SUBTOTALS = {name: f"{name}_subtotal" for name in TOTALS}
 
 SERIES = ("item_type", "supplier_group")
 SERIES_ROW = ("period_date", *SERIES)

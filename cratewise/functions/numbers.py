@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+import sys
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +14,8 @@ from cratewise.functions.text import SPACE_PATTERN, WHITESPACE
 # Differences smaller than this are floating-point noise, not data.
 NOISE = 1e-9
 
+SUBTOTAL_PARTS = ("whole", "millionths", "finer")
+
 _PLAIN_NUMBER = r"^-?\d{1,18}\.?\d*\z"
 _ANY_NUMBER = rf"^{SPACE_PATTERN}*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?{SPACE_PATTERN}*+\z"
 
@@ -27,6 +31,46 @@ def parse_number(text: Column) -> Column:
     return F.when(text.rlike(_PLAIN_NUMBER), text.cast("double")).when(text.rlike(_ANY_NUMBER), finite)
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Compute a value once, however often ``use`` mentions it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _significant_digits(size: Column) -> Column:
+    """At least 18 ``digits`` of a positive double, and the ``exponent`` of the first.
+
+    Java misprints the last digits of large whole numbers, so those are multiplied out from their binary form.
+    """
+    halvings = F.floor(F.log2(size) / 2).cast("int") - 27
+    factor = F.pow(2.0, halvings).cast("long").cast("decimal(12,0)")
+    whole = ((size / F.pow(4.0, halvings)).cast("long").cast("decimal(19,0)") * factor * factor).cast("string")
+    exact = F.array(F.concat(whole, F.lit("00")), (F.length(whole) - 1).cast("string"))
+    printed = F.split(F.replace(F.format_string("%.17e", size), F.lit(".")), "e")
+    parts = F.when((size >= 2.0**54) & (size < 1e37), exact).otherwise(printed)
+    return _let(parts, lambda both: F.struct(both[0].alias("digits"), both[1].cast("int").alias("exponent")))
+
+
+def _scientific_text(size: Column) -> Column:
+    """Of the shortest decimals that read back as a positive double, the nearest."""
+
+    def shortest(number: Column) -> Column:
+        def neighbours(length: Column) -> Column:
+            """The two decimals of this length around the number, the nearer first and the even one in a tie."""
+            below, rest = F.left(number.digits, length).cast("long"), F.substr(number.digits, length + 1)
+            up = F.when(rest.rlike("^50*$"), below % 2).otherwise((rest > "5").cast("long"))
+            power = number.exponent - length + 1
+            return F.transform(F.array(below + up, below + 1 - up), lambda digits: F.array(digits, power))
+
+        candidates = F.flatten(F.transform(F.sequence(F.lit(1), F.lit(17)), neighbours)).cast("array<array<string>>")
+        return F.get(F.filter(candidates, lambda pair: F.array_join(pair, "e").cast("double") == size), 0)
+
+    def spelled(pair: Column) -> Column:
+        mantissa = F.regexp_replace(F.regexp_replace(pair[0], "0+$", ""), r"^(\d)(?=\d)", "$1.")
+        return F.format_string("%se%+03d", mantissa, pair[1].cast("int") + F.length(pair[0]) - 1)
+
+    return _let(_let(_significant_digits(size), shortest), spelled)
+
+
 def decimal_text(number: Column) -> Column:
     """The shortest decimal that reads back as the same double: ``2.0``, ``10000000.0``, ``0.0001``, ``5e-05``.
 
@@ -35,18 +79,48 @@ def decimal_text(number: Column) -> Column:
     """
     size = F.abs(number)
     plain = F.regexp_replace(number.cast("decimal(38,20)").cast("string"), r"(?<!\.)0++$", "")
-    by_length = F.transform(F.lit([f"%.{places}e" for places in range(17)]), lambda layout: F.printf(layout, number))
-    scientific = F.get(F.filter(by_length, lambda text: text.cast("double") == number), 0)
     return (
-        F.when((size == 0) | ((size >= 1e-3) & (size < 1e7)), number.cast("string"))
+        F.when((size == 0) | ((size >= 1e-3) & (size < 1e7)) | ~(size < math.inf), number.cast("string"))
         .when((size >= 1e-4) & (size < 1e16), plain)
-        .otherwise(scientific)
+        .when(size > 0, F.concat(F.when(number < 0, "-").otherwise(""), _scientific_text(size)))
     )
 
 
+def _exact_parts(amount: Column | str) -> list[Column]:
+    """An amount as whole cases, whole millionths and what is finer. Doubles add whole numbers exactly, in any order."""
+    amount = F.col(amount) if isinstance(amount, str) else amount
+    whole = F.rint(amount)
+    millionths = F.rint((amount - whole) * 1e6)
+    finer = amount - whole - millionths / 1e6
+    # Less than the amount's last bit is only the error of holding a decimal in binary.
+    return [whole, millionths, finer * (F.abs(finer) > F.abs(amount) * sys.float_info.epsilon).cast("double")]
+
+
+def _to_six_decimals(whole: Column, millionths: Column, finer: Column) -> Column:
+    return F.round(whole + (millionths / 1e6 + finer), 6)
+
+
 def total(amount: Column | str) -> Column:
-    """Aggregate: the signed sum to six decimals, so that amounts which cancel give exactly 0."""
-    return F.round(F.sum(amount), 6)
+    """Aggregate: the signed sum to six decimals. It does not drift with the number or the order of the rows.
+
+    So amounts that cancel give exactly 0. Beyond 9e15 cases it is as precise as a double.
+    """
+    return _to_six_decimals(*map(F.sum, _exact_parts(amount)))
+
+
+def subtotal(amount: Column | str) -> Column:
+    """Aggregate: a ``total`` before rounding, which can be stored and combined with others."""
+    return F.struct(*(F.sum(part).alias(name) for name, part in zip(SUBTOTAL_PARTS, _exact_parts(amount))))
+
+
+def combined_subtotal(column: str) -> Column:
+    """Aggregate: the subtotal of subtotals."""
+    return F.struct(*(F.sum(f"{column}.{name}").alias(name) for name in SUBTOTAL_PARTS))
+
+
+def rounded_subtotal(parts: Column) -> Column:
+    """The total that a subtotal stands for."""
+    return _to_six_decimals(*(parts[name] for name in SUBTOTAL_PARTS))
 
 
 def denoise(number: Column) -> Column:
