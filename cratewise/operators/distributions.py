@@ -127,7 +127,7 @@ def box_plot(counts: DataFrame, quartiles: Mapping[str, Sequence[float]]) -> Dat
     below, above = value < F.col("lower_fence") - NOISE, value > F.col("upper_fence") + NOISE
     inside = F.when(~below & ~above, value)
     return (
-        counts.join(limits, "metric")
+        counts.join(F.broadcast(limits), "metric")
         .groupBy("metric")
         .agg(
             F.sum(rows).alias("row_count"),

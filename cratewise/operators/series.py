@@ -51,11 +51,14 @@ FEATURE_TABLE = (*PANEL, *SEASON, *HISTORY)
 
 
 def with_supplier_group(clean: DataFrame, named: DataFrame | None) -> DataFrame:
-    """Add ``supplier_group``: the supplier if ``named`` lists it, else OTHER. Without a list everyone is named."""
+    """Add ``supplier_group``: the supplier if ``named`` lists it, else OTHER. Without a list everyone is named.
+
+    The list is a top few, so it is broadcast; joining by supplier would send a dominant one to a single task.
+    """
     if named is None:
         return clean.withColumn("supplier_group", F.col("supplier"))
     groups = named.select("supplier", F.col("supplier").alias("supplier_group"))
-    return clean.join(groups, "supplier", "left").fillna({"supplier_group": OTHER_SUPPLIERS})
+    return clean.join(F.broadcast(groups), "supplier", "left").fillna({"supplier_group": OTHER_SUPPLIERS})
 
 
 def monthly_panel(clean: DataFrame, named: DataFrame | None) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import atexit
 import posixpath
+import shutil
 import sys
 import tempfile
 from collections.abc import Callable, Iterable, Sequence
@@ -41,11 +43,17 @@ def build_session(app_name: str = "cratewise", overrides: dict[str, str] | None
     return SparkSession.builder.appName(app_name).config(map=SESSION_DEFAULTS | (overrides or {})).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the executors live in the session's own process."""
+    master = spark.sparkContext.master
+    return master == "local" or master.startswith("local[")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
-    A local session without the setting gets a temporary folder. On a cluster that would lose data with the
-    machine, so there the setting is required.
+    A local session without the setting gets a temporary folder, which goes when the program ends. On a cluster that
+    would lose data with the machine, so there the setting is required.
     """
     context, configured = spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None)
     current = context.getCheckpointDir()
@@ -53,9 +61,11 @@ def shared_folder(spark: SparkSession) -> str:
         if not posixpath.dirname(current or "").endswith(posixpath.normpath(urlsplit(configured).path)):
             context.setCheckpointDir(configured)
     elif current is None:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise ConfigurationError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="cratewise-"))
+        own_folder = tempfile.mkdtemp(prefix="cratewise-")
+        atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+        context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 
