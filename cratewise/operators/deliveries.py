@@ -2,27 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cratewise.functions.numbers import total
 from cratewise.functions.periods import date_literal
-from cratewise.operators.marts import supplier_sales
-from cratewise.runtime import materialize
 
-# The largest supplier list that is sent to every executor, and what a row costs there besides its name.
-BROADCAST_BYTES = 64 * 2**20
-_BYTES_PER_ROW = 64
 
+def months_of(clean: DataFrame) -> list[date]:
+    """The months that clean rows cover; the calendar bounds their number."""
+    return [month for (month,) in clean.select("period_date").distinct().collect()]
 
-def in_delivered_months(delivery: DataFrame) -> Column:
-    """Whether a row's month is one that the clean delivery covers.
 
-    The months are listed as constants, at most one per month of the calendar, so that a table partitioned by
-    month is pruned.
-    """
-    months = delivery.select("period_date").distinct().collect()
-    return F.col("period_date").isin([date_literal(month) for (month,) in months])
+def in_months(months: Sequence[date]) -> Column:
+    """Whether a row's month is one of these. They are constants, so a table partitioned by month is pruned."""
+    return F.col("period_date").isin(list(map(date_literal, months)))
+
+
+def in_delivered_months(delivery: DataFrame) -> Column:
+    """Whether a row's month is one that the clean delivery covers."""
+    return in_months(months_of(delivery))
 
 
 def merge_months(stored: DataFrame, delivery: DataFrame) -> DataFrame:
@@ -30,24 +32,6 @@ def merge_months(stored: DataFrame, delivery: DataFrame) -> DataFrame:
     return stored.where(~in_delivered_months(delivery)).unionByName(delivery)
 
 
-def supplier_mart_changes(
-    stored: DataFrame, delivery: DataFrame, broadcast_bytes: int = BROADCAST_BYTES
-) -> tuple[DataFrame, DataFrame]:
-    """The suppliers that a delivery affects, and their new rows of the supplier mart.
-
-    An affected supplier without a new row has no sales left. Distinct product counts cannot be adjusted by
-    differences, so the rows are summed again. A short list of suppliers picks their lines out during the scan. A
-    long one is applied after summing, because joining lines by supplier would send a dominant one to a single task.
-    """
-    delivered = in_delivered_months(delivery)
-    affected = materialize(stored.where(delivered).select("supplier").union(delivery.select("supplier")).distinct())
-    lines = stored.where(~delivered).unionByName(delivery)
-    (size,) = affected.agg(F.sum(F.octet_length("supplier") + _BYTES_PER_ROW)).first()
-    if (size or 0) <= broadcast_bytes:
-        return affected, supplier_sales(lines.join(F.broadcast(affected), "supplier", "left_semi"))
-    return affected, materialize(supplier_sales(lines)).join(affected, "supplier", "left_semi")
-
-
 def metric_changes(stored: DataFrame, delivery: DataFrame) -> DataFrame:
     """The sales of the delivered months that are ``new``, ``removed`` or ``changed``, going by their change hashes.
 

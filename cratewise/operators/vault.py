@@ -26,20 +26,22 @@ ENTITIES = {
     "dv.sat_product": ("product_hk", "item_description", "item_type"),
     "dv.sat_sales_metrics": ("sales_link_hk", *AMOUNTS, "metrics_hashdiff"),
 }
+# The tables that grow with the sales. Their key hashes the month, so rows of different months are never equal.
+PER_SALE = ("dv.link_sales", "dv.sat_sales_metrics")
 
 
-def vault_rows(clean: DataFrame, table_name: str) -> DataFrame:
-    """The rows that one load of clean sales gives a vault table.
+def vault_rows(clean: DataFrame, table_name: str, *more: str) -> DataFrame:
+    """The rows that one load of clean sales gives a vault table, with ``more`` columns that their key determines.
 
     There are far fewer months, suppliers and products than sales, so their keys are hashed once per member
     instead of being hashed, or read and shuffled, once per sale.
     """
     key, *attributes = ENTITIES[table_name]
-    if key != "sales_link_hk":
+    if table_name not in PER_SALE:
         _, hashed = BUSINESS_KEYS[key]
         members = clean.select(*sorted({*hashed, *attributes}), *AUDIT).distinct()
         clean = with_business_keys(members, [key])
-    return clean.select(key, *attributes, *AUDIT).distinct()
+    return clean.select(key, *attributes, *AUDIT, *more).distinct()
 
 
 def unseen_rows(candidates: DataFrame, stored: DataFrame) -> DataFrame:
@@ -48,7 +50,7 @@ def unseen_rows(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     History is first narrowed to the rows that the load repeats. When Spark finds the load small enough to
     broadcast, history is then only scanned, whereas a direct anti join would always shuffle it.
     """
-    identity = [name for name in candidates.columns if name not in AUDIT]
+    identity = [name for name in stored.columns if name not in AUDIT]
     repeated = stored.join(candidates, identity, "left_semi")
     return candidates.join(repeated, identity, "left_anti")
 

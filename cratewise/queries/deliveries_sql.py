@@ -1,7 +1,7 @@
 """The effects of a later delivery stated in DuckDB SQL."""
 
 from cratewise.queries.cleaning_sql import CLEAN_DELIVERY, CLEAN_SALES
-from cratewise.queries.warehouse_sql import BALANCED_TOTALS, MARTS, VAULT, over_clean
+from cratewise.queries.warehouse_sql import BALANCED_TOTALS, MART_TOTALS, MARTS, VAULT, over_clean
 
 _BOTH = f"WITH base AS MATERIALIZED ({CLEAN_SALES}), delivery AS MATERIALIZED ({CLEAN_DELIVERY})"
 
@@ -14,6 +14,11 @@ UNION ALL SELECT *, 'update' FROM delivery
 MERGED_SUPPLIER_MART = over_clean(MARTS["mart.dm_supplier_sales"], MERGED_SALES)
 MERGED_RECONCILIATION = over_clean(BALANCED_TOTALS, MERGED_SALES)
 
+MART_TOTALS_AROUND_A_REBUILD = f"""
+SELECT 'stopped' AS moment, * FROM ({over_clean(MART_TOTALS)})
+UNION ALL SELECT 'finished', * FROM ({over_clean(MART_TOTALS, MERGED_SALES)})
+"""
+
 
 def _versions(rows: str) -> str:
     return f"""(SELECT sales_link_hk, period_date, list_sort(list(metrics_hashdiff)) AS hashes,

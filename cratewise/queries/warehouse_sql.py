@@ -56,11 +56,10 @@ MART_ROW_COUNTS = over_clean(_per_table("count(*) AS row_count", MARTS))
 _PUBLISHED = "count(*) AS row_count, sum(source_rows)::BIGINT AS source_rows, fsum(retail_sales) AS retail_sales"
 PUBLISHED_MART_TOTALS = over_clean(_per_table(_PUBLISHED, MARTS))
 
-BALANCED_TOTALS = _per_table(
-    """sum(source_rows)::BIGINT AS source_rows, fsum(retail_sales) AS retail_sales,
-       fsum(retail_transfers) AS retail_transfers, fsum(warehouse_sales) AS warehouse_sales, true AS balanced""",
-    {"raw.sales_raw": f"SELECT {SUMS} FROM clean", **MARTS},
-)
+_TOTALS = """sum(source_rows)::BIGINT AS source_rows, fsum(retail_sales) AS retail_sales,
+             fsum(retail_transfers) AS retail_transfers, fsum(warehouse_sales) AS warehouse_sales"""
+MART_TOTALS = _per_table(f"count(*) AS row_count, {_TOTALS}", MARTS)
+BALANCED_TOTALS = _per_table(f"{_TOTALS}, true AS balanced", {"raw.sales_raw": f"SELECT {SUMS} FROM clean", **MARTS})
 MART_RECONCILIATION = over_clean(BALANCED_TOTALS)
 
 VAULT_KEY_CONFLICTS = over_clean(

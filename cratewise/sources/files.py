@@ -28,6 +28,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def holds_data(spark: SparkSession, path: str) -> bool:
+    """Whether a folder is there and has more in it than markers and unfinished files."""
+    system, location = _locate(spark, path)
+    entries = system.listStatus(location) if system.exists(location) else ()
+    return any(not entry.getPath().getName().startswith(("_", ".")) for entry in entries)
+
+
+def absolute(spark: SparkSession, path: str) -> str:
+    """A location with its file system and all its folders, as Spark's readers take it."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """A location as a full URI, which means the same on every machine."""
     system, location = _locate(spark, path)

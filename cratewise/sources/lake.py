@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable, Mapping
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,15 +16,29 @@ from cratewise.errors import IncompleteOutputError
 from cratewise.runtime import concurrently, literal_table, union_all
 from cratewise.sources import files
 from cratewise.sources.csv_files import read_csv, write_csv
+from cratewise.sources.releases import SLOT, Release, slot_folder
+
+# The member of a document that lists folders, beside the document, without which it is worthless.
+FOLDERS = "folders"
 
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table named ``layer.table``. Its schema is declared unless the columns depend on the data."""
+    """A stored table named ``layer.table``. Its schema is declared unless the columns depend on the data.
+
+    ``hidden`` declares columns that are stored to partition the table but that readers do not see. Tables with the
+    same ``release`` can be replaced together and stay readable meanwhile; they have one partition column at most.
+    """
 
     name: str
     schema: str | None = None
     partition_by: tuple[str, ...] = ()
+    hidden: str | None = None
+    release: str | None = None
+
+    @property
+    def stored_schema(self) -> str:
+        return ", ".join(filter(None, (self.schema, self.hidden)))
 
 
 class Lake:
@@ -52,68 +66,109 @@ class Lake:
         for layer in layers:
             files.make_folder(self.spark, self.path(layer))
 
-    def is_complete(self, name: str) -> bool:
-        """Whether an output was written to its end. Spark gives a folder its marker after all data files."""
-        marker = f"{self.path(name)}/{files.SUCCESS_MARKER}"
-        return files.exists(self.spark, marker) or self.read_document(name) is not None
+    def release_of(self, table: Table) -> Release:
+        """The release in force for a table that belongs to one."""
+        return Release.latest(self.spark, self._release_path(table))
 
-    def require(self, name: str) -> None:
+    def is_complete(self, output: Table | str) -> bool:
+        """Whether an output was written to its end. Spark gives a folder its marker after all data files."""
+        if isinstance(output, Table) and output.release:
+            live = self.release_of(output).live.get(output.name)
+            return live is not None and self._holds_data(output.name, live)
+        name = name_of(output)
+        if files.exists(self.spark, f"{self.path(name)}/{files.SUCCESS_MARKER}"):
+            return True
+        document = self.read_document(name)
+        folders = document.get(FOLDERS, ()) if isinstance(document, dict) else ()
+        return document is not None and self._holds_data(name, folders)
+
+    def require(self, output: Table | str) -> None:
         """Fail if an output is missing or half written, so that it cannot pass for a smaller one."""
-        if not self.is_complete(name):
-            raise IncompleteOutputError(f"{name} is missing or incomplete under {self.root}")
+        if not self.is_complete(output):
+            raise IncompleteOutputError(f"{name_of(output)} is missing or incomplete under {self.root}")
 
-    def read(self, table: Table) -> DataFrame:
-        """A stored table."""
-        self.require(table.name)
+    def read(self, table: Table, where: Column | None = None) -> DataFrame:
+        """A stored table, or the rows that meet a condition, which may use the hidden columns."""
+        self.require(table)
         path = self.path(table.name)
         if table.schema is None:
-            return self.spark.read.parquet(path)
-        schema = StructType.fromDDL(table.schema)
-        stored = self.spark.read.schema(schema).parquet(path)
-        return stored.select(*schema.names) if table.partition_by else stored
+            stored = self.spark.read.parquet(path)
+        elif table.release is None:
+            stored = self.spark.read.schema(table.stored_schema).parquet(path)
+        elif live := [f"{path}/{folder}" for folder in self.release_of(table).live[table.name]]:
+            stored = self.spark.read.schema(table.stored_schema).option("basePath", path).parquet(*live)
+        else:
+            stored = self._empty(table)
+        chosen = stored if where is None else stored.where(where)
+        return chosen.select(*StructType.fromDDL(table.schema).names) if table.schema else chosen
 
     def write(self, table: Table, rows: DataFrame) -> None:
         """Replace a table."""
-        self._writer(table, rows, "overwrite").option("partitionOverwriteMode", "static").save()
-        if self._is_mid_merge(table):
-            self.write_document(_merge_state(table), {"rewriting": False})
+        if table.release:
+            self.write_together({table: rows})
+        else:
+            _writer(rows, table.partition_by, "static").parquet(self.path(table.name), "overwrite")
 
     def write_all(self, outputs: Mapping[Table, Callable[[], DataFrame]]) -> None:
         """Build and replace independent tables side by side."""
         concurrently(self.spark, (lambda table=table: self.write(table, outputs[table]()) for table in outputs))
 
+    def write_together(
+        self, outputs: Mapping[Table, DataFrame], partitions: Sequence[Any] | None = None, **notes: Any
+    ) -> None:
+        """Replace tables of one release as a single change. The new rows may be computed from the old.
+
+        With ``partitions``, the partitioned tables among them keep all partitions but those with these values, each
+        of which must get rows. The ``notes`` take effect at the same moment as the rows.
+        """
+        (release_path,) = {self._release_path(table) for table in outputs}
+        before = Release.latest(self.spark, release_path)
+
+        def prepare(table: Table) -> list[str]:
+            written = self.write_spare(table, outputs[table], before, partitions)
+            return written if partitions is None else written + before.beside(table.name, written)
+
+        folders = concurrently(self.spark, (partial(prepare, table) for table in outputs))
+        Release.publish(self.spark, release_path, {table.name: live for table, live in zip(outputs, folders)}, notes)
+
+    def write_spare(self, table: Table, rows: DataFrame, before: Release, values: Sequence[Any] | None) -> list[str]:
+        """Write a table, or its partitions with these values, where readers do not look yet. Returns the folders."""
+        if not table.partition_by:
+            folder = slot_folder(before.spare_slot(table.name))
+            _writer(rows, (), "static").parquet(f"{self.path(table.name)}/{folder}", "overwrite")
+            return [folder]
+        (column,) = table.partition_by
+        if values is None:
+            values = [value for (value,) in rows.select(column).distinct().collect()]
+        slots = {value: before.spare_slot(table.name, {column: value}) for value in values}
+        in_second = F.col(column).cast("string").isin([str(value) for value, slot in slots.items() if slot])
+        placed = rows.withColumn(SLOT, in_second.cast("int"))
+        _writer(placed, (column, SLOT), "dynamic").parquet(self.path(table.name), "overwrite")
+        return [slot_folder(slot, {column: value}) for value, slot in slots.items()]
+
     def store(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace a table and return it as stored, so that later steps do not compute the rows again."""
         self.write(table, rows)
         return self.read(table)
 
     def create_if_absent(self, *tables: Table) -> None:
-        """Start tables that are filled step by step."""
-        absent = (table for table in tables if not files.exists(self.spark, self.path(table.name)))
-        self.write_all({table: partial(literal_table, self.spark, [], table.schema) for table in absent})
+        """Start tables that are filled step by step. An unfinished one without rows is started anew."""
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows to a table."""
-        self._writer(table, rows, "append").save()
+        def is_absent(table: Table) -> bool:
+            if self.is_complete(table):
+                return False
+            path = self.path(table.name)
+            return not files.exists(self.spark, path) or self.spark.read.schema(table.schema).parquet(path).isEmpty()
 
-    def replace_partitions(self, table: Table, rows: DataFrame) -> None:
-        """Replace the partitions that the rows fall into and leave the files of all others alone."""
-        self._writer(table, rows, "overwrite").option("partitionOverwriteMode", "dynamic").save()
+        self.write_all({table: partial(self._empty, table) for table in filter(is_absent, tables)})
 
-    def merge(self, table: Table, changed_keys: DataFrame, rows: DataFrame) -> None:
-        """Swap the stored rows of ``changed_keys`` for ``rows``, which inserts, updates and deletes by key.
+    def append(self, table: Table, rows: DataFrame) -> None:
+        """Add rows to a table outside any release."""
+        _writer(rows, table.partition_by, "static").parquet(self.path(table.name), "append")
 
-        Parquet files cannot be changed in place, so this rewrites the table and suits summaries, not facts. The
-        result goes to a standby copy first. If the rewrite is interrupted, the next merge finishes it from there,
-        so a merge that was stopped at any point can simply be run again.
-        """
-        standby = replace(table, name=f"standby.{table.name}")
-        if self._is_mid_merge(table):
-            self.write(table, self.read(standby))
-        untouched = self.read(table).join(changed_keys, changed_keys.columns, "left_anti")
-        merged = self.store(standby, rows.unionByName(untouched).hint("rebalance"))
-        self.write_document(_merge_state(table), {"rewriting": True})
-        self.write(table, merged)
+    def replace_partitions(self, table: Table, rows: DataFrame) -> None:
+        """In a table outside any release, replace the partitions that the rows fall into and leave the others alone."""
+        _writer(rows, table.partition_by, "dynamic").parquet(self.path(table.name), "overwrite")
 
     def export(self, name: str, rows: DataFrame) -> None:
         """Replace a CSV export."""
@@ -142,35 +197,49 @@ class Lake:
         zeros = literal_table(self.spark, [(table.name, 0) for table in tables], "table_name string, rows bigint")
         ones = (
             self.read(table).select(F.lit(table.name).alias("table_name"), F.lit(1).alias("rows"))
-            for table in tables
-            if self.is_complete(table.name)
+            for table in filter(self.is_complete, tables)
         )
         return union_all([zeros, *ones]).groupBy("table_name").agg(F.sum("rows").alias("row_count"))
 
     def register(self, tables: Iterable[Table], prefix: str = "") -> None:
-        """Make stored tables available to SQL, each layer as a catalog database. No data is copied.
+        """Make stored tables that have rows answer SQL by name, each layer as a catalog database. Nothing is copied.
 
-        Lakes that share a catalog need a ``prefix`` each. Call this again after tables were rewritten.
+        The names are views on the lake's files, so they follow later writes and releases. Register again only if a
+        table's columns have changed. Lakes that share a catalog need a ``prefix`` each.
         """
         for table in tables:
-            name = prefix + table.name
+            name, source = prefix + table.name, self._sql_path(self.path(table.name))
+            columns = ", ".join(f"`{column}`" for column in self.read(table).columns)
+            query = f"SELECT {columns} FROM parquet.{source}"
+            if table.release:
+                folder = " || '/' || ".join(f"'{column}=' || {column}" for column in (*table.partition_by, SLOT))
+                records = self._sql_path(self._release_path(table))
+                live = f"SELECT max_by(live.`{table.name}`, number) FROM json.{records}"
+                query += f" WHERE array_contains(({live}), {folder})"
             self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:layer)", {"layer": name.split(".")[0]})
-            if not self.spark.catalog.tableExists(name):
-                self.spark.catalog.createTable(name, self.path(table.name), "parquet")
-            if table.partition_by:
-                self.spark.sql("REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS", {"name": name})
-            self.spark.catalog.refreshTable(name)
+            self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+
+    def _release_path(self, table: Table) -> str:
+        return self.path(f"release.{table.release}")
+
+    def _holds_data(self, name: str, folders: Iterable[str]) -> bool:
+        return all(files.holds_data(self.spark, f"{self.path(name)}/{folder}") for folder in folders)
+
+    def _empty(self, table: Table) -> DataFrame:
+        return literal_table(self.spark, [], table.stored_schema)
+
+    def _sql_path(self, path: str) -> str:
+        return f"`{files.absolute(self.spark, path).replace('`', '``')}`"
 
-    def _is_mid_merge(self, table: Table) -> bool:
-        return self.read_document(_merge_state(table)) == {"rewriting": True}
 
-    def _writer(self, table: Table, rows: DataFrame, mode: str) -> DataFrameWriter:
-        if table.partition_by:
-            # Without this every task writes a sliver of every partition. Spark splits the large ones again.
-            rows = rows.hint("rebalance", *table.partition_by)
-        writer = rows.write.format("parquet").mode(mode).option("path", self.path(table.name))
-        return writer.options(**files.WITH_SUCCESS_MARKER).partitionBy(*table.partition_by)
+def name_of(output: Table | str) -> str:
+    """The name of a table or of another output."""
+    return output.name if isinstance(output, Table) else output
 
 
-def _merge_state(table: Table) -> str:
-    return f"journal.merge.{table.name}"
+def _writer(rows: DataFrame, partition_by: Sequence[str], overwriting: str) -> DataFrameWriter:
+    if partition_by:
+        # Without this every task writes a sliver of every partition. Spark splits the large ones again.
+        rows = rows.hint("rebalance", *partition_by)
+    options = files.WITH_SUCCESS_MARKER | {"partitionOverwriteMode": overwriting}
+    return rows.write.options(**options).partitionBy(*partition_by)

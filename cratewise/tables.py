@@ -7,6 +7,8 @@ fitted models.
 
 from __future__ import annotations
 
+from functools import partial
+
 from cratewise.columns import (
     AMOUNTS,
     AUDIT,
@@ -18,10 +20,12 @@ from cratewise.columns import (
     SALE_IDENTITY,
     SERIES,
     SOURCE_FIELDS,
+    SUBTOTALS,
     TOTALS,
 )
+from cratewise.functions.numbers import SUBTOTAL_PARTS
 from cratewise.operators.series import FEATURE_TABLE, HISTORY, SALES_LAGS
-from cratewise.operators.vault import ENTITIES
+from cratewise.operators.vault import ENTITIES, PER_SALE
 from cratewise.sources.lake import Table
 
 _COLUMNS_OF_TYPE = {
@@ -29,12 +33,14 @@ _COLUMNS_OF_TYPE = {
     "int": (*PERIOD_FIELDS, "quarter", "place"),
     "bigint": (
         *("row_id", "batch_id", "source_rows", "suppliers_count", "products_count", "months_seen"),
-        *("raw_rows", "invalid_period_rows", "late_rows"),
+        *("raw_rows", "invalid_period_rows", "late_rows", "bucket"),
     ),
     "double": (*AMOUNTS, *TOTALS, *HISTORY, "month_sin", "month_cos", "forecast_retail_sales"),
     "boolean": ("is_outlier", "is_negative"),
     "date": ("period_date", "next_period", "oldest_period", "received_day"),
     "timestamp_ntz": ("load_dttm",),
+    "array<date>": ("months",),
+    f"struct<{', '.join(f'{part} double' for part in SUBTOTAL_PARTS)}>": tuple(SUBTOTALS.values()),
 }
 _TYPES = {name: kind for kind, names in _COLUMNS_OF_TYPE.items() for name in names}
 
@@ -49,6 +55,13 @@ SOURCE_FIELDS_SCHEMA = ", ".join(f"{name} string" for name in SOURCE_FIELDS)
 LANDED_METADATA = "landing.source_columns"
 LANDED_SALES = "landing.sales"
 LANDED_SALES_SCHEMA = f"request_id bigint, record_no int, {SOURCE_FIELDS_SCHEMA}"
+_REQUEST = "request_id bigint, request_year int, request_month int, expected_records bigint, url string"
+_ANSWER = (
+    "request_id bigint, fetched_at timestamp_ntz, http_status int, body_text string, "
+    "outcome string, record_count int, served boolean, run_no int"
+)
+FETCH_REQUESTS = Table("landing.requests", _REQUEST, release="fetch")
+FETCH_ANSWERS = Table("landing.answers", _ANSWER, ("run_no",), release="fetch")
 UNSERVED_REQUESTS = Table("report.unserved_requests")
 EXTRACT_ROWS_BY_MONTH = Table("report.extract_rows_by_month")
 REFUSED_FILES = Table("report.refused_files")
@@ -66,16 +79,26 @@ SALES = Table("raw.sales_raw", schema_of(*CLEAN), _BY_MONTH)
 SOURCE_COLUMNS = Table(
     "raw.source_columns", "name string, field_name string, data_type string, description string, position int"
 )
-VAULT = tuple(Table(name, schema_of(*columns, *AUDIT)) for name, columns in ENTITIES.items())
+_BY_HIDDEN_MONTH = {"partition_by": _BY_MONTH, "hidden": schema_of(*_BY_MONTH)}
+VAULT = tuple(
+    Table(name, schema_of(*columns, *AUDIT), **(_BY_HIDDEN_MONTH if name in PER_SALE else {}))
+    for name, columns in ENTITIES.items()
+)
 HUB_PERIOD, HUB_SUPPLIER, HUB_PRODUCT, LINK_SALES, SAT_PRODUCT, SAT_SALES_METRICS = VAULT
 
 _SUMS = (*TOTALS, "source_rows")
-_MONTH_MEASURES = (*_SUMS, "suppliers_count", "products_count")
-MONTHLY_MART = Table("mart.dm_monthly_sales", schema_of(*PERIOD, *_MONTH_MEASURES))
-ITEM_TYPE_MART = Table("mart.dm_item_type_sales", schema_of(*PERIOD, "item_type", *_SUMS))
-SUPPLIER_MART = Table("mart.dm_supplier_sales", schema_of("supplier", *_SUMS, "products_count"))
-SUPPLIER_TYPE_MART = Table("mart.dm_ml_sales", schema_of(*PERIOD, "supplier", "item_type", *_SUMS), _BY_MONTH)
+_MONTH_COUNTS = ("source_rows", "suppliers_count", "products_count")
+_mart = partial(Table, release="marts")
+MONTHLY_MART = _mart("mart.dm_monthly_sales", schema_of(*PERIOD, *TOTALS, *_MONTH_COUNTS))
+ITEM_TYPE_MART = _mart("mart.dm_item_type_sales", schema_of(*PERIOD, "item_type", *_SUMS))
+SUPPLIER_MART = _mart("mart.dm_supplier_sales", schema_of("supplier", *_SUMS, "products_count"))
+SUPPLIER_TYPE_MART = _mart("mart.dm_ml_sales", schema_of(*PERIOD, "supplier", "item_type", *_SUMS), _BY_MONTH)
 MARTS = (MONTHLY_MART, ITEM_TYPE_MART, SUPPLIER_MART, SUPPLIER_TYPE_MART)
+# What a delivery needs to update the supplier mart.
+SUPPLIER_LEDGER = (
+    _mart("stage.supplier_months", schema_of("supplier", "period_date", *SUBTOTALS.values(), "source_rows"), _BY_MONTH),
+    _mart("stage.supplier_items", schema_of("supplier", "item_code", "months")),
+)
 MONTHLY_SKETCHES = Table("mart.monthly_sketches", "period_date date, suppliers binary, products binary")
 
 EDA_SUMMARY = Table("report.eda_summary")
@@ -112,13 +135,16 @@ SEGMENT_SUMMARY = Table("report.segment_summary")
 _BY_BATCH = ("batch_id",)
 STREAMED_SALES = Table("stage.sales_stream", schema_of(*CLEAN, "batch_id"), _BY_BATCH)
 STAGE_VAULT_BATCH = Table("stage.vault_batch", schema_of(*CLEAN))
-MONTH_INCREMENTS = Table("stage.month_increments", schema_of("period_date", *_MONTH_MEASURES, "batch_id"), _BY_BATCH)
-SERIES_INCREMENTS = Table(
-    "stage.series_increments", schema_of("item_type", "supplier", "period_date", "retail_sales", "batch_id"), _BY_BATCH
+MONTH_SUMS = _mart("stage.month_sums", schema_of("period_date", *SUBTOTALS.values(), *_MONTH_COUNTS))
+_in_buckets = partial(Table, partition_by=("bucket",), release="series_lags")
+SERIES_SUMS = _in_buckets(
+    "stage.series_sums",
+    schema_of("item_type", "supplier", "period_date", "retail_sales_subtotal", "months_seen", "bucket"),
 )
-SERIES_LAGS = Table(
+SERIES_LAGS = _in_buckets(
     "mart.series_lags",
     schema_of("item_type", "supplier", "months_seen", "next_period", *SALES_LAGS, "sales_rolling_mean_3"),
+    hidden=schema_of("bucket"),
 )
 INTAKE = Table(
     "report.intake", schema_of("received_day", "raw_rows", "invalid_period_rows", "late_rows", "oldest_period")
