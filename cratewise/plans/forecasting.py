@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cratewise import tables
-from cratewise.columns import SERIES
+from cratewise.columns import PERIOD, SERIES
 from cratewise.learning import evaluation
 from cratewise.learning.correlation import correlation_matrix
 from cratewise.learning.dataset import Dataset
@@ -15,7 +15,7 @@ from cratewise.learning.forest import Forest
 from cratewise.learning.ranking import feature_ranking
 from cratewise.learning.screening import screen
 from cratewise.operators.marts import top_suppliers
-from cratewise.operators.series import feature_table, monthly_panel, rows_by_item_type
+from cratewise.operators.series import feature_table, monthly_panel, next_month_features, rows_by_item_type
 from cratewise.runtime import concurrently, materialize
 from cratewise.settings import DEFAULTS, Settings
 from cratewise.sources.lake import Lake
@@ -101,6 +101,14 @@ def train_and_publish(lake: Lake, settings: Settings = DEFAULTS) -> DataFrame:
     return metrics.select(*metrics.drop("model_type").columns, forecast_rows, "model_type")
 
 
+def published_forecast(lake: Lake) -> DataFrame:
+    """The stored forecast beside each series' last sales and its three-month mean."""
+    history = ("sales_lag_1", "sales_rolling_mean_3")
+    upcoming = next_month_features(lake.read(tables.FEATURES)).select(*SERIES, *history)
+    forecast = lake.read(tables.FORECAST).join(upcoming, list(SERIES))
+    return forecast.select(*PERIOD, *SERIES, *history, "forecast_retail_sales")
+
+
 def forecast_with_saved_model(lake: Lake, clean: DataFrame) -> DataFrame:
     """Next month's feature rows of these sales, with the forecast of the model in the lake."""
     return Forecaster.load(lake, tables.FORECAST_MODEL).forecast(clean)
