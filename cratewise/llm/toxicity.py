@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -46,11 +47,12 @@ class ToxicitySettings:
     reaches ``min_association`` (15 is a chance of about 1 in 10,000; 0 admits every term). The strongest come first,
     up to ``max_terms`` terms and ``max_postings`` entries in the index, which bounds what is sent to the executors.
     Each of the ``neighbours`` votes with its similarity. A cosine cannot see how thinly the terms are spread, so the
-    text's words per term found, times ``dilution``, are further votes for harmless.
+    words per term in the text's densest ``passage_words``, times ``dilution``, are further votes for harmless.
     """
 
-    neighbours: int = 25
+    neighbours: int = 50
     dilution: float = 0.1
+    passage_words: int = 200
     stem_length: int = 6
     min_association: float = 15.0
     max_examples: int = 50_000
@@ -102,18 +104,42 @@ def _independent_examples(sample: DataFrame) -> DataFrame:
     return stored.join(F.broadcast(firsts.select("doc_id")), "doc_id", "left_semi")
 
 
-def _term_counts(words: Words, stem_length: int, vocabulary: pa.Array | None = None) -> tuple[pa.Array, SparseVectors]:
-    """A vocabulary, by default all terms of these texts, and how often each text holds each of its terms."""
-    encoded = words.values.dictionary_encode()
-    stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(encoded.dictionary, 0, stem_length), STEM_MARK, "")
-    stems = pc.if_else(pc.greater_equal(pc.utf8_length(encoded.dictionary), stem_length), stems, None)
-    forms = pa.concat_arrays([encoded.dictionary, stems])
-    if vocabulary is None:
-        vocabulary = forms.drop_null().unique()
-    terms = pc.index_in(forms, vocabulary).fill_null(-1).to_numpy().reshape(2, -1)[:, encoded.indices.to_numpy()]
-    pairs, counts = np.unique((words.owners() * len(vocabulary) + terms)[terms >= 0], return_counts=True)
-    owners, terms = np.divmod(pairs, len(vocabulary))
-    return vocabulary, SparseVectors(terms, counts, offsets_of(np.bincount(owners, minlength=len(words.counts))))
+class _Hits(NamedTuple):
+    """Where among the ``words`` of some texts the terms of a vocabulary occur, in the order of their ``places``."""
+
+    words: Words
+    vocabulary: pa.Array
+    places: np.ndarray
+    terms: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array, stem_length: int, vocabulary: pa.Array | None = None) -> _Hits:
+        """Look for a vocabulary, by default that of all words and stems in these texts."""
+        words = Words.terms_of(texts)
+        encoded = words.values.dictionary_encode()
+        distinct = encoded.dictionary
+        stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(distinct, 0, stem_length), STEM_MARK, "")
+        stems = pc.if_else(pc.greater_equal(pc.utf8_length(distinct), stem_length), stems, None)
+        if vocabulary is None:
+            vocabulary = pa.concat_arrays([distinct, stems.drop_null().unique()])
+        known = np.column_stack([pc.index_in(forms, vocabulary).fill_null(-1) for forms in (distinct, stems)])
+        terms = known.take(encoded.indices.to_numpy(), axis=0).ravel()
+        found = np.flatnonzero(terms >= 0)
+        return cls(words, vocabulary, found // 2, terms[found])
+
+    def counts(self) -> SparseVectors:
+        """How often each text holds each term."""
+        size = len(self.vocabulary)
+        pairs, counts = np.unique(self.words.owners()[self.places] * size + self.terms, return_counts=True)
+        owners, terms = np.divmod(pairs, size)
+        return SparseVectors(terms, counts, offsets_of(np.bincount(owners, minlength=len(self.words.counts))))
+
+    def words_per_term(self, passage_words: int) -> np.ndarray:
+        """How thinly the terms are spread in the passage of each text that has the most."""
+        owners, most = self.words.owners()[self.places], np.ones_like(self.words.counts)
+        passage_ends = np.minimum(self.places + passage_words, self.words.offsets[owners + 1])
+        np.maximum.at(most, owners, np.searchsorted(self.places, passage_ends) - np.arange(len(owners)))
+        return (np.minimum(self.words.counts, passage_words) + ASSUMED_PLAIN_WORDS) / most
 
 
 def _association(toxic: Column, holders: Column, all_toxic: int, all_examples: int) -> Column:
@@ -130,7 +156,8 @@ def _association(toxic: Column, holders: Column, all_toxic: int, all_examples: i
 def _telling_terms(examples: DataFrame, settings: ToxicitySettings) -> pa.Array:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "text", 2 * SLICE_BYTES):
-            terms, held = _term_counts(Words.terms_of(batch["text"]), settings.stem_length)
+            hits = _Hits.of(batch["text"], settings.stem_length)
+            terms, held = hits.vocabulary, hits.counts()
             in_toxic = held.terms[batch["label"].to_numpy()[owners_of(held.offsets)] == 1]
             toxic, holders = (np.bincount(found, minlength=len(terms)) for found in (in_toxic, held.terms))
             yield pa.record_batch({"term": terms, "toxic": toxic, "holders": holders})
@@ -150,22 +177,23 @@ def _telling_terms(examples: DataFrame, settings: ToxicitySettings) -> pa.Array:
     return pa.array([row.term for row in strongest[:fitting]], pa.string())
 
 
-def _count_terms(batches: Iterator[pa.RecordBatch], vocabulary: pa.Array, stem_length: int) -> Iterator[pa.RecordBatch]:
+def _count_terms(
+    batches: Iterator[pa.RecordBatch], vocabulary: pa.Array, settings: ToxicitySettings
+) -> Iterator[pa.RecordBatch]:
     """Replace ``text`` by the ``terms`` of the vocabulary that it holds, their ``counts`` and ``words_per_term``."""
     for batch in sliced(batches, "text"):
-        words = Words.terms_of(batch["text"])
-        _, held = _term_counts(words, stem_length, vocabulary)
-        found = np.diff(offsets_of(held.weights)[held.offsets])
+        hits = _Hits.of(batch["text"], settings.stem_length, vocabulary)
+        held = hits.counts()
         yield (
             batch.drop_columns("text")
             .append_column("terms", list_array(held.terms.astype(np.int32), held.offsets))
             .append_column("counts", list_array(held.weights.astype(np.int32), held.offsets))
-            .append_column("words_per_term", (words.counts + ASSUMED_PLAIN_WORDS) / np.maximum(found, 1))
+            .append_column("words_per_term", hits.words_per_term(settings.passage_words))
         )
 
 
-def _counted(texts: DataFrame, vocabulary: pa.Array, stem_length: int) -> DataFrame:
-    count = partial(_count_terms, vocabulary=vocabulary, stem_length=stem_length)
+def _counted(texts: DataFrame, vocabulary: pa.Array, settings: ToxicitySettings) -> DataFrame:
+    count = partial(_count_terms, vocabulary=vocabulary, settings=settings)
     added = "terms array<int>, counts array<int>, words_per_term double"
     return texts.mapInArrow(count, f"{texts.drop('text').schema.toDDL()}, {added}")
 
@@ -234,9 +262,9 @@ def fit_toxicity(
     """
     examples = _independent_examples(labelled_sample(documents, labels, label, settings.max_examples, settings.seed))
     vocabulary = _telling_terms(examples, settings)
-    corpus = _counted(documents.select(doc_id(), whole_text()), vocabulary, settings.stem_length)
+    corpus = _counted(documents.select(doc_id(), whole_text()), vocabulary, settings)
     idf = _inverse_frequencies(corpus, len(vocabulary))
-    counted = materialize(_counted(examples, vocabulary, settings.stem_length))
+    counted = materialize(_counted(examples, vocabulary, settings))
     indexed = counted.groupBy("terms", "counts").agg(
         F.min("doc_id").alias("example_id"), F.sum("label").alias("toxic"), F.count("*").alias("examples")
     )
@@ -258,7 +286,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         toxic_share = np.append(model.toxic / model.examples, 0)  # the last is for row -1, an unfilled place
-        for batch in _count_terms(batches, model.vocabulary, model.settings.stem_length):
+        for batch in _count_terms(batches, model.vocabulary, model.settings):
             queries = _tf_idf(batch, model.idf)
             rows, similarity = model.index.search(queries, model.settings.neighbours)
             votes, found = model.vote(similarity, toxic_share[rows], batch["words_per_term"].to_numpy()), rows >= 0
