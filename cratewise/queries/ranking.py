@@ -18,7 +18,7 @@ def pearson_scores(spark: SparkSession, folder: str) -> DataFrame:
 def spearman_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each numeric feature's rank correlation with sales in the train months."""
     data = inputs.dataset(spark, folder)
-    return correlation.spearman_scores(data.train, data.inputs)
+    return correlation.spearman_scores(data.train, data.inputs, data.gapped)
 
 
 def f_regression_scores(spark: SparkSession, folder: str) -> DataFrame:
