@@ -24,6 +24,7 @@ MODEL_TYPE = "RandomForestRegressor"
 # they save. Their size therefore grows with the square root of the table, from the first bound up to the second.
 SMALL_PARTITION_ROWS = 40_000
 LARGE_PARTITION_ROWS = 2_000_000
+MIN_PARTITIONS = 4
 
 # Spark does not account for the memory of split statistics, so only a few forests are fitted at a time.
 SPLIT_STATISTICS_MB = 64
@@ -32,7 +33,7 @@ _fitting = threading.BoundedSemaphore(6)
 
 def _partitions(rows: int) -> int:
     """How many partitions a fit runs on. That does not depend on the cluster, so nor does the model."""
-    wanted = max(1, math.sqrt(rows / SMALL_PARTITION_ROWS), rows / LARGE_PARTITION_ROWS)
+    wanted = max(MIN_PARTITIONS, math.sqrt(rows / SMALL_PARTITION_ROWS), rows / LARGE_PARTITION_ROWS)
     return 2 ** math.ceil(math.log2(wanted))
 
 
