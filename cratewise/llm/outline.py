@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from itertools import pairwise
 
 # Groups of HTML elements, by what they do to the text and the layout.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -39,6 +40,10 @@ FRAME_WORDS = frozenset(
     masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply search
     share sharing sidebar social sponsor sponsored subscribe topbar widget""".split()
 )
+# After these, as in "has-sidebar" or "tag-social", such a word describes the element but does not name it.
+QUALIFIERS = frozenset("category has no tag with without".split())
+# Beside these, as in "post-header", a header is the article's own.
+ARTICLE_WORDS = frozenset("article entry post story".split())
 LANDMARKS = frozenset({"article", "main"})
 
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -50,8 +55,9 @@ _ENDLESS_NUMBER = re.compile(r"&#[0-9]{100,};?")
 class Branch:
     """An element that lays out the page. The ``label`` is its tag with the words of its id and classes.
 
-    Siblings with one label have the same ``twin``, the number of the first, and are told apart by ``ordinal``.
-    ``style`` lists the labels of the children. ``headline`` tells whether the branch's own text has an ``h1``.
+    Siblings with one label have the same ``twin``, the number of the first. Their ``ordinal`` tells them apart where
+    position is layout; paragraphs and the parts of an article all have 0. ``style`` lists the labels of the children.
+    ``headline`` tells whether the branch's own text has an ``h1``.
     """
 
     label: str
@@ -74,7 +80,7 @@ class _Open:
     branch: int
     unread: bool = False
     in_article: bool = False
-    in_landmark: bool = False
+    owns_headers: bool = False
 
 
 class Outline(HTMLParser):
@@ -113,7 +119,7 @@ class Outline(HTMLParser):
             return
 
         outer, given = self._stack[-1], {name: value or "" for name, value in attrs}
-        element = _Open(tag, outer.branch, outer.unread or tag in UNREAD, outer.in_article, outer.in_landmark)
+        element = _Open(tag, outer.branch, outer.unread or tag in UNREAD, outer.in_article, outer.owns_headers)
         if given and ("hidden" in given or _HIDING_STYLE.search(given.get("style", ""))):
             element.unread = True
         if tag in BREAKS and not element.unread:
@@ -137,17 +143,19 @@ class Outline(HTMLParser):
         # The id of a heading or paragraph is an anchor made from its text, and says nothing about the layout.
         names = f"{given.get('role', '')} {given.get('class', '')} {given.get('id', '') if tag in CONTAINERS else ''}"
         words = [word.lower() for word in _NAME_WORDS.findall(names)] if given else []
-        marks = FRAME_WORDS.intersection(words) | FRAME_TAGS.intersection([tag])
-        frame = bool(marks - {"header"} if element.in_landmark else marks)
+        named = {word for before, word in pairwise(["", *words]) if before not in QUALIFIERS}
         landmark = tag in LANDMARKS or given.get("role") in LANDMARKS
-        if frame or landmark or words or (tag in CONTAINERS and not element.in_article):
+        element.owns_headers |= landmark or bool(named & ARTICLE_WORDS)
+        marks = FRAME_WORDS & named | FRAME_TAGS & {tag}
+        frame = bool(marks - {"header"} if element.owns_headers else marks)
+        lays_out = tag in CONTAINERS and not element.in_article
+        if frame or landmark or words or lays_out:
             label = " ".join([tag, *words])
             element.branch = len(self.branches)
             twin = self._twins.setdefault((parent, label), element.branch)
             self.branches.append(Branch(label, parent, twin, self._siblings[twin], frame, landmark))
             self.branches[parent].style.append(label)
-            self._siblings[twin] += 1
-        element.in_landmark |= landmark
+            self._siblings[twin] += lays_out
         element.in_article |= tag == "article"
 
     def _depth(self, tag: str) -> int:

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -23,6 +22,7 @@ from xxhash import xxh3_64_intdigest
 from cratewise.llm.arrays import sliced
 from cratewise.llm.joins import lookup, staged
 from cratewise.llm.outline import Outline
+from cratewise.llm.pruning import ExtractionSettings, RatedBranch, kept_branches
 from cratewise.llm.words import whole_text
 
 HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#\s]+)"
@@ -35,33 +35,18 @@ STYLE_SCHEMA = (
 _DIGITS = re.compile(r"[0-9]+")
 
 
-@dataclass(frozen=True)
-class ExtractionSettings:
-    """A branch goes if nothing in it reaches ``min_importance``, on a scale from 0 to 1.
-
-    A node seen on fewer than ``min_pages`` pages counts as fully important. ``attenuation`` to the power of a node's
-    number of styles is the weight of its descendants against its own presentation. Entropy cannot tell an article
-    from comments or changing adverts, so the importance of a branch that the page itself marks as navigation, advert,
-    comment or the like is multiplied by ``frame_weight``; at 1 such marks are ignored.
-    """
-
-    min_importance: float = 0.4
-    min_pages: int = 2
-    attenuation: float = 0.9
-    frame_weight: float = 0.25
-
-
 def _hash(text: str, seed: int = 0) -> int:
     return xxh3_64_intdigest(text.encode(errors="replace"), seed) >> 1
 
 
 def _page_style(page: dict) -> dict:
     """A page's outline with its nodes and their traits: the style (0 ``chars``) and the blocks that it has there."""
-    outline, nodes, traits = Outline(page["html"]), [], {}
+    outline, nodes, styles = Outline(page["html"]), [], {}
     for branch in outline.branches:
         above = nodes[branch.parent] if nodes else _hash(page["host"] or page["html"])
         nodes.append(_hash(f"{branch.label} {branch.ordinal}", above))
-        traits[nodes[-1], -_hash("/".join(branch.style))] = 0
+        styles.setdefault(nodes[-1], branch.style)
+    traits = {(node, -_hash("/".join(style))): 0 for node, style in styles.items()}
     for number, text in outline.blocks:
         # Dates and counters do not make a template's line new, but in a cell like "12 kg" the number is the content.
         is_figure = outline.branches[number].label.startswith("td") and text.count(" ") <= 1
@@ -113,81 +98,6 @@ def site_style_tree(styles: DataFrame) -> DataFrame:
     )
 
 
-def _weights(branches: list[dict], frame_weight: float) -> list[float]:
-    """The discount of each branch for lying in a frame. A frame around the article itself is only a wrapper."""
-    chars, titled = [branch["chars"] for branch in branches], [branch["headline"] for branch in branches]
-    for number in range(len(branches) - 1, 0, -1):
-        chars[branches[number]["parent"]] += chars[number]
-        titled[branches[number]["parent"]] |= titled[number]
-    weights = [1.0]
-    for number, branch in enumerate(branches[1:], 1):
-        wrapper = titled[number] and 2 * chars[number] > chars[0]
-        weights.append(min(weights[branch["parent"]], frame_weight if branch["frame"] and not wrapper else 1.0))
-    return weights
-
-
-def _composite(branches: list[dict], nodes: list[dict], own: list[float], attenuation: float) -> list[float]:
-    """The composite importance of each branch, from its presentation and the mean of its text and its children."""
-    totals = [importance * branch["chars"] for importance, branch in zip(own, branches)]
-    chars, composite = [branch["chars"] for branch in branches], [0.0] * len(branches)
-    for number in range(len(branches) - 1, -1, -1):
-        node, parent = nodes[number], branches[number]["parent"]
-        below = attenuation ** node["styles"] if chars[number] > branches[number]["chars"] else 1.0
-        composite[number] = (1 - below) * node["presentation"] + below * totals[number] / max(chars[number], 1)
-        if parent >= 0:
-            totals[parent] += composite[number] * chars[number]
-            chars[parent] += chars[number]
-    return composite
-
-
-def _lineage(branches: list[dict], number: int) -> list[int]:
-    """A branch and its ancestors, innermost first."""
-    line = []
-    while number >= 0:
-        line.append(number)
-        number = branches[number]["parent"]
-    return line
-
-
-def _kept_branches(branches: list[dict], nodes: list[dict], settings: ExtractionSettings) -> list[bool]:
-    """Whether the own text of each branch is part of the article."""
-    unproven = {"presentation": 1.0, "content": 1.0}
-    nodes = [node if node["pages"] >= settings.min_pages else node | unproven for node in nodes]
-    weights = _weights(branches, settings.frame_weight)
-    prose = [max(branch["chars"] - branch["link_chars"], 0) for branch in branches]
-    own = [
-        weight * node["content"] * chars / max(branch["chars"], 1)
-        for weight, node, chars, branch in zip(weights, nodes, prose, branches)
-    ]
-    composite = _composite(branches, nodes, own, settings.attenuation)
-    kept = [
-        branch["chars"] > 0 and max(importance, weight * whole) >= settings.min_importance
-        for branch, importance, weight, whole in zip(branches, own, weights, composite)
-    ]
-
-    landmarks = []
-    for number, branch in enumerate(branches):
-        landmarks.append(number if branch["landmark"] or not number else landmarks[branch["parent"]])
-    candidates = [n for n in range(len(branches)) if kept[n] or (prose[n] and landmarks[n] and weights[n] == 1)]
-    if not candidates:
-        return kept
-    headlines = [number for number in candidates if branches[number]["headline"]]
-    headline = max(headlines, key=lambda number: landmarks[number] > 0, default=None)
-    core = max(candidates, key=lambda number: (own[number] * prose[number], prose[number]))
-
-    # The article is the landmark around its headline or its bulk, or else the least branch that holds both.
-    region = landmarks[core if headline is None or not landmarks[headline] else headline]
-    if not region and headline is not None:
-        region = max(set(_lineage(branches, core)) & set(_lineage(branches, headline)))
-    inside = [region == 0]
-    for branch in branches[1:]:
-        inside.append(inside[branch["parent"]] or branch["twin"] == branches[region]["twin"])
-    if branches[region]["landmark"]:
-        # A declared article stays even on a site that shows it again and again.
-        kept[max((number for number in candidates if inside[number]), key=prose.__getitem__)] = True
-    return [(keep and within) or number == headline for number, (keep, within) in enumerate(zip(kept, inside))]
-
-
 def extract_main_text(pages: DataFrame, settings: ExtractionSettings = ExtractionSettings()) -> DataFrame:
     """For every row of ``page_id``, ``url`` and ``html``: the first two and the article's ``text``.
 
@@ -201,14 +111,16 @@ def extract_main_text(pages: DataFrame, settings: ExtractionSettings = Extractio
         for batch in sliced(batches, "text"):
             texts = []
             for page in batch.select(["text", "block_branches", "branches", "figures"]).to_pylist():
-                kept = _kept_branches(page["branches"], page["figures"], settings)
+                rated = [RatedBranch(**branch, **node) for branch, node in zip(page["branches"], page["figures"])]
+                kept = kept_branches(rated, settings)
                 blocks = zip(page["block_branches"], page["text"].split("\n"))
-                texts.append("\n".join(text for number, text in blocks if kept[number]))
+                texts.append("\n".join(text for number, text in blocks if number in kept))
             yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
     styles = staged(page_styles(pages))
     places = styles.select("layout", "nodes").distinct().select("layout", F.posexplode("nodes").alias("place", "node"))
-    figures = F.sort_array(F.collect_list(F.struct("place", "pages", "styles", "presentation", "content")))
+    rating = F.struct("pages", "styles", "presentation", "content").alias("rating")
+    figures = F.sort_array(F.collect_list(F.struct("place", rating)))["rating"]
     layouts = lookup(places, site_style_tree(styles), ["node"], "inner").groupBy("layout").agg(figures.alias("figures"))
     with_figures = lookup(styles.drop("nodes", "traits"), layouts, ["layout"], "inner")
     return with_figures.mapInArrow(prune, "page_id long, url string, text string")

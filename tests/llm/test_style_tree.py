@@ -7,7 +7,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cratewise.llm.outline import Outline
-from cratewise.llm.style_tree import ExtractionSettings, extract_main_text, page_styles, site_style_tree
+from cratewise.llm.pruning import ExtractionSettings
+from cratewise.llm.style_tree import extract_main_text, page_styles, site_style_tree
 from cratewise.runtime import literal_table
 from tests.llm.corpus import in_order, prose, rows_of, with_clashing_columns
 
@@ -20,7 +21,8 @@ TEMPLATES = {
         <section id="comments"><article><p>{{comment}}</p></article></section></main>
         <aside>{{advert}}</aside><form>Your address <input name="a"><button>Send</button></form>""",
     "named": f"""<form><div class="page has-sidebar"><div class="cookieNotice">We use cookies.</div>
-        <div id="nav">{MENU}</div><div class="post post-{{n}}">{{title}}<div class="entry">{{body}}</div></div>
+        <div id="nav">{MENU}</div><div class="post post-{{n}} tag-social"><header>{{title}}</header>
+        <div class="entry">{{body}}</div></div>
         <div class="comment-list"><p>{{comment}}</p></div><div class="sidebar">{{advert}}</div></div></form>""",
     "opaque": f"""<div class="k1">{MENU}</div><div class="xq">{{advert}}</div>
         <div class="zt">{{title}}<div class="b">{{body}}</div></div><div class="uv"><p>{{comment}}</p></div>""",
@@ -104,6 +106,21 @@ def test_lone_pages_and_copies_keep_their_article(spark):
     assert rows_of(extract_main_text(pages(spark, rows))) == articles(rows)
 
 
+def test_paragraphs_with_markup_of_their_own_survive_in_near_copies(spark):
+    def dressed(number: int, wrapper: str, opening: str, closing: str) -> str:
+        title, *paragraphs = article(number)
+        return f"<{wrapper}><h1>{title}</h1>" + "".join(opening + text + closing for text in paragraphs)
+
+    classed = [(2, f"http://a.example/{n}", f"<nav>{n}</nav>" + dressed(2, "article", "<p class=x>", "")) for n in "ab"]
+    # Only the two copies of the long article reach its last paragraphs.
+    boxed = [
+        (number, f"http://b.example/{n}", f"<nav>{n}</nav>" + dressed(number, "div", "<div>", "</div>"))
+        for n, number in zip("abcdefg", (5, 5, 0, 1, 3, 4, 6))
+    ]
+    found = extract_main_text(pages(spark, classed + boxed)).where("page_id IN (2, 5)")
+    assert rows_of(found) == articles(classed + boxed[:2])
+
+
 def test_odd_pages_give_a_text_each(spark):
     hollow = TEMPLATES["bare"].format(n=9, title="", body="")
     long_text = "\n".join(f"Paragraph {n} of very many." for n in range(20_000))
