@@ -49,7 +49,7 @@ class DivergenceRules:
     max_repeat_percent: int = 30
     max_char_distance: float = 0.17
     max_word_distance: float = 0.3
-    max_joint_share: float = 0.8
+    max_joint_share: float = 0.84
     min_chars_to_compare: int = 100
     min_words_to_compare: int = 50
     chance_sigmas: float = 3.3
