@@ -43,7 +43,7 @@ from cratewise.llm.arrays import (
 from cratewise.llm.joins import broadcast_if_small, lookup, row_key, salted_join, shuffle_partitions, staged
 from cratewise.llm.suffix_array import repeated_windows
 from cratewise.llm.words import hash_pairs
-from cratewise.runtime import union_all
+from cratewise.runtime import materialize, union_all
 
 SCAN_BYTES = 1 << 16
 # Up to this size four bucket pointers fit one sort key.
@@ -161,9 +161,9 @@ def _repeated_runs(texts: DataFrame, settings: RepeatSettings, grams: int) -> Da
     """Runs ``text_key, first, count`` of repeated windows in the ``bytes`` of texts that each have ``copies``."""
     length = settings.min_bytes
     stretches = staged(_stretches(texts, length, grams))
-    seen = stretches.groupBy("anchor").agg(F.sum(F.col("sightings") * F.col("copies")).alias("seen"))
-    candidates = lookup(stretches.drop("sightings"), seen.where("seen > 1"), ["anchor"], "inner", load="seen")
-    candidates = staged(candidates.drop("seen"))
+    seen = stretches.groupBy("anchor").agg(F.sum(F.col("sightings") * F.col("copies")).alias("count"))
+    shared = materialize(seen.where("count > 1"))
+    candidates = staged(salted_join(stretches.drop("sightings"), shared.select("anchor"), ["anchor"], "inner", shared))
 
     distinct = candidates.groupBy("anchor", "digest", "count").agg(
         F.sum("copies").alias("copies"), F.min(F.struct("text_key", "first")).alias("place")
