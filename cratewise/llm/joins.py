@@ -14,7 +14,7 @@ from cratewise.sources.files import scratch_folder
 
 BROADCAST_SETTING = "spark.cratewise.broadcastBytes"
 BROADCAST_BYTES = 16 << 20
-ROWS_PER_LANE = 20_000
+ROWS_PER_LANE = 128
 # A key outside the heaviest N holds less than one Nth of the rows.
 HOT_KEYS = 100_000
 
