@@ -14,10 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cratewise.llm.arrays import changes
-from cratewise.llm.joins import lookup, row_key, surviving_rows
+from cratewise.llm.joins import lookup, row_key, shuffle_partitions, staged, surviving_rows
 from cratewise.llm.quotient_filter import QuotientFilter
 from cratewise.llm.words import text_without_space
-from cratewise.runtime import materialize
 
 FINGERPRINTS_PER_FLUSH = 1 << 21
 
@@ -70,13 +69,13 @@ def find_exact_copies(documents: DataFrame, shards: int | None = None) -> DataFr
     and an empty table gives no rows. ``shards`` defaults to the session's shuffle partitions; a shard's filter takes
     about 20 bytes for each distinct text.
     """
-    shards = shards or int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shards = shards or shuffle_partitions(documents)
     rows = documents.select(
         row_key(), F.coalesce(F.length("text"), F.lit(0)).alias("length"), text_without_space().alias("content")
     ).withColumn("fingerprint", _fingerprint(F.col("content")))
 
     suspect = F.col("copies").isNotNull()
-    routed = materialize(
+    routed = staged(
         lookup(rows, repeated_fingerprints(rows, shards), ["fingerprint"], "left", load="copies").select(
             F.col("row_key.doc_id"),
             "row_key",
