@@ -78,12 +78,13 @@ class BlockMaxIndex:
             open_queries = open_queries[(bound > 0) & (bound >= products[open_queries, -1])]
             if not len(open_queries):
                 break
-            blocks = next_blocks[open_queries]
-            seen_rows = np.hstack([rows[open_queries], blocks[:, None] * self.block_size + np.arange(self.block_size)])
-            seen = np.hstack([products[open_queries], self._score_blocks(queries.take(open_queries), blocks)])
+            scores = self._score_blocks(queries.take(open_queries), next_blocks[open_queries])
+            contending = scores.max(axis=1) >= products[open_queries, -1]
+            changed = open_queries[contending]
+            block_rows = next_blocks[changed, None] * self.block_size + np.arange(self.block_size)
+            seen_rows, seen = np.hstack([rows[changed], block_rows]), np.hstack([products[changed], scores[contending]])
             best = np.lexsort((seen_rows, -seen), axis=1)[:, :k]
-            rows[open_queries] = np.take_along_axis(seen_rows, best, axis=1)
-            products[open_queries] = np.take_along_axis(seen, best, axis=1)
+            rows[changed], products[changed] = (np.take_along_axis(both, best, axis=1) for both in (seen_rows, seen))
         return rows, products
 
     def _bounds(self, queries: SparseVectors) -> np.ndarray:

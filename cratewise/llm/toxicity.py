@@ -4,7 +4,7 @@ Texts become TF-IDF vectors, and a block-max index finds each one's neighbours b
 the near ones most, and a logistic curve fitted on leave-one-out votes turns the vote into a probability.
 
 Abuse is a few words in a long text, and over all words the nearest examples are merely those on the same topic. So the
-vectors span only the terms whose presence depends on the label.
+vectors span only the terms that are clearly more common in toxic examples.
 """
 
 from __future__ import annotations
@@ -43,9 +43,11 @@ class ToxicitySettings:
     """Parameters of the model.
 
     At most ``max_examples`` labelled documents are drawn with ``seed``. A text's terms are its lower-case words and
-    their stems of ``stem_length`` characters. A term enters the vocabulary if its G statistic against the label
-    reaches ``min_association`` (15 is a chance of about 1 in 10,000; 0 admits every term). The strongest come first,
-    up to ``max_terms`` terms and ``max_postings`` entries in the index, which bounds what is sent to the executors.
+    their stems of ``stem_length`` characters. A term enters the vocabulary if toxic examples hold it ``min_lift``
+    times as often as harmless ones, with a G statistic of ``min_association`` (15 is a chance of about 1 in 10,000);
+    with both at 0 every term does. The strongest come first, up to ``max_terms`` terms and ``max_postings`` entries
+    in the index, which bounds what is sent to the executors.
+
     Each of the ``neighbours`` votes with its similarity. A cosine cannot see how thinly the terms are spread, so the
     words per term in the text's densest ``passage_words``, times ``dilution``, are further votes for harmless.
     """
@@ -55,6 +57,7 @@ class ToxicitySettings:
     passage_words: int = 200
     stem_length: int = 6
     min_association: float = 15.0
+    min_lift: float = 5.0
     max_examples: int = 50_000
     max_terms: int = 20_000
     max_postings: int = 2_000_000
@@ -162,14 +165,16 @@ def _telling_terms(examples: DataFrame, settings: ToxicitySettings) -> pa.Array:
             toxic, holders = (np.bincount(found, minlength=len(terms)) for found in (in_toxic, held.terms))
             yield pa.record_batch({"term": terms, "toxic": toxic, "holders": holders})
 
-    totals = examples.select(F.count_if(F.col("label") == 1), F.count("*")).first()
+    all_toxic, all_examples = examples.select(F.count_if(F.col("label") == 1), F.count("*")).first()
+    toxic_rate = F.col("toxic") / max(all_toxic, 1)
+    harmless_rate = (F.col("holders") - F.col("toxic")) / max(all_examples - all_toxic, 1)
     strongest = (
         examples.select("label", "text")
         .mapInArrow(count, "term string, toxic long, holders long")
         .groupBy("term")
         .agg(F.sum("toxic").alias("toxic"), F.sum("holders").alias("holders"))
-        .withColumn("association", _association(F.col("toxic"), F.col("holders"), *totals))
-        .where(F.col("association") >= settings.min_association)
+        .withColumn("association", _association(F.col("toxic"), F.col("holders"), all_toxic, all_examples))
+        .where((F.col("association") >= settings.min_association) & (toxic_rate >= settings.min_lift * harmless_rate))
         .orderBy(F.desc("association"), "term")
         .take(settings.max_terms)
     )
@@ -181,16 +186,20 @@ def _count_terms(
     batches: Iterator[pa.RecordBatch], vocabulary: pa.Array, settings: ToxicitySettings
 ) -> Iterator[pa.RecordBatch]:
     """Replace ``text`` by the ``terms`` of the vocabulary that it holds, their ``counts`` and ``words_per_term``."""
-    for batch in sliced(batches, "text"):
-        hits = _Hits.of(batch["text"], settings.stem_length, vocabulary)
+
+    def count(texts: pa.RecordBatch) -> pa.RecordBatch:
+        hits = _Hits.of(texts["text"], settings.stem_length, vocabulary)
         held = hits.counts()
-        yield (
-            batch.drop_columns("text")
+        return (
+            texts.drop_columns("text")
             .append_column("terms", list_array(held.terms.astype(np.int32), held.offsets))
             .append_column("counts", list_array(held.weights.astype(np.int32), held.offsets))
             .append_column("words_per_term", hits.words_per_term(settings.passage_words))
         )
 
+    for batch in filter(len, batches):
+        yield pa.concat_batches(map(count, sliced([batch], "text")))
+
 
 def _counted(texts: DataFrame, vocabulary: pa.Array, settings: ToxicitySettings) -> DataFrame:
     count = partial(_count_terms, vocabulary=vocabulary, settings=settings)
