@@ -100,3 +100,5 @@ def sliced(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BY
     for batch in batches:
         for rows in row_slices(bytes_of(batch[column])[1], limit):
             yield batch[rows]
+        # A worker outlives its task, and Arrow would keep the most that any task has needed.
+        pa.default_memory_pool().release_unused()

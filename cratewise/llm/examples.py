@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,3 +38,12 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, limit:
     )
     found = documents.select(doc_id(), "text").join(F.broadcast(drawn), "doc_id")
     return found.groupBy("doc_id", "label", "draw").agg(F.min(whole_text()).alias("text"))
+
+
+@contextmanager
+def cached(sample: DataFrame) -> Iterator[DataFrame]:
+    """Keep a bounded sample on the executors' disks during a fit. Its lineage stays, so a lost part is recomputed."""
+    try:
+        yield sample.persist(StorageLevel.DISK_ONLY)
+    finally:
+        sample.unpersist()

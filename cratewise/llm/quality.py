@@ -28,9 +28,8 @@ from cratewise.llm.arrays import (
     sliced,
 )
 from cratewise.llm.attention import GatedAttention, Training
-from cratewise.llm.examples import labelled_sample
+from cratewise.llm.examples import cached, labelled_sample
 from cratewise.llm.words import Words, doc_id, hash_pairs, whole_text
-from cratewise.runtime import materialize
 
 # The bytes that a passage's encoding tells apart. Those not listed, which are controls, form class 0.
 BYTE_CLASSES = (
@@ -123,12 +122,12 @@ def fit_quality(
 
     sample = labelled_sample(documents, labels, label, settings.max_examples, settings.training.seed)
     encoded = sample.mapInArrow(encode, "doc_id long, label int, draw long, passages long, features binary")
-    encoded = materialize(encoded.where(F.col("passages") <= settings.max_passages))
-    sizes = encoded.select("draw", "passages").toArrow().sort_by("draw")
-    if not len(sizes):
-        return QualityModel(settings, None)
-    fitting = np.searchsorted(np.cumsum(sizes["passages"].to_numpy()), settings.max_passages, side="right")
-    examples = encoded.where(F.col("draw") <= sizes["draw"][fitting - 1].as_py()).toArrow().sort_by("draw")
+    with cached(encoded.where(F.col("passages") <= settings.max_passages)) as usable:
+        sizes = usable.select("draw", "passages").toArrow().sort_by("draw")
+        if not len(sizes):
+            return QualityModel(settings, None)
+        fitting = np.searchsorted(np.cumsum(sizes["passages"].to_numpy()), settings.max_passages, side="right")
+        examples = usable.where(F.col("draw") <= sizes["draw"][fitting - 1].as_py()).toArrow().sort_by("draw")
     bags = offsets_of(examples["passages"].to_numpy())
     features = bytes_of(examples["features"].combine_chunks())[0].view(np.float16).reshape(bags[-1], -1)
     return QualityModel(settings, settings.training.fit(features, bags, examples["label"].to_numpy()))

@@ -63,7 +63,6 @@ def _tokenized(documents: DataFrame, definition: str, end_id: int, kind: np.dtyp
                 closed = np.insert(ids.astype(kind), offsets[1:], end_id)
                 ids = binary_array(closed, offsets + np.arange(len(offsets)))
                 yield pa.record_batch({"doc_id": batch["doc_id"][rows], "ids": ids})
-            pa.default_memory_pool().release_unused()
 
     return documents.select(doc_id(), whole_text()).mapInArrow(tokenize, "doc_id long, ids binary")
 

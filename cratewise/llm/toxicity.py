@@ -23,10 +23,8 @@ from pyspark.sql import functions as F
 from cratewise.llm.arrays import SLICE_BYTES, list_array, offsets_of, owners_of, sliced, slide, values_of
 from cratewise.llm.attention import logistic
 from cratewise.llm.block_max import BlockMaxIndex, SparseVectors
-from cratewise.llm.examples import labelled_sample
-from cratewise.llm.joins import staged
+from cratewise.llm.examples import cached, labelled_sample
 from cratewise.llm.words import Words, doc_id, hash_pairs, whole_text
-from cratewise.runtime import materialize
 
 STEM_MARK = "*"
 FAMILY_SHINGLE_WORDS = 3
@@ -94,17 +92,18 @@ def _family(texts: pa.Array) -> pa.Array:
     return pa.array(least, mask=words.counts < FAMILY_SHINGLE_WORDS)
 
 
-def _independent_examples(sample: DataFrame) -> DataFrame:
-    """One example for each family of near copies, whose rare words would otherwise look like signs of the label."""
-
-    def with_family(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _with_family(sample: DataFrame) -> DataFrame:
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "text"):
             yield batch.append_column("family", _family(batch["text"]))
 
-    schema = "doc_id long, label int, text string, family long"
-    stored = staged(sample.select("doc_id", "label", "text").mapInArrow(with_family, schema))
-    firsts = stored.groupBy(F.coalesce("family", "doc_id"), "label").agg(F.min("doc_id").alias("doc_id"))
-    return stored.join(F.broadcast(firsts.select("doc_id")), "doc_id", "left_semi")
+    return sample.select("doc_id", "label", "text").mapInArrow(add, "doc_id long, label int, text string, family long")
+
+
+def _one_per_family(sample: DataFrame) -> DataFrame:
+    """One example for each family of near copies, whose rare words would otherwise look like signs of the label."""
+    firsts = sample.groupBy(F.coalesce("family", "doc_id"), "label").agg(F.min("doc_id").alias("doc_id"))
+    return sample.join(F.broadcast(firsts.select("doc_id")), "doc_id", "left_semi")
 
 
 class _Hits(NamedTuple):
@@ -261,6 +260,16 @@ def _calibrated(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
     return replace(model, slope=slope, intercept=intercept)
 
 
+def _indexed(examples: DataFrame, vocabulary: pa.Array, idf: np.ndarray, settings: ToxicitySettings) -> ToxicityModel:
+    distinct = examples.groupBy("terms", "counts").agg(
+        F.min("doc_id").alias("example_id"), F.sum("label").alias("toxic"), F.count("*").alias("examples")
+    )
+    rows = distinct.orderBy("terms", "counts").toArrow()
+    tallies = (rows[name].to_numpy() for name in ("example_id", "toxic", "examples"))
+    model = ToxicityModel(settings, vocabulary, idf, BlockMaxIndex.of(_tf_idf(rows, idf)), *tallies)
+    return _calibrated(model, examples.join(F.broadcast(distinct), ["terms", "counts"])) if len(rows) else model
+
+
 def fit_toxicity(
     documents: DataFrame, labels: DataFrame, label: str = "toxic", settings: ToxicitySettings = ToxicitySettings()
 ) -> ToxicityModel:
@@ -269,19 +278,13 @@ def fit_toxicity(
     ``labels`` has ``doc_id`` and the 0 or 1 column ``label``; null and contradicting labels are ignored. Without any
     example the model scores every text 0.
     """
-    examples = _independent_examples(labelled_sample(documents, labels, label, settings.max_examples, settings.seed))
-    vocabulary = _telling_terms(examples, settings)
-    corpus = _counted(documents.select(doc_id(), whole_text()), vocabulary, settings)
-    idf = _inverse_frequencies(corpus, len(vocabulary))
-    counted = materialize(_counted(examples, vocabulary, settings))
-    indexed = counted.groupBy("terms", "counts").agg(
-        F.min("doc_id").alias("example_id"), F.sum("label").alias("toxic"), F.count("*").alias("examples")
-    )
-    rows = indexed.orderBy("terms", "counts").toArrow()
-    index = BlockMaxIndex.of(_tf_idf(rows, idf))
-    tallies = (rows[name].to_numpy() for name in ("example_id", "toxic", "examples"))
-    model = ToxicityModel(settings, vocabulary, idf, index, *tallies)
-    return _calibrated(model, counted.join(F.broadcast(indexed), ["terms", "counts"])) if len(rows) else model
+    drawn = labelled_sample(documents, labels, label, settings.max_examples, settings.seed)
+    with cached(_with_family(drawn)) as sample:
+        vocabulary = _telling_terms(_one_per_family(sample), settings)
+        corpus = _counted(documents.select(doc_id(), whole_text()), vocabulary, settings)
+        idf = _inverse_frequencies(corpus, len(vocabulary))
+        with cached(_counted(_one_per_family(sample), vocabulary, settings)) as examples:
+            return _indexed(examples, vocabulary, idf, settings)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
