@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cratewise.errors import ConfigurationError
-from cratewise.llm.arrays import SLICE_BYTES, bytes_of, codes, histograms, owners_of, shares, sliced
+from cratewise.llm.arrays import SLICE_BYTES, bytes_of, changes, codes, histograms, owners_of, shares, sliced
 from cratewise.llm.words import WHITE_SPACE, Words, doc_id, whole_text
 
 CHARACTER_CLASSES = ("space", "symbol", "lower", "upper", "letter", "digit", "punctuation", "other")
@@ -51,7 +51,7 @@ class DivergenceRules:
     max_word_distance: float = 0.3
     max_joint_share: float = 0.84
     min_chars_to_compare: int = 100
-    min_words_to_compare: int = 50
+    min_words_to_compare: int = 25
     chance_sigmas: float = 3.3
     common_words: int = 20
     min_reference_words: int = 500
@@ -60,7 +60,10 @@ class DivergenceRules:
 
 @dataclass(frozen=True)
 class Reference:
-    """What a language looks like. ``word_shares`` ends with the share of all terms that are not among ``words``."""
+    """What a language looks like.
+
+    ``word_shares`` has the share of each of the ``words``, then of echoes of the term before, then of all the rest.
+    """
 
     lang: str | None
     char_shares: np.ndarray
@@ -109,14 +112,22 @@ def _base_rules(texts: pa.Array, rules: DivergenceRules) -> tuple[np.ndarray, np
     return words.counts, repeated, failed
 
 
+def _terms_and_echoes(texts: pa.Array) -> tuple[Words, np.ndarray]:
+    """The terms of the texts, and whether each only repeats the one before it."""
+    terms = Words.terms_of(texts)
+    echoes = ~changes(terms.owners())
+    echoes[1:] &= pc.equal(terms.values[1:], terms.values[:-1]).to_numpy(zero_copy_only=False)
+    return terms, echoes
+
+
 def _language_counts(lang: pa.Scalar, texts: pa.Array) -> Iterator[pa.RecordBatch]:
     """Rows of ``lang, kind, item, count`` for texts of one language."""
-    terms = Words.terms_of(texts).values
-    frequent, characters = terms.value_counts(), _character_counts(texts)
+    terms, echoes = _terms_and_echoes(texts)
+    frequent, characters = terms.values.filter(~echoes).value_counts(), _character_counts(texts)
     weighted_roots = np.sqrt(characters * characters.sum(axis=1, keepdims=True)).round().astype(np.int64)
     for kind, items, counts in (
         ("class", pa.array(CHARACTER_CLASSES), weighted_roots.sum(axis=0)),
-        ("total", pa.array(["terms"]), [len(terms)]),
+        ("total", pa.array(["echoes", "others"]), np.bincount(~echoes, minlength=2)),
         ("term", frequent.field("values").cast(pa.string()), frequent.field("counts")),
     ):
         labels = {"lang": pa.repeat(lang, len(items)), "kind": pa.repeat(kind, len(items))}
@@ -166,7 +177,8 @@ def language_references(documents: DataFrame, rules: DivergenceRules = Divergenc
         for _, kind, item, total in rows:
             found[kind][item] = total
         common = dict(list(found["term"].items())[: rules.common_words])
-        word_counts = np.array([*common.values(), found["total"]["terms"] - sum(common.values())])
+        rest = found["total"]["others"] - sum(common.values())
+        word_counts = np.array([*common.values(), found["total"]["echoes"], rest])
         roots = np.array([found["class"][name] for name in CHARACTER_CLASSES], float)
         references.append(Reference(lang, shares(roots**2), tuple(common), shares(word_counts)))
     return references
@@ -174,15 +186,16 @@ def language_references(documents: DataFrame, rules: DivergenceRules = Divergenc
 
 def _distances(texts: pa.Array, characters: np.ndarray, references: Sequence[Reference]) -> np.ndarray:
     """Distances by kind (characters, words), reference and text."""
-    terms = Words.terms_of(texts)
+    terms, echoes = _terms_and_echoes(texts)
     listed = pa.array(sorted({word for reference in references for word in reference.words}), terms.values.type)
     places = pc.index_in(terms.values, listed).fill_null(-1).to_numpy()
-    owners, places = terms.owners()[places >= 0], places[places >= 0]
+    common, owners = (places >= 0) & ~echoes, terms.owners()
     distances = np.empty((2, len(references), len(texts)))
     for number, reference in enumerate(references):
-        rest = len(reference.words)
+        echo, rest = len(reference.words), len(reference.words) + 1
         bins = pc.index_in(listed, pa.array(reference.words, listed.type)).fill_null(rest).to_numpy()
-        counts = histograms(owners, bins[places], len(texts), rest + 1)
+        counts = histograms(owners[common], bins[places[common]], len(texts), rest + 1)
+        counts[:, echo] = np.bincount(owners[echoes], minlength=len(texts))
         counts[:, rest] = np.maximum(terms.counts, 1) - counts[:, :rest].sum(axis=1)
         distances[0, number] = jensen_shannon(shares(characters), reference.char_shares)
         distances[1, number] = jensen_shannon(shares(counts), reference.word_shares)
@@ -209,7 +222,7 @@ def _report(batch: pa.RecordBatch, references: Sequence[Reference], rules: Diver
     by_chars[n_chars < rules.min_chars_to_compare] = np.nan
     by_words[n_words < rules.min_words_to_compare] = np.nan
     char_excess = by_chars / widened(rules.max_char_distance, len(CHARACTER_CLASSES), n_words)
-    word_excess = by_words / widened(rules.max_word_distance, rules.common_words + 1, n_words)
+    word_excess = by_words / widened(rules.max_word_distance, rules.common_words + 2, n_words)
     diverges = (np.fmax(char_excess, word_excess) > 1) | ((char_excess + word_excess) / 2 > rules.max_joint_share)
 
     languages = pa.array([reference.lang for reference in references], pa.string())

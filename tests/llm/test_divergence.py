@@ -1,6 +1,7 @@
 import math
 import re
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -9,6 +10,7 @@ from cratewise.errors import ConfigurationError
 from cratewise.llm.divergence import DivergenceRules, check_divergence, jensen_shannon, language_references
 from tests.llm.corpus import ODD_ROWS, documents, in_order, junk, prose, rows_of, with_clashing_columns, words_of
 
+ECHO = "(the same again)"
 BASE_COLUMNS = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
 CLEAN = [(n, prose(n, 20 + 7 * n, lang), lang) for n, lang in enumerate(["en", "de"] * 30)]
 
@@ -24,7 +26,8 @@ def base_counts(doc_id: int | None, text: str | None) -> tuple:
 
 
 def terms_of(text: str) -> list[str]:
-    return re.findall(r"[^\W_]+", text.lower())
+    terms = re.findall(r"[^\W_]+", text.lower())
+    return [ECHO if term == before else term for before, term in pairwise([None, *terms])]
 
 
 @pytest.fixture(scope="module")
@@ -42,9 +45,9 @@ def test_the_distance_runs_from_equal_to_disjoint():
 def test_a_reference_counts_all_documents_of_its_language(references):
     assert [reference.lang for reference in references] == ["de", "en"]
     terms = Counter(term for _, text, lang in CLEAN if lang == "de" for term in terms_of(text))
-    leaders = sorted(terms, key=lambda term: (-terms[term], term))[:20]
+    leaders = sorted(terms.keys() - {ECHO}, key=lambda term: (-terms[term], term))[:20]
     assert references[0].words == tuple(leaders)
-    assert references[0].word_shares[:-1] == pytest.approx([terms[term] / terms.total() for term in leaders])
+    assert references[0].word_shares[:-1] == pytest.approx([terms[term] / terms.total() for term in (*leaders, ECHO)])
     assert references[0].word_shares.sum() == pytest.approx(1) == references[0].char_shares.sum()
 
 
@@ -74,11 +77,17 @@ def test_junk_goes_and_prose_stays_whatever_language_it_claims(spark, references
     assert {report[n].reference_lang for n in range(30)} == {"de"}
     assert sum(row.base_failed for row in report.values()) == 3
 
-    counts = Counter(term if term in references[0].words else None for term in terms_of(rows[20][1]))
-    own = np.array([counts[word] for word in (*references[0].words, None)]) / counts.total()
+    bins = (*references[0].words, ECHO, None)
+    counts = Counter(term if term in bins else None for term in terms_of(rows[20][1]))
+    own = np.array([counts[term] for term in bins]) / counts.total()
     assert report[20].word_distance == pytest.approx(jensen_shannon(own, references[0].word_shares))
 
 
+def test_stammering_that_escapes_the_base_rules_goes(spark, references):
+    stammer = " ".join(word for word in prose(1, 20).split() for _ in range(3))
+    assert rows_of(check_divergence(documents(spark, [(1, stammer)]), references), "base_failed", "kept") == [(0, 0)]
+
+
 def test_a_text_too_short_to_compare_is_not_held_against_a_reference(spark, references):
     (row,) = check_divergence(documents(spark, [(1, " ".join("ABCDEFGHIJKLMNOPQRSTUVWX"))]), references).collect()
     assert (row.kept, row.char_distance, row.word_distance, row.reference_lang) == (True, None, None, None)
