@@ -48,7 +48,7 @@ from cratewise.runtime import materialize, union_all
 SCAN_BYTES = 1 << 16
 # Up to this size four bucket pointers fit one sort key.
 SUFFIX_ARRAY_BYTES = (1 << 16) - 1
-NARROWING = 8
+NARROWING = 16
 RUNS = "array<struct<first long, count long>>"
 
 

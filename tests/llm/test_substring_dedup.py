@@ -72,10 +72,11 @@ def test_dense_overlapping_matches_agree_with_a_plain_count(spark, length):
 def test_a_line_that_most_texts_share_is_cut_again_without_losing_a_match(spark, without_broadcasts, monkeypatch):
     levels, cut = [], substring_dedup._stretches
     monkeypatch.setattr(substring_dedup, "_stretches", lambda *given: levels.append(given[2]) or cut(*given))
-    rows = [(n, f"{prose(n, 6)} All rights are reserved, {prose(500 + n, 6)}") for n in range(150)]
+    line = "All rights are reserved by their owners, now and always."
+    rows = [(n, f"{prose(n, 6)} {line} {prose(500 + n, 6)}") for n in range(150)]
     rows += [(200, prose(7, 40))] * 20
-    assert removal(spark, rows, RepeatSettings(min_bytes=32, task_bytes=1_000)) == plain_removal(rows, 32)
-    assert levels[:2] == [24, 3]
+    assert removal(spark, rows, RepeatSettings(min_bytes=48, task_bytes=100)) == plain_removal(rows, 48)
+    assert levels == [36, 2, 1]
 
 
 def test_an_empty_table_stays_empty_and_bad_settings_are_refused(spark):
