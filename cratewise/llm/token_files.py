@@ -101,10 +101,11 @@ def _write_shard(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.
 def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str, end_id: int) -> None:
     """Encode every ``text``, close it with ``end_id`` and write the ids into a new folder that all executors reach.
 
-    ``tokenizer_file`` is a JSON file of the ``tokenizers`` library; only the caller needs to see it. A null or empty
-    text is just the end id. Null ids come last, rows with equal ids are ordered by their content, and repeated rows
-    are all written. Other columns are ignored, and an empty table gives a manifest without shards. There are as many
-    shards as the session has shuffle partitions, or fewer.
+    ``tokenizer_file`` is a JSON file of the ``tokenizers`` library; only the caller needs to see it. As in that
+    library, a special token spelled out in a text gets its special id. A null or empty text is just the end id. Null
+    ids come last, rows with equal ids are ordered by their content, and repeated rows are all written. Other columns
+    are ignored, and an empty table gives a manifest without shards. There are as many shards as the session has
+    shuffle partitions, or fewer.
     """
     spark = documents.sparkSession
     if exists(spark, f"{folder}/{MANIFEST}"):

@@ -3,8 +3,8 @@
 Texts become TF-IDF vectors, and a block-max index finds each one's neighbours by exact cosine. The neighbours vote,
 the near ones most, and a logistic curve fitted on leave-one-out votes turns the vote into a probability.
 
-Abuse is a few words in a long text, and over all words the nearest examples are merely those on the same topic. So the
-vectors span only the terms that are clearly more common in toxic examples.
+Abuse is a few words in a long text, and a cosine over all words mostly measures language and topic. So the vectors span
+only the terms that are clearly more common in toxic examples.
 """
 
 from __future__ import annotations
