@@ -2,7 +2,8 @@
 
 Documents are summed by their pattern, the set of sources that they are in. A min-cost flow over these few sums decides
 how much each pattern gives to each source. Then a pattern's documents are laid end to end in a seeded order, and its
-sources read off their amounts one after the other, starting over at the end.
+sources read off their amounts one after the other, starting over at the end. So one cut-off in that order tells how
+often each of them is taken, and the texts are mixed where they lie.
 """
 
 from __future__ import annotations
@@ -19,8 +20,8 @@ from pyspark.sql.types import ArrayType
 
 from cratewise.errors import ConfigurationError
 from cratewise.llm.flow import Source, capped_targets, cheapest_flow
-from cratewise.llm.joins import broadcast_if_small, row_key
-from cratewise.llm.words import document_size
+from cratewise.llm.joins import row_key
+from cratewise.llm.words import WORD, document_size, whole_text
 from cratewise.operators.ordering import with_running_weight
 from cratewise.runtime import literal_table, materialize
 
@@ -54,11 +55,13 @@ class Mix:
     ``sources`` has a row for each ``source``: its ``source_size``, its ``target`` and the ``routed`` size, which is
     less only if sources compete for the same documents. ``picks`` has a row for each distinct document: ``row_key``,
     ``doc_id``, its ``sources``, ``size``, the number of ``rows`` that hold it, and ``taken_for``, which names the
-    source of each copy that the mix takes of every such row.
+    source of each copy that the mix takes of every such row. ``cutoffs`` says the same in a row for each ``pattern``:
+    its documents up to the place ``last`` in the seeded order are taken ``copies`` times, and the others once less.
     """
 
     sources: DataFrame
     picks: DataFrame
+    cutoffs: DataFrame
 
 
 def _pattern(documents: DataFrame, sources: str) -> Column:
@@ -72,6 +75,10 @@ def _identity(documents: DataFrame, sources: str, size: str | None) -> Column:
     return row_key(_pattern(documents, sources), *([F.col(size)] if size else []))
 
 
+def _draw(seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), "row_key").alias("draw")
+
+
 def plan_mix(documents: DataFrame, recipe: Recipe, sources: str = "source", size: str | None = None) -> Mix:
     """Decide how often each document is taken, and for which source.
 
@@ -113,8 +120,7 @@ def plan_mix(documents: DataFrame, recipe: Recipe, sources: str = "source", size
         [(*row, list(flow), list(accumulate(flow.values()))) for row, flow in zip(totals, flows.values())],
         "pattern string, pattern_size long, sources array<string>, ends array<long>",
     )
-    drawn = distinct.withColumn("draw", F.xxhash64(F.lit(recipe.seed), "row_key"))
-    in_line = with_running_weight(drawn, ["draw", "row_key"], weight, ["pattern"])
+    in_line = with_running_weight(distinct.select("*", _draw(recipe.seed)), ["draw", "row_key"], weight, ["pattern"])
     laid_out = in_line.join(F.broadcast(stretches), "pattern")
     # A copy is taken for the source whose stretch holds its middle.
     middles = F.transform(
@@ -123,6 +129,7 @@ def plan_mix(documents: DataFrame, recipe: Recipe, sources: str = "source", size
     )
     taken = F.filter(middles, lambda middle: (weight > 0) & (middle < F.array_max("ends")))
     taken_for = F.transform(taken, lambda middle: F.get("sources", F.size(F.filter("ends", lambda end: end <= middle))))
+    cutoff = F.max(F.struct(F.size(taken).alias("copies"), F.struct("draw", "row_key").alias("last")))
     return Mix(
         literal_table(
             spark,
@@ -130,12 +137,19 @@ def plan_mix(documents: DataFrame, recipe: Recipe, sources: str = "source", size
             "source string, source_size long, target double, routed long",
         ),
         laid_out.select("row_key", "row_key.doc_id", "sources", "size", "rows", taken_for.alias("taken_for")),
+        laid_out.where(weight > 0).groupBy("pattern").agg(cutoff.alias("cutoff")).select("pattern", "cutoff.*"),
     )
 
 
 def mix_sources(documents: DataFrame, recipe: Recipe, sources: str = "source", size: str | None = None) -> DataFrame:
-    """Every row, with all its columns, as many times as ``plan_mix`` takes it."""
-    picks = plan_mix(documents, recipe, sources, size).picks
-    copies = broadcast_if_small(picks.select("row_key", F.size("taken_for").alias("copies")).where("copies > 0"))
-    keyed = documents.select(_identity(documents, sources, size), F.struct("*").alias("document"))
-    return keyed.join(copies, "row_key").select(F.inline(F.array_repeat("document", F.col("copies"))))
+    """Every row, with all its columns, as many times as ``plan_mix`` takes it.
+
+    No text is shuffled at any size: only the cut-offs, at most ``max_patterns`` rows, are sent to the documents.
+    """
+    cutoffs = F.broadcast(materialize(plan_mix(documents, recipe, sources, size).cutoffs))
+    filled = documents.where(document_size(size) > 0 if size else whole_text().rlike(WORD))
+    keyed = filled.select(
+        _identity(filled, sources, size), _pattern(filled, sources).alias("pattern"), F.struct("*").alias("document")
+    )
+    copies = F.col("copies") - (F.struct(_draw(recipe.seed), "row_key") > F.col("last")).cast("int")
+    return keyed.join(cutoffs, "pattern").select(F.inline(F.array_repeat("document", copies)))

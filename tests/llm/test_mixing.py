@@ -6,9 +6,10 @@ import pytest
 
 from cratewise.errors import ConfigurationError
 from cratewise.llm.flow import COST_STEPS_PER_PASS, capped_targets, cheapest_flow
+from cratewise.llm.joins import staged
 from cratewise.llm.mixing import Recipe, mix_sources, plan_mix, weights_in_turn
 from cratewise.runtime import literal_table
-from tests.llm.corpus import ODD_ROWS, documents, prose, rows_of, with_clashing_columns, words_of
+from tests.llm.corpus import ODD_ROWS, documents, prose, rows_of, shuffles_of, with_clashing_columns, words_of
 
 RECIPE = Recipe(weights_in_turn(3, 1, 2), volume=1.5, max_repeats=2)
 ROWS = [(n, prose(n, 5 + n % 20), "en", ["hot", "hot", "hot", "Z", "é", None, "b", "b"][n % 8]) for n in range(800)]
@@ -92,6 +93,20 @@ def test_the_mix_holds_every_whole_row_as_often_as_planned(spark, either_join):
     assert planned[900] == planned[901] == 0 < planned[906]
 
 
+@pytest.mark.parametrize("volume", [0.0, 0.4, 1.0, 1.7, 9.0])
+def test_cutoffs_take_what_the_plan_takes_from_overlapping_sources(spark, many_partitions, volume):
+    draw = random.Random(7)
+    rows = [(n, "", draw.sample("abcd", draw.randrange(3)), draw.choice([None, -1, 0, 1, 2, 90])) for n in range(300)]
+    tagged = literal_table(spark, rows + rows[:20], "doc_id long, text string, tags array<string>, tokens int")
+    arguments = (tagged.repartition(3), Recipe({"a": 5, "b": 1, "c": 2, None: 1}, volume, 3), "tags", "tokens")
+    planned = Counter({pick.doc_id: pick.rows * len(pick.taken_for) for pick in plan_mix(*arguments).picks.collect()})
+    assert Counter(doc_id for (doc_id,) in rows_of(mix_sources(*arguments), "doc_id")) == planned
+
+
+def test_texts_are_not_shuffled_however_large_the_corpus(spark, without_broadcasts):
+    assert shuffles_of(mix_sources(staged(documents(spark, ROWS)), RECIPE)) == []
+
+
 def test_an_empty_table_stays_empty_and_too_many_patterns_are_refused(spark):
     assert mix_sources(documents(spark, []), RECIPE).collect() == []
     with pytest.raises(ConfigurationError, match="max_patterns"):
