@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cratewise.llm.arrays import changes
-from cratewise.llm.joins import lookup, row_key, shuffle_partitions, staged, surviving_rows
+from cratewise.llm.joins import lookup, row_key, shuffle_partitions, staged
 from cratewise.llm.quotient_filter import QuotientFilter
-from cratewise.llm.words import text_without_space
+from cratewise.llm.words import doc_id, text_without_space
 
 FINGERPRINTS_PER_FLUSH = 1 << 21
 
@@ -25,6 +25,12 @@ def _fingerprint(content: Column) -> Column:
     return F.xxhash64(content)
 
 
+def _precedence(length: Column, row: Column) -> Column:
+    """The least of a group stays: the longest text, then the least id, null last, then the least ``row``."""
+    shortness = -F.coalesce(length, F.lit(0))
+    return F.struct(shortness.alias("shortness"), F.isnull(doc_id()).alias("unnamed"), doc_id(), row.alias("row"))
+
+
 def repeated_fingerprints(fingerprints: DataFrame, shards: int) -> DataFrame:
     """Each ``fingerprint`` that occurs more than once, with its ``copies``.
 
@@ -70,9 +76,8 @@ def find_exact_copies(documents: DataFrame, shards: int | None = None) -> DataFr
     about 20 bytes for each distinct text.
     """
     shards = shards or shuffle_partitions(documents)
-    rows = documents.select(
-        row_key(), F.coalesce(F.length("text"), F.lit(0)).alias("length"), text_without_space().alias("content")
-    ).withColumn("fingerprint", _fingerprint(F.col("content")))
+    rows = documents.select(row_key(), F.length("text").alias("length"), text_without_space().alias("content"))
+    rows = rows.withColumn("fingerprint", _fingerprint(F.col("content")))
 
     suspect = F.col("copies").isNotNull()
     routed = staged(
@@ -88,7 +93,7 @@ def find_exact_copies(documents: DataFrame, shards: int | None = None) -> DataFr
     )
 
     suspects = routed.where(F.col("content").isNotNull())
-    precedence = F.struct((-F.col("length")).alias("shortness"), F.isnull("doc_id").alias("unnamed"), "doc_id", "row")
+    precedence = _precedence(F.col("length"), F.col("row"))
     groups = suspects.groupBy("fingerprint", "content").agg(
         F.min(precedence).alias("keeper"), F.count("*").alias("group_size")
     )
@@ -104,6 +109,19 @@ def find_exact_copies(documents: DataFrame, shards: int | None = None) -> DataFr
     )
 
 
-def drop_exact_copies(documents: DataFrame) -> DataFrame:
-    """The rows, with all their columns, that ``find_exact_copies`` keeps: one of each group."""
-    return surviving_rows(documents, find_exact_copies(documents))
+def drop_exact_copies(documents: DataFrame, shards: int | None = None) -> DataFrame:
+    """One row, with all its columns, of each group of equal texts, by the rules of ``find_exact_copies``.
+
+    A hash of the whole row decides between rows of equal length and id. The documents themselves are routed by their
+    fingerprint's count, so no verdict has to be joined back: a unique text is shuffled once at most, and not at all
+    while the repeated fingerprints are few enough to be broadcast.
+    """
+    rows = documents.select(_fingerprint(text_without_space()).alias("fingerprint"), F.struct("*").alias("document"))
+    repeated = repeated_fingerprints(rows, shards or shuffle_partitions(documents))
+    routed = lookup(rows, repeated, ["fingerprint"], "left", load="copies")
+
+    unique = routed.where(F.isnull("copies")).select("document")
+    suspects = routed.where(F.col("copies").isNotNull()).select("*", "document.doc_id", "document.text")
+    keeper = F.min_by("document", _precedence(F.length("text"), F.xxhash64(F.to_json("document"))))
+    verified = suspects.groupBy("fingerprint", text_without_space()).agg(keeper.alias("document")).select("document")
+    return unique.union(verified).select("document.*")

@@ -74,7 +74,8 @@ def _with_lane(frame: DataFrame, keys: Sequence[str], hot: DataFrame, lane: Colu
 
 def _own_lane() -> Column:
     """A salt that also separates identical rows and that, unlike a random one, is the same when a task is retried."""
-    return F.spark_partition_id() % F.col("_lanes")
+    # Declared as never null, so that Spark adds no filter for it and two readers of a join can share one shuffle.
+    return F.coalesce(F.spark_partition_id() % F.col("_lanes"), F.lit(0))
 
 
 def deal_by_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

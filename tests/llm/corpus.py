@@ -66,11 +66,10 @@ def in_order(rows: Iterable[tuple]) -> list[tuple]:
     return sorted(rows, key=repr)
 
 
-def shuffles_of(frame: DataFrame) -> list[str]:
-    """Run a frame and list the shuffles of its final plan. One that is read twice counts once."""
+def final_plan(frame: DataFrame) -> str:
+    """Run a frame and return the plan that Spark ended up with."""
     frame.collect()
-    final_plan = frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-    return re.findall(r"\bExchange (.*)", final_plan)
+    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
 @contextmanager

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from cratewise.llm import exact_dedup
 from cratewise.llm.exact_dedup import drop_exact_copies, find_exact_copies
+from cratewise.llm.joins import staged
 from cratewise.llm.quotient_filter import QuotientFilter
-from tests.llm.corpus import ODD_ROWS, documents, in_order, prose, rows_of, with_clashing_columns, words_of
+from tests.llm.corpus import ODD_ROWS, documents, final_plan, in_order, prose, rows_of, with_clashing_columns, words_of
 
 COLUMNS = ("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 ROWS = [
@@ -60,6 +61,8 @@ def test_groups_match_a_plain_grouping(spark, either_join):
 def test_colliding_fingerprints_are_told_apart_by_their_bytes(spark, monkeypatch):
     monkeypatch.setattr(exact_dedup, "_fingerprint", lambda content: F.xxhash64(content) % 3)
     assert rows_of(find_exact_copies(documents(spark, ROWS)), *COLUMNS) == verdicts(ROWS)
+    kept = drop_exact_copies(documents(spark, ROWS))
+    assert rows_of(kept, "doc_id", "text") == in_order(group[0] for group in grouped(ROWS))
 
 
 def test_one_whole_row_of_each_group_stays(spark, either_join):
@@ -69,5 +72,16 @@ def test_one_whole_row_of_each_group_stays(spark, either_join):
     assert rows_of(kept, "doc_id", "text", "kept") == in_order((*group[0], "kept") for group in grouped(ROWS))
 
 
+def test_unique_texts_and_suspects_share_one_shuffle_of_a_large_corpus(spark, without_broadcasts):
+    plan = final_plan(drop_exact_copies(staged(documents(spark, ROWS))))
+    assert plan.count("FileScan") == 1 and "ReusedExchange" in plan
+
+
+def test_rows_that_tie_are_chosen_whatever_their_order(spark):
+    tied = [(1, "a b", "en", "web"), (1, "ab ", "en", "web"), (1, "a b", "de", "books")]
+    forwards, backwards = (rows_of(drop_exact_copies(documents(spark, rows, 1))) for rows in (tied, tied[::-1]))
+    assert forwards == backwards and len(forwards) == 1
+
+
 def test_an_empty_table_stays_empty(spark):
     assert drop_exact_copies(documents(spark, [])).collect() == []
