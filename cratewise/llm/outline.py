@@ -56,8 +56,8 @@ class Branch:
     """An element that lays out the page. The ``label`` is its tag with the words of its id and classes.
 
     Siblings with one label have the same ``twin``, the number of the first. Their ``ordinal`` tells them apart where
-    position is layout; paragraphs and the parts of an article all have 0. ``style`` lists the labels of the children.
-    ``headline`` tells whether the branch's own text has an ``h1``.
+    position is layout; paragraphs and the parts of an article all have 0. ``style`` lists the labels of the children
+    and the tags of the branch's own blocks. ``headline`` tells whether the branch's own text has an ``h1``.
     """
 
     label: str
@@ -156,6 +156,8 @@ class Outline(HTMLParser):
             self.branches.append(Branch(label, parent, twin, self._siblings[twin], frame, landmark))
             self.branches[parent].style.append(label)
             self._siblings[twin] += lays_out
+        else:
+            self.branches[parent].style.append(tag)
         element.in_article |= tag == "article"
 
     def _depth(self, tag: str) -> int:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+import operator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 
@@ -11,14 +14,17 @@ class ExtractionSettings:
 
     A node's entropy is trusted if it is on ``min_pages`` pages or on half of its host's, so that a few copies of one
     article do not pass for a template. ``attenuation`` to the power of a node's number of styles is the weight of its
-    descendants against its own presentation. Entropy cannot tell an article from comments or changing adverts, so the
-    importance of a branch that the page itself marks as navigation, advert, comment or the like is multiplied by
-    ``frame_weight``; at 1 such marks are ignored.
+    descendants against its own presentation. A look-alike sibling of the article is a slot of the template, and has no
+    importance, if its presentation has less than ``max_slot_entropy`` times the entropy of the article's.
+
+    Entropy cannot tell an article from comments, which vary in both ways. So the importance of a branch that the page
+    itself marks as navigation, advert, comment or the like is multiplied by ``frame_weight``; at 1 marks are ignored.
     """
 
     min_importance: float = 0.4
     min_pages: int = 10
     attenuation: float = 0.9
+    max_slot_entropy: float = 0.1
     frame_weight: float = 0.25
 
 
@@ -44,9 +50,10 @@ class RatedBranch:
         return max(self.chars - self.link_chars, 0)
 
 
-def _subtree_sums(branches: list[RatedBranch], values: list[int]) -> list[int]:
+def _over_subtrees(branches: list[RatedBranch], values: list, combine: Callable = operator.add) -> list:
     for number in range(len(branches) - 1, 0, -1):
-        values[branches[number].parent] += values[number]
+        parent = branches[number].parent
+        values[parent] = combine(values[parent], values[number])
     return values
 
 
@@ -61,8 +68,8 @@ def _lineage(branches: list[RatedBranch], number: int) -> set[int]:
 
 def _frame_weights(branches: list[RatedBranch], sizes: list[int], frame_weight: float) -> list[float]:
     """The discount of each branch for lying in a frame. A frame around the article itself is only a wrapper."""
-    headlines = _subtree_sums(branches, [branch.headline for branch in branches])
-    landmarks = _subtree_sums(branches, [branch.landmark for branch in branches])
+    headlines = _over_subtrees(branches, [branch.headline for branch in branches])
+    landmarks = _over_subtrees(branches, [branch.landmark for branch in branches])
     weights = [1.0]
     for number, branch in enumerate(branches[1:], 1):
         sole_article = landmarks[number] and headlines[number] == headlines[0]
@@ -71,6 +78,25 @@ def _frame_weights(branches: list[RatedBranch], sizes: list[int], frame_weight:
     return weights
 
 
+def _slots(branches: list[RatedBranch], sizes: list[int], settings: ExtractionSettings) -> set[int]:
+    """The branches that the template fills anew for each page but always in the same form, as it does with adverts.
+
+    Their content varies as much as an article's. Where they also have the label of the branch with the headline, only
+    the entropy of their presentation tells them apart. A slot never holds most of a page's text.
+    """
+    headlines = _over_subtrees(branches, [branch.headline for branch in branches])
+    # In nats, since importance is relative to the number of pages, which differs from node to node.
+    entropies = _over_subtrees(branches, [branch.presentation * math.log(branch.pages) for branch in branches], max)
+    of_titled = {branch.twin: entropies[number] for number, branch in enumerate(branches) if headlines[number]}
+    slots = set()
+    for number, branch in enumerate(branches):
+        rigid = entropies[number] < settings.max_slot_entropy * of_titled.get(branch.twin, 0)
+        minor = not headlines[number] and 2 * sizes[number] <= sizes[0]
+        if branch.parent in slots or rigid and minor and branch.pages >= settings.min_pages:
+            slots.add(number)
+    return slots
+
+
 def _importances(branches: list[RatedBranch], sizes: list[int], settings: ExtractionSettings) -> list[float]:
     """For each branch the greater of its own text's importance and its composite importance.
 
@@ -90,8 +116,10 @@ def _importances(branches: list[RatedBranch], sizes: list[int], settings: Extrac
 
 def kept_branches(branches: list[RatedBranch], settings: ExtractionSettings) -> set[int]:
     """The numbers of the branches whose own text belongs to the article. Parents must come before their children."""
-    sizes = _subtree_sums(branches, [branch.chars for branch in branches])
+    sizes = _over_subtrees(branches, [branch.chars for branch in branches])
     weights = _frame_weights(branches, sizes, settings.frame_weight)
+    for number in _slots(branches, sizes, settings):
+        weights[number] = 0.0
     importances = [weight * value for weight, value in zip(weights, _importances(branches, sizes, settings))]
     with_text = [number for number, branch in enumerate(branches) if branch.chars]
     important = {number for number in with_text if importances[number] >= settings.min_importance}

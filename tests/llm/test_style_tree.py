@@ -5,6 +5,7 @@ import math
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from cratewise.llm.outline import Outline
 from cratewise.llm.pruning import ExtractionSettings
@@ -28,6 +29,7 @@ TEMPLATES = {
         <div class="zt">{{title}}<div class="b">{{body}}</div></div><div class="uv"><p>{{comment}}</p></div>""",
     "bare": f"""<div>Welcome to our site, which has brought you the news for many years.</div><div>{MENU}</div>
         <div>{{title}}{{body}}</div><div><p>Page {{n}} is protected by law.<p>Write to us at any time.</div>""",
+    "slots": f"""<div>{MENU}</div><div>{{advert}}</div><div>{{title}}{{body}}</div><div><p>{{comment}}</div>""",
     "table": f"""<table><tr><td colspan=2>A site that is laid out as in the old days<tr><td>{MENU}
         <td>{{title}}{{body}}<tr><td>You are visitor number {{n}}</table>""",
 }
@@ -99,6 +101,19 @@ def test_entropy_alone_removes_a_template_without_any_marks(spark):
     assert alone.text.startswith("Welcome to our site")
 
 
+def test_presentation_entropy_tells_the_sections_of_an_article_from_slots_that_look_alike(spark):
+    def sectioned(number: int) -> tuple[str, list[str]]:
+        title, *first = article(number)
+        second = [prose(9_000 + 10 * number + n, 4) for n in range(1 + number % 2)]
+        opening, sequel = ("".join(f"<p>{text}</p>" for text in part) for part in (first, second))
+        advert = f"<div><p>{prose(7_000 + number, 8)}</p></div>"
+        return f"<main><div><h1>{title}</h1>{opening}</div>{advert}<div>{sequel}</div></main>", [title, *first, *second]
+
+    rows = [(n, f"https://sections.example.com/{n}", *sectioned(n)) for n in range(12)]
+    found = extract_main_text(pages(spark, [row[:3] for row in rows]), ExtractionSettings(frame_weight=1))
+    assert rows_of(found) == in_order((n, url, "\n".join(blocks)) for n, url, _, blocks in rows)
+
+
 def test_lone_pages_and_copies_keep_their_article(spark):
     rows = [*site("named", [1]), *site("opaque", [2]), (3, None, page("semantic", 3)), (4, "junk", page("named", 4))]
     rows += site("semantic", [5, 5]) + [(5, "https://semantic.example.com/b", page("semantic", 5) + "<nav>new</nav>")]
@@ -121,6 +136,13 @@ def test_paragraphs_with_markup_of_their_own_survive_in_near_copies(spark):
     assert rows_of(found) == articles(classed + boxed[:2])
 
 
+def test_the_sample_pages_need_no_marks(spark, data_dir):
+    marked = spark.read.parquet(str(data_dir / "sf0.1" / "pages.parquet"))
+    plain = F.regexp_replace("html", r"<(/?)(?:article|aside|div|footer|header|main|nav)\b[^>]*>", "<$1div>")
+    with_marks, without = (rows_of(extract_main_text(frame)) for frame in (marked, marked.withColumn("html", plain)))
+    assert len(set(with_marks) & set(without)) >= 0.95 * len(with_marks)
+
+
 def test_odd_pages_give_a_text_each(spark):
     hollow = TEMPLATES["bare"].format(n=9, title="", body="")
     long_text = "\n".join(f"Paragraph {n} of very many." for n in range(20_000))
