@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cratewise.functions.numbers import channel_shares, log_volume, safe_ratio, total
 from cratewise.functions.text import slug
-from cratewise.operators.marts import by_sales_descending, products_count, summarize_sales
+from cratewise.operators.marts import by_sales_descending, summarize_sales
 from cratewise.operators.ordering import with_position
 
 # Features whose unweighted mean describes a segment.
@@ -69,10 +69,9 @@ def supplier_features(clean: DataFrame, types: Sequence[TypeShare] = ()) -> Data
     sums = summarize_sales(
         clean,
         ("supplier",),
-        products_count(),
-        F.count_distinct("period_date").alias("active_months"),
         F.count_if(retail < 0).alias("negative_rows"),
         *(total(F.when(F.col("item_type") == item_type, retail)).alias(feature) for item_type, feature in types),
+        counts=("products_count", "active_months"),
     )
     sales, warehouse, transfers = F.col("retail_sales"), F.col("warehouse_sales"), F.col("retail_transfers")
     warehouse_share, transfer_share = channel_shares(sales, warehouse, transfers)
