@@ -25,11 +25,6 @@ RELATIVE_TOLERANCE = 1e-9
 DISTINCT_COUNTS = {"suppliers_count": "supplier", "products_count": "item_code", "active_months": "period_date"}
 
 
-def products_count() -> Column:
-    """Aggregate: the exact number of different item codes."""
-    return F.count_distinct("item_code").alias("products_count")
-
-
 def summarize_sales(clean: DataFrame, keys: Sequence[str], *extra: Column, counts: Sequence[str] = ()) -> DataFrame:
     """Per key: the three summed amounts, ``source_rows``, the named distinct ``counts`` and any extra aggregates.
 
