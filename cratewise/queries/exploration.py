@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cratewise import tables
 from cratewise.columns import AMOUNTS, LABELS
 from cratewise.operators import marts, profiling, sketches
-from cratewise.operators.cleaning import type_lines
+from cratewise.operators.cleaning import BY_ITEM, type_lines
 from cratewise.plans.exploration import explore
 from cratewise.queries import inputs
 from cratewise.sources.inbox import Inbox
@@ -20,7 +20,7 @@ _SALE_KEY = ("period_date", "supplier", "item_code", "item_type", "metrics_hashd
 def eda_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Store the tables of the exploratory report, and return the clean table's size and its counts of odd rows."""
     lake = Lake.scratch(spark)
-    return explore(lake, lake.store(tables.STAGE_SALES, inputs.clean(spark, folder)))
+    return explore(lake, lake.store(tables.STAGE_SALES, inputs.clean(spark, folder, BY_ITEM)))
 
 
 def negative_rows(spark: SparkSession, folder: str) -> DataFrame:
