@@ -1,4 +1,8 @@
-"""Describing suppliers and grouping them into segments."""
+"""Describing suppliers and grouping them into segments.
+
+Sales that are stored for this lie supplier by supplier. Scattered, each task would hold and shuffle sums, items and
+months of nearly every supplier, and would combine less and less as the suppliers grow in number.
+"""
 
 from __future__ import annotations
 
@@ -7,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cratewise.learning import segments
 from cratewise.learning.segments import Segmentation, SupplierSpace
 from cratewise.operators import suppliers
+from cratewise.operators.cleaning import BY_ITEM
 from cratewise.operators.deliveries import merge_months
 from cratewise.plans import segmentation
 from cratewise.queries import inputs
@@ -21,38 +26,38 @@ def supplier_base_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def item_type_shares(spark: SparkSession, folder: str) -> DataFrame:
     """Each supplier's share of sales in each of the largest item types."""
-    facts = inputs.facts(spark, folder)
+    facts = inputs.facts(spark, folder, BY_ITEM)
     types = suppliers.top_item_types(facts, DEFAULTS.cluster_top_item_types)
     return suppliers.type_shares(suppliers.supplier_features(facts, types), types)
 
 
 def supplier_features(spark: SparkSession, folder: str) -> DataFrame:
     """One wide row per supplier: its base features and a share column for each of the largest item types."""
-    facts = inputs.facts(spark, folder)
+    facts = inputs.facts(spark, folder, BY_ITEM)
     return suppliers.supplier_features(facts, suppliers.top_item_types(facts, DEFAULTS.cluster_top_item_types))
 
 
 def supplier_feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """The inputs of supplier clustering, plain and standardised."""
-    space, points = SupplierSpace.learn(inputs.facts(spark, folder))
+    space, points = SupplierSpace.learn(inputs.facts(spark, folder, BY_ITEM))
     return space.long_form(points)
 
 
 def segment_suppliers(spark: SparkSession, folder: str) -> DataFrame:
     """Cluster the suppliers and publish the segments; returns each supplier with its segment."""
-    members = segmentation.segment_suppliers(Lake.scratch(spark), inputs.facts(spark, folder))
+    members = segmentation.segment_suppliers(Lake.scratch(spark), inputs.facts(spark, folder, BY_ITEM))
     shown = ("supplier", "retail_sales", "log_retail_sales", "warehouse_share", "products_count", "cluster_id")
     return members.select(*shown, *suppliers.SEGMENT_COLUMNS)
 
 
 def segment_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Each supplier cluster's profile, name and recommendation."""
-    _, members = Segmentation.fit(inputs.facts(spark, folder))
+    _, members = Segmentation.fit(inputs.facts(spark, folder, BY_ITEM))
     return suppliers.segment_profiles(members)
 
 
 def _labelled_members(spark: SparkSession, folder: str) -> DataFrame:
-    _, members = Segmentation.fit(inputs.facts(spark, folder))
+    _, members = Segmentation.fit(inputs.facts(spark, folder, BY_ITEM))
     return suppliers.with_segments(members, suppliers.segment_profiles(members))
 
 
@@ -74,11 +79,11 @@ def sales_tier_profiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def segments_from_tiers(spark: SparkSession, folder: str) -> DataFrame:
     """Segments without randomness: the sales tiers, refined by k-means until nobody moves."""
-    return segments.segments_from_tiers(inputs.facts(spark, folder))
+    return segments.segments_from_tiers(inputs.facts(spark, folder, BY_ITEM))
 
 
 def segment_migration(spark: SparkSession, folder: str) -> DataFrame:
     """Who joins, leaves or changes segment once the later delivery is counted, with the segments held fixed."""
-    facts, delivery = inputs.facts_and_delivery(spark, folder)
+    facts, delivery = inputs.facts_and_delivery(spark, folder, BY_ITEM)
     fitted, members = Segmentation.fit(facts)
     return segments.migration(members, fitted.place(merge_months(facts, delivery)))
